@@ -87,6 +87,15 @@ class Store:
             out = out.unionByName(p)
         return out
 
+    def read_runs(self) -> DataFrame:
+        """The run log with one row per batch: a closing record supersedes its RUNNING record."""
+        runs = self.read("pipeline_runs")
+        if not has_parquet(self.spark, self.location("pipeline_runs")):
+            return runs
+        cols = [f.name for f in schemas.PIPELINE_RUNS.fields]
+        rank = F.struct(F.col("finished_at").isNotNull(), F.col("finished_at"))
+        return runs.groupBy("batch_id").agg(F.max_by(F.struct(*cols), rank).alias("r")).select("r.*")
+
     def append(self, name: str, df: DataFrame) -> None:
         schema = schemas.TABLES[name]
         df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
