@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import sql_snippets as _s
 from stratus.functions.dates import utc_date, valid_iso_date
 from stratus.operators.responses import raw_payload_fields
 
@@ -213,3 +214,104 @@ def interrupted_run_recovery(runs: DataFrame, raw: DataFrame, obs: DataFrame, re
         F.coalesce("quality_rows", F.lit(0)).alias("quality_rows"),
         F.when(has_o, F.lit("finish_loaded")).otherwise(F.lit("reissue")).alias("action"),
     )
+
+
+# Reference SQL (DuckDB) for the audits above.
+RUN_STATUS_REPORT_SQL = f"""
+SELECT {_s.utc_date('started_at')} AS run_date, run_type, status, CAST(count(*) AS BIGINT) AS runs,
+       CAST(sum(COALESCE(rows_loaded, 0)) AS BIGINT) AS rows_loaded
+FROM pipeline_runs GROUP BY 1, 2, 3
+"""
+
+RUN_ERROR_BREAKDOWN_SQL = """
+SELECT error_message, CAST(count(*) AS BIGINT) AS runs, CAST(count(DISTINCT city) AS BIGINT) AS cities,
+       min(started_at) AS first_seen, max(started_at) AS last_seen,
+       starts_with(error_message, 'Quality checks failed: ') AS quality
+FROM pipeline_runs WHERE status = 'FAILED' AND error_message IS NOT NULL GROUP BY error_message
+"""
+
+CITY_RUN_SUMMARY_SQL = """
+SELECT city, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE rows_loaded = 1) AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE status = 'SKIPPED') AS BIGINT) AS skipped,
+       CAST(count(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE status = 'RUNNING') AS BIGINT) AS running,
+       max(started_at) AS last_started_at
+FROM pipeline_runs GROUP BY city
+"""
+
+RETRY_FAILED_REQUESTS_SQL = f"""
+WITH f AS (SELECT *, {_s.valid_date('requested_date')} AS d FROM pipeline_runs
+           WHERE status = 'FAILED' AND NOT COALESCE(starts_with(error_message, 'Quality checks failed: '), false)),
+p AS (SELECT f.* FROM f WHERE d IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM weather_observations o
+        WHERE o.source = 'Open-Meteo' AND o.city = f.city AND o.observation_date = f.d)),
+g AS (SELECT city, d, CAST(count(*) AS BIGINT) AS failed_runs, max(started_at) AS last_failed_at FROM p GROUP BY 1, 2),
+l AS (SELECT city, d, error_message AS last_error FROM (
+        SELECT *, row_number() OVER (PARTITION BY city, d ORDER BY started_at DESC, batch_id DESC) AS rn FROM p)
+      WHERE rn = 1)
+SELECT g.city, g.d AS requested_date, g.failed_runs, g.last_failed_at, l.last_error
+FROM g JOIN l USING (city, d)
+ORDER BY g.last_failed_at DESC, g.city, g.d
+"""
+
+BATCH_LINK_AUDIT_SQL = """
+WITH ids AS (SELECT batch_id FROM pipeline_runs UNION SELECT batch_id FROM raw_weather_events
+             UNION SELECT batch_id FROM weather_observations UNION SELECT batch_id FROM data_quality_results),
+x AS (
+  SELECT i.batch_id, r.batch_id IS NOT NULL AS in_runs,
+         i.batch_id IN (SELECT batch_id FROM raw_weather_events) AS in_raw,
+         i.batch_id IN (SELECT batch_id FROM weather_observations) AS in_observations,
+         i.batch_id IN (SELECT batch_id FROM data_quality_results) AS in_quality,
+         r.status, r.rows_loaded
+  FROM ids i LEFT JOIN pipeline_runs r USING (batch_id))
+SELECT *, (NOT in_runs) OR (COALESCE(rows_loaded = 1, false) AND (NOT in_observations OR NOT in_quality))
+          OR (in_observations AND NOT COALESCE(rows_loaded = 1, false)) AS broken
+FROM x
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH d AS (SELECT DISTINCT raw_event_id, city, requested_date, ingestion_timestamp FROM raw_weather_events),
+v AS (SELECT *, {_s.valid_date('requested_date')} AS day FROM d)
+SELECT CAST(datediff('day', day, {_s.utc_date('ingestion_timestamp')}) AS INTEGER) AS lag_days,
+       CAST(count(DISTINCT raw_event_id) AS BIGINT) AS raw_events, CAST(count(DISTINCT city) AS BIGINT) AS cities
+FROM v WHERE day IS NOT NULL GROUP BY 1
+"""
+
+OBSERVATION_LINEAGE_TRACE_SQL = """
+WITH o AS (SELECT DISTINCT city, source, observation_date, batch_id FROM weather_observations),
+rw AS (SELECT batch_id, count(DISTINCT raw_event_id) AS n FROM raw_weather_events GROUP BY batch_id),
+q AS (SELECT batch_id, count(DISTINCT check_name) AS n FROM data_quality_results WHERE status = 'FAIL'
+      GROUP BY batch_id)
+SELECT o.city, o.source, o.observation_date, o.batch_id, r.status AS run_status, r.started_at AS run_started_at,
+       CAST(COALESCE(rw.n, 0) AS BIGINT) AS raw_events, CAST(COALESCE(q.n, 0) AS BIGINT) AS failed_checks
+FROM o LEFT JOIN pipeline_runs r USING (batch_id) LEFT JOIN rw USING (batch_id) LEFT JOIN q USING (batch_id)
+"""
+
+REPEATED_OBSERVATION_KEYS_SQL = """
+WITH v AS (SELECT city, source, observation_date, high_temperature_f, low_temperature_f, precipitation_inches,
+                  weather_condition, weather_code, batch_id, updated_at, count(*) AS copies
+           FROM weather_observations GROUP BY ALL)
+SELECT city, source, observation_date, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS versions,
+       CAST(count(DISTINCT batch_id) AS BIGINT) AS batch_ids
+FROM v GROUP BY city, source, observation_date HAVING sum(copies) > 1
+"""
+
+RAW_EVENT_DEDUP_SQL = """
+SELECT raw_event_id, any_value(batch_id) AS batch_id, any_value(city) AS city,
+       any_value(requested_date) AS requested_date, any_value(ingestion_timestamp) AS ingestion_timestamp,
+       CAST(count(*) AS BIGINT) AS copies
+FROM raw_weather_events GROUP BY raw_event_id
+"""
+
+INTERRUPTED_RUN_RECOVERY_SQL = """
+WITH q AS (SELECT batch_id, count(DISTINCT check_id) AS n FROM data_quality_results GROUP BY batch_id)
+SELECT r.batch_id, r.run_type, r.city, r.requested_date, r.started_at,
+       r.batch_id IN (SELECT batch_id FROM raw_weather_events) AS has_raw,
+       r.batch_id IN (SELECT batch_id FROM weather_observations) AS has_observation,
+       CAST(COALESCE(q.n, 0) AS BIGINT) AS quality_rows,
+       CASE WHEN r.batch_id IN (SELECT batch_id FROM weather_observations) THEN 'finish_loaded' ELSE 'reissue' END
+           AS action
+FROM pipeline_runs r LEFT JOIN q USING (batch_id) WHERE r.status = 'RUNNING'
+"""

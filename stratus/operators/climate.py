@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.functions import sql_snippets as _s
 from stratus.functions.dates import year_month
 from stratus.functions.rounding import dec6, round_dec
 from stratus.operators.views import monthly_weather_summary
@@ -136,3 +137,87 @@ def year_over_year_monthly(obs: DataFrame) -> DataFrame:
         round_dec(dec6(F.col("total_precipitation_inches")) - dec6(F.col("prior_total_precipitation_inches")),
                   3).alias("precipitation_change"),
     )
+
+
+# Reference SQL (DuckDB) for the analytics above.
+_MIDPOINTS_SQL = """
+SELECT city, observation_date, avg((high_temperature_f + low_temperature_f) / 2) AS midpoint_f
+FROM weather_observations WHERE high_temperature_f IS NOT NULL AND low_temperature_f IS NOT NULL
+GROUP BY city, observation_date
+"""
+
+ROLLING_7DAY_TEMPERATURE_SQL = f"""
+WITH m AS ({_MIDPOINTS_SQL})
+SELECT a.city, a.observation_date, a.midpoint_f, avg(b.midpoint_f) AS rolling_avg_f,
+       CAST(count(*) AS INTEGER) AS days_used
+FROM m a JOIN m b ON a.city = b.city AND b.observation_date BETWEEN a.observation_date - 6 AND a.observation_date
+GROUP BY a.city, a.observation_date, a.midpoint_f
+"""
+
+DAILY_TEMPERATURE_ANOMALY_SQL = f"""
+WITH m AS ({_MIDPOINTS_SQL}),
+n AS (SELECT city, month(observation_date) AS mo, day(observation_date) AS dd, avg(midpoint_f) AS normal_f,
+             count(*) AS years FROM m GROUP BY 1, 2, 3)
+SELECT m.city, m.observation_date, m.midpoint_f, n.normal_f, m.midpoint_f - n.normal_f AS anomaly_f,
+       CAST(n.years AS BIGINT) AS years
+FROM m JOIN n ON m.city = n.city AND month(m.observation_date) = n.mo AND day(m.observation_date) = n.dd
+"""
+
+MISSING_OBSERVATION_DAYS_SQL = """
+WITH b AS (SELECT city, min(observation_date) AS lo, max(observation_date) AS hi FROM weather_observations GROUP BY city),
+s AS (SELECT city, CAST(lo + CAST(unnest(range(1, datediff('day', lo, hi))) AS INTEGER) AS DATE) AS missing_date FROM b)
+SELECT s.city, s.missing_date FROM s
+WHERE NOT EXISTS (SELECT 1 FROM weather_observations o WHERE o.city = s.city AND o.observation_date = s.missing_date)
+"""
+
+MISSING_DAY_INTERPOLATION_SQL = f"""
+WITH m AS ({_MIDPOINTS_SQL}),
+g AS (SELECT city, observation_date AS a, midpoint_f AS va,
+             lead(observation_date) OVER (PARTITION BY city ORDER BY observation_date) AS b,
+             lead(midpoint_f) OVER (PARTITION BY city ORDER BY observation_date) AS vb FROM m),
+k AS (SELECT *, unnest(range(1, datediff('day', a, b))) AS k FROM g WHERE b IS NOT NULL AND datediff('day', a, b) > 1)
+SELECT city, CAST(a + CAST(k AS INTEGER) AS DATE) AS missing_date,
+       va + (vb - va) * k / datediff('day', a, b) AS estimate_f,
+       CAST(datediff('day', a, b) - 1 AS INTEGER) AS gap_days
+FROM k
+"""
+
+MONTH_COMPLETENESS_SQL = """
+SELECT city, strftime(observation_date, '%Y-%m') AS year_month,
+       CAST(count(DISTINCT observation_date) AS BIGINT) AS days_observed,
+       CAST(day(last_day(min(observation_date))) AS INTEGER) AS days_in_month,
+       CAST(day(last_day(min(observation_date))) - count(DISTINCT observation_date) AS BIGINT) AS missing_days
+FROM weather_observations GROUP BY 1, 2
+"""
+
+RECORD_DAY_PER_CITY_SQL = """
+WITH x AS (SELECT city, max(high_temperature_f) AS hi, min(low_temperature_f) AS lo
+           FROM weather_observations GROUP BY city)
+SELECT x.city, x.hi AS record_high_f,
+       (SELECT min(observation_date) FROM weather_observations w
+        WHERE w.city = x.city AND w.high_temperature_f = x.hi) AS record_high_date,
+       x.lo AS record_low_f,
+       (SELECT min(observation_date) FROM weather_observations w
+        WHERE w.city = x.city AND w.low_temperature_f = x.lo) AS record_low_date
+FROM x
+"""
+
+WEATHER_CONDITION_FREQUENCY_SQL = """
+WITH c AS (SELECT city, strftime(observation_date, '%Y-%m') AS year_month, weather_condition, count(*) AS rows
+           FROM weather_observations GROUP BY 1, 2, 3)
+SELECT city, year_month, weather_condition, CAST(rows AS BIGINT) AS rows,
+       rows / sum(rows) OVER (PARTITION BY city, year_month) AS share
+FROM c
+"""
+
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""
+WITH m AS (SELECT city, strftime(observation_date, '%Y-%m') AS year_month, {_s.mean_midpoint()} AS a,
+                  {_s.round_dec('sum(' + _s.dec6('precipitation_inches') + ')', 3)} AS p
+           FROM weather_observations GROUP BY 1, 2)
+SELECT m.city, m.year_month, m.a AS avg_temperature_f, pr.a AS prior_avg_temperature_f,
+       {_s.round_dec(_s.dec6('m.a') + ' - ' + _s.dec6('pr.a'), 1)} AS avg_change,
+       m.p AS total_precipitation_inches, pr.p AS prior_total_precipitation_inches,
+       {_s.round_dec(_s.dec6('m.p') + ' - ' + _s.dec6('pr.p'), 3)} AS precipitation_change
+FROM m JOIN m pr ON pr.city = m.city
+ AND pr.year_month = strftime(CAST(strptime(m.year_month || '-01', '%Y-%m-%d') AS DATE) - INTERVAL 12 MONTH, '%Y-%m')
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import sql_snippets as _s
 from stratus.functions.codes import describe_weather_code
 from stratus.operators.intake import request_batch_ids, resolve_requested_dates
 from stratus.operators.responses import latest_response, raw_payload_fields, with_parsed_payload, with_usable
@@ -106,3 +107,35 @@ def source_priority_merge(obs: DataFrame, preferred: str = schemas.SOURCE) -> Da
     picked = obs.groupBy("city", "observation_date").agg(F.min(order).alias("p"))
     return picked.select("city", "observation_date", F.col("p.source").alias("source"),
                          *[F.col("p." + c).alias(c) for c in MEASURES])
+
+
+# Reference SQL (DuckDB) for the merges above that read only stored tables.
+DECODE_WEATHER_CODES_SQL = f"""
+SELECT weather_code, {_s.code_label()} AS weather_condition, CAST(count(*) AS BIGINT) AS rows
+FROM weather_observations GROUP BY weather_code
+"""
+
+SOURCE_PRIORITY_MERGE_SQL = """
+SELECT city, observation_date, source, high_temperature_f, low_temperature_f, precipitation_inches, weather_code
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY city, observation_date
+        ORDER BY source <> 'Open-Meteo', source, updated_at NULLS LAST, batch_id,
+                 high_temperature_f NULLS FIRST, low_temperature_f NULLS FIRST,
+                 precipitation_inches NULLS FIRST, weather_code NULLS FIRST) AS rn
+      FROM weather_observations)
+WHERE rn = 1
+"""
+
+ENFORCE_OBSERVATION_CONSTRAINTS_SQL = """
+WITH t AS (SELECT *, city IS NULL OR source IS NULL OR observation_date IS NULL OR batch_id IS NULL AS missing
+           FROM weather_observations),
+n AS (SELECT *, row_number() OVER (PARTITION BY city, source, observation_date
+                                   ORDER BY updated_at NULLS LAST, batch_id) AS rn
+      FROM t WHERE NOT missing)
+SELECT city, source, observation_date, high_temperature_f, low_temperature_f, precipitation_inches,
+       weather_condition, weather_code, batch_id, updated_at,
+       CASE WHEN rn = 1 THEN NULL ELSE 'duplicate_key' END AS rejected_reason FROM n
+UNION ALL
+SELECT city, source, observation_date, high_temperature_f, low_temperature_f, precipitation_inches,
+       weather_condition, weather_code, batch_id, updated_at, 'null_required' FROM t WHERE missing
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import sql_snippets as _s
 from stratus.functions.dates import iso_text, resolve_today, valid_iso_date
 from stratus.functions.urls import forecast_url
 from stratus.operators.common import lookup_join, stable_uuid
@@ -106,3 +107,41 @@ def backfill_requests(spine: DataFrame) -> DataFrame:
         F.lit("backfill").alias("run_type"),
         stable_uuid(F.lit("backfill"), F.col("range_id"), F.col("requested_date")).alias("batch_id"),
     )
+
+
+# Reference SQL (DuckDB) for the intake queries above.
+RESOLVE_REQUESTED_DATES_SQL = f"SELECT request_seq, {_s.resolved()} AS requested_date FROM requests"
+
+ATTACH_CITY_COORDINATES_SQL = """
+SELECT r.request_seq, r.city, c.latitude, c.longitude, c.timezone, c.city IS NOT NULL AS known
+FROM requests r LEFT JOIN cities c ON r.city = c.city
+"""
+
+REQUEST_INTAKE_VALIDATION_SQL = f"""
+WITH r AS (SELECT request_seq, city, {_s.resolved()} AS requested_date FROM requests),
+v AS (SELECT r.*, CASE WHEN c.city IS NULL THEN 'unknown_city'
+                       WHEN {_s.valid_date('r.requested_date')} IS NULL THEN 'bad_date' END AS reason
+      FROM r LEFT JOIN cities c ON r.city = c.city)
+SELECT request_seq, city, requested_date, reason IS NULL AS valid, reason FROM v
+"""
+
+BACKFILL_DATE_SPINE_SQL = f"""
+WITH r AS (SELECT range_id, city, {_s.valid_date('start_date')} AS s, {_s.valid_date('end_date')} AS e FROM ranges),
+k AS (SELECT range_id, city, s, unnest(range(0, datediff('day', s, e) + 1)) AS k
+      FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e)
+SELECT range_id, city, CAST(s + CAST(k AS INTEGER) AS DATE) AS requested_date, CAST(k AS INTEGER) AS day_index FROM k
+"""
+
+DUPLICATE_REQUEST_REPORT_SQL = f"""
+WITH r AS (SELECT request_seq, run_type, city, {_s.resolved()} AS requested_date FROM requests)
+SELECT city, requested_date, CAST(count(*) AS BIGINT) AS requests, min(request_seq) AS first_seq,
+       max(request_seq) AS last_seq, CAST(count(DISTINCT run_type) AS BIGINT) AS run_types
+FROM r GROUP BY city, requested_date HAVING count(*) >= 2
+"""
+
+SKIP_KNOWN_KEYS_BEFORE_FETCH_SQL = f"""
+WITH r AS (SELECT request_seq, city, {_s.resolved()} AS requested_date FROM requests),
+k AS (SELECT DISTINCT city, observation_date FROM weather_observations WHERE source = 'Open-Meteo')
+SELECT r.request_seq, r.city, r.requested_date, k.city IS NOT NULL AS already_stored
+FROM r LEFT JOIN k ON k.city = r.city AND k.observation_date = {_s.valid_date('r.requested_date')}
+"""

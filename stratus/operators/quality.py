@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions import sql_snippets as _s
 from stratus import schemas
 
 R_HIGH, R_LOW, R_ORDER, R_PRECIP, R_DUP = schemas.RULE_NAMES
@@ -124,7 +125,8 @@ def sticky_failure_onset(results: DataFrame) -> DataFrame:
     return distinct.groupBy("check_name").agg(
         F.min(F.when(is_fail, F.col("checked_at"))).alias("first_fail_at"),
         F.min_by(F.when(is_fail, F.col("batch_id")),
-                 F.when(is_fail, F.struct("checked_at", "check_id"))).alias("first_fail_batch"),
+                 F.when(is_fail, F.struct(F.col("checked_at").isNull(), "checked_at", "check_id"))
+                 ).alias("first_fail_batch"),
         F.count_if(is_fail).alias("fail_results"),
         F.count("*").alias("results"),
     )
@@ -147,3 +149,104 @@ def run_quality_consistency(runs: DataFrame, results: DataFrame) -> DataFrame:
     return out.withColumn(
         "consistent", F.coalesce((F.col("quality_rows") == 5) & (F.col("status") == expected), F.lit(False))
     )
+
+
+# Reference SQL (DuckDB) for the rule reports above.
+
+_RULE_COUNTS_SQL = ", ".join(
+    f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS c{i + 1}"
+    for i, cond in enumerate(_s.RULE_FILTERS.values()))
+
+STORE_QUALITY_CHECKS_SQL = f"""
+WITH c AS (SELECT {_RULE_COUNTS_SQL} FROM weather_observations),
+d AS (SELECT CAST(count(*) AS BIGINT) AS c5 FROM (
+        SELECT 1 FROM weather_observations GROUP BY city, source, observation_date HAVING count(*) > 1)),
+r AS (
+  {" UNION ALL ".join(
+      f"SELECT {i + 1} AS ordinal, '{name}' AS check_name, c{i + 1} AS failed_count, '{msg}' AS message FROM c, d"
+      for i, (name, msg) in enumerate(schemas.QUALITY_RULES))}
+)
+SELECT CAST(ordinal AS INTEGER) AS ordinal, check_name, failed_count,
+       CASE WHEN failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+       CASE WHEN failed_count = 0 THEN 'OK' ELSE message END AS details
+FROM r
+"""
+
+
+def single_rule_sql(rule: str) -> str:
+    """Reference SQL for one rule's row."""
+    return (f"SELECT check_name, failed_count, status, details FROM ({STORE_QUALITY_CHECKS_SQL}) "
+            f"WHERE check_name = '{rule}'")
+
+
+HIGH_TEMPERATURE_NOT_NULL_SQL = single_rule_sql(R_HIGH)
+LOW_TEMPERATURE_NOT_NULL_SQL = single_rule_sql(R_LOW)
+LOW_TEMP_BELOW_HIGH_TEMP_SQL = single_rule_sql(R_ORDER)
+PRECIPITATION_NOT_NEGATIVE_SQL = single_rule_sql(R_PRECIP)
+NO_DUPLICATE_OBSERVATIONS_SQL = single_rule_sql(R_DUP)
+
+BATCH_SCOPE_QUALITY_CHECKS_SQL = f"""
+WITH b AS (SELECT batch_id, {_RULE_COUNTS_SQL} FROM weather_observations GROUP BY batch_id),
+d AS (SELECT batch_id, CAST(count(*) AS BIGINT) AS c5 FROM (
+        SELECT batch_id FROM weather_observations GROUP BY batch_id, city, source, observation_date
+        HAVING count(*) > 1) GROUP BY batch_id),
+j AS (SELECT b.*, COALESCE(d.c5, 0) AS c5 FROM b LEFT JOIN d USING (batch_id))
+{" UNION ALL ".join(
+    f"SELECT batch_id, '{name}' AS check_name, c{i + 1} AS failed_count, "
+    f"CASE WHEN c{i + 1} = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM j"
+    for i, (name, _) in enumerate(schemas.QUALITY_RULES))}
+"""
+
+_RULE_ORDER_SQL = "CASE check_name " + " ".join(
+    f"WHEN '{n}' THEN {i + 1}" for i, n in enumerate(schemas.RULE_NAMES)) + " ELSE 6 END"
+
+QUALITY_FAILURE_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM data_quality_results),
+f AS (SELECT DISTINCT batch_id, check_name FROM d WHERE status = 'FAIL'),
+o AS (SELECT batch_id, check_name, {_RULE_ORDER_SQL} AS ord FROM f)
+SELECT b.batch_id, CAST(count(o.check_name) AS INTEGER) AS failed_rules,
+       CASE WHEN count(o.check_name) > 0
+            THEN 'Quality checks failed: ' || string_agg(o.check_name, ', ' ORDER BY o.ord, o.check_name) END AS message
+FROM (SELECT DISTINCT batch_id FROM d) b LEFT JOIN o USING (batch_id)
+GROUP BY b.batch_id
+"""
+
+STICKY_FAILURE_ONSET_SQL = """
+WITH d AS (SELECT DISTINCT * FROM data_quality_results),
+first_fail AS (
+  SELECT check_name, checked_at AS first_fail_at, batch_id AS first_fail_batch FROM (
+    SELECT *, row_number() OVER (PARTITION BY check_name ORDER BY checked_at, check_id) AS rn
+    FROM d WHERE status = 'FAIL') WHERE rn = 1),
+n AS (SELECT check_name, CAST(count(DISTINCT check_id) FILTER (WHERE status = 'FAIL') AS BIGINT) AS fail_results,
+             CAST(count(DISTINCT check_id) AS BIGINT) AS results FROM d GROUP BY check_name)
+SELECT n.check_name, f.first_fail_at, f.first_fail_batch, n.fail_results, n.results
+FROM n LEFT JOIN first_fail f USING (check_name)
+"""
+
+RUN_QUALITY_CONSISTENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM data_quality_results),
+q AS (SELECT batch_id, count(DISTINCT check_id) AS quality_rows,
+             count(DISTINCT check_name) FILTER (WHERE status = 'FAIL') AS failed_rules
+      FROM d GROUP BY batch_id)
+SELECT r.batch_id, r.status, CAST(COALESCE(q.quality_rows, 0) AS BIGINT) AS quality_rows,
+       CAST(COALESCE(q.failed_rules, 0) AS BIGINT) AS failed_rules,
+       COALESCE(COALESCE(q.quality_rows, 0) = 5 AND r.status =
+           CASE WHEN COALESCE(q.failed_rules, 0) > 0 THEN 'FAILED' ELSE 'SUCCESS' END, false) AS consistent
+FROM pipeline_runs r LEFT JOIN q USING (batch_id)
+WHERE r.rows_loaded = 1
+"""
+
+QUALITY_VIOLATION_ROWS_SQL = """
+WITH k AS (SELECT city, source, observation_date, count(*) AS n FROM weather_observations GROUP BY ALL),
+v AS (
+  SELECT w.*, list_filter([
+      CASE WHEN w.high_temperature_f IS NULL THEN 'high_temperature_not_null' END,
+      CASE WHEN w.low_temperature_f IS NULL THEN 'low_temperature_not_null' END,
+      CASE WHEN w.low_temperature_f >= w.high_temperature_f THEN 'low_temp_below_high_temp' END,
+      CASE WHEN w.precipitation_inches < 0 THEN 'precipitation_not_negative' END,
+      CASE WHEN k.n > 1 THEN 'no_duplicate_observations' END], lambda x: x IS NOT NULL) AS violations
+  FROM weather_observations w JOIN k USING (city, source, observation_date))
+SELECT city, source, observation_date, high_temperature_f, low_temperature_f, precipitation_inches,
+       weather_condition, weather_code, batch_id, updated_at, violations
+FROM v WHERE len(violations) > 0
+"""

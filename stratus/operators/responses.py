@@ -61,3 +61,16 @@ def raw_payload_fields(raw: DataFrame) -> DataFrame:
 
 def envelope_column(body_col: str = "body", url_col: str = "request_url"):
     return raw_envelope(F.col(body_col), F.col(url_col))
+
+
+# Reference SQL (DuckDB) for the response choice above.
+MATCH_RECORDED_RESPONSES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses WHERE request_seq IS NOT NULL),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_seq
+                                                   ORDER BY fetched_at DESC, response_id DESC) AS rn FROM d)
+      WHERE rn = 1)
+SELECT r.request_seq, c.response_id,
+       COALESCE(c.status_code = 200 AND CASE WHEN json_valid(c.body) THEN json_type(c.body) = 'OBJECT' ELSE false END,
+                false) AS usable
+FROM requests r LEFT JOIN c USING (request_seq)
+"""

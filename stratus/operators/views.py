@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions import sql_snippets as _s
 from stratus.functions.dates import year_month
 from stratus.functions.rounding import dec6, mean_midpoint, midpoint_sum_term, round_dec
 
@@ -88,3 +89,60 @@ def latest_raw_events(raw: DataFrame, n: int = 5) -> DataFrame:
     return raw.orderBy(F.col("ingestion_timestamp").desc(), F.col("raw_event_id").desc()).limit(n).select(
         "raw_event_id", "city", "requested_date", "ingestion_timestamp", "batch_id"
     )
+
+
+# Reference SQL (DuckDB) for the views above, over tables registered under their names.
+
+DAILY_WEATHER_SUMMARY_SQL = f"""
+SELECT city, observation_date, high_temperature_f, low_temperature_f,
+       {_s.rounded_ratio(_s.dec6('high_temperature_f') + ' + ' + _s.dec6('low_temperature_f'), '2', 1)}
+           AS avg_temperature_f,
+       precipitation_inches, weather_condition, weather_code
+FROM weather_observations
+ORDER BY city, observation_date
+"""
+
+MONTHLY_WEATHER_SUMMARY_SQL = f"""
+SELECT city, strftime(observation_date, '%Y-%m') AS year_month,
+       {_s.mean_midpoint()} AS avg_temperature_f,
+       {_s.round_dec('max(' + _s.dec6('high_temperature_f') + ')', 1)} AS max_temperature_f,
+       {_s.round_dec('min(' + _s.dec6('low_temperature_f') + ')', 1)} AS min_temperature_f,
+       {_s.round_dec('sum(' + _s.dec6('precipitation_inches') + ')', 3)} AS total_precipitation_inches,
+       CAST(count(*) AS BIGINT) AS observation_count
+FROM weather_observations
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+CITY_WEATHER_DIMENSION_SQL = f"""
+SELECT city, CAST(count(*) AS BIGINT) AS total_observations,
+       min(observation_date) AS first_observation_date, max(observation_date) AS last_observation_date,
+       {_s.mean_midpoint()} AS overall_avg_temperature_f,
+       {_s.round_dec('max(' + _s.dec6('high_temperature_f') + ')', 1)} AS record_high_f,
+       {_s.round_dec('min(' + _s.dec6('low_temperature_f') + ')', 1)} AS record_low_f,
+       {_s.round_dec('sum(' + _s.dec6('precipitation_inches') + ')', 3)} AS total_precipitation_inches
+FROM weather_observations
+GROUP BY city
+"""
+
+LATEST_RUNS_SQL = """
+SELECT batch_id, run_type, city, requested_date, status, started_at, rows_loaded
+FROM pipeline_runs ORDER BY started_at DESC, batch_id DESC LIMIT 10
+"""
+
+LATEST_OBSERVATIONS_SQL = """
+SELECT city, source, observation_date, high_temperature_f, low_temperature_f, precipitation_inches,
+       weather_condition, batch_id, updated_at
+FROM weather_observations
+ORDER BY observation_date DESC, city, source, batch_id, updated_at LIMIT 10
+"""
+
+LATEST_QUALITY_RESULTS_SQL = """
+SELECT check_id, batch_id, check_name, status, failed_count, checked_at
+FROM data_quality_results ORDER BY checked_at DESC, check_id DESC LIMIT 10
+"""
+
+LATEST_RAW_EVENTS_SQL = """
+SELECT raw_event_id, city, requested_date, ingestion_timestamp, batch_id
+FROM raw_weather_events ORDER BY ingestion_timestamp DESC, raw_event_id DESC LIMIT 5
+"""
