@@ -299,3 +299,46 @@ def request_city_heavy_hitters(spark, folder):
 
 def run_duration_percentiles(spark, folder):
     return sketches.run_duration_percentiles(_t(spark, folder, "pipeline_runs"))
+
+
+# -- streaming ---------------------------------------------------------------------------
+def incremental_request_load(spark, folder):
+    from stratus.streaming import jobs
+    from stratus.streaming.sources import table_stream
+
+    run = new_run_dir(spark, "incremental-load")
+    store = Store(spark, run + "/store", seed=folder)
+    jobs.incremental_request_load(store, table_stream(spark, folder, "requests", max_files_per_trigger=1),
+                                  _t(spark, folder, "responses"), _t(spark, folder, "cities"), run + "/checkpoint")
+    return jobs.load_outcomes(store)
+
+
+def streaming_raw_landing(spark, folder):
+    from stratus.streaming import jobs
+    from stratus.streaming.sources import table_stream
+
+    run = new_run_dir(spark, "raw-landing-stream")
+    store = Store(spark, run + "/store", seed=folder)
+    jobs.streaming_raw_landing(store, table_stream(spark, folder, "responses", max_files_per_trigger=1),
+                               _t(spark, folder, "requests"), _t(spark, folder, "cities"), run + "/checkpoint")
+    return jobs.landed_raw_events(store)
+
+
+def streaming_monthly_summary(spark, folder):
+    from stratus.streaming import jobs
+    from stratus.streaming.sources import table_stream
+
+    run = new_run_dir(spark, "monthly-stream")
+    jobs.streaming_monthly_summary(table_stream(spark, folder, "weather_observations", max_files_per_trigger=1),
+                                   run + "/checkpoint", run + "/sink")
+    return jobs.monthly_summary_view(spark, run + "/sink")
+
+
+def streaming_run_monitor(spark, folder):
+    from stratus.streaming import jobs
+    from stratus.streaming.sources import table_stream
+
+    run = new_run_dir(spark, "run-monitor-stream")
+    jobs.streaming_run_monitor(table_stream(spark, folder, "pipeline_runs", max_files_per_trigger=1),
+                               run + "/checkpoint", run + "/sink")
+    return jobs.run_monitor_view(spark, run + "/sink")
