@@ -342,3 +342,23 @@ def streaming_run_monitor(spark, folder):
     jobs.streaming_run_monitor(table_stream(spark, folder, "pipeline_runs", max_files_per_trigger=1),
                                run + "/checkpoint", run + "/sink")
     return jobs.run_monitor_view(spark, run + "/sink")
+
+
+# -- learning ----------------------------------------------------------------------------
+def next_day_high_forecast(spark, folder):
+    from stratus.operators import learning
+
+    return learning.next_day_high_forecast(_t(spark, folder, "weather_observations"))
+
+
+def null_response_risk(spark, folder):
+    from stratus.operators import learning
+
+    return learning.null_response_risk(_t(spark, folder, "requests"), _t(spark, folder, "responses"),
+                                       _t(spark, folder, "cities"))
+
+
+def city_climate_clusters(spark, folder):
+    from stratus.operators import learning
+
+    return learning.city_climate_clusters(_t(spark, folder, "weather_observations"))
