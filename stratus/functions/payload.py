@@ -9,7 +9,7 @@ real ``YYYY-MM-DD`` day).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.dates import valid_iso_date
@@ -19,73 +19,73 @@ DAILY_ARRAYS = ["time", "temperature_2m_max", "temperature_2m_min", "precipitati
 _NUMERIC_TYPE = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 
-def parse_json_object(text: Column) -> tuple[Column, Column]:
-    """(variant, is_object): the parsed text and whether it is a JSON object."""
-    v = F.try_parse_json(text)
-    return v, v.isNotNull() & text.rlike(r"^\s*\{")
+def _kind_is_number(kind: Column) -> Column:
+    return kind.rlike(_NUMERIC_TYPE)
 
 
-def _first_element(payload: Column, name: str) -> tuple[Column, Column]:
-    """(present, element 0 as variant) of ``payload.daily.<name>``; present means a non-empty array."""
-    arr = F.try_variant_get(payload, f"$.daily.{name}", "array<variant>")
-    present = arr.isNotNull() & (F.size(arr) > 0)
-    return present, F.when(present, F.get(arr, 0))
+def parse_payload_columns(df: DataFrame, payload: str = "payload", usable: str = "usable") -> DataFrame:
+    """Add the fault class and first-day measures of a parsed payload column.
 
+    ``payload`` is the response object as a variant, ``usable`` whether it was a usable
+    response at all. Adds ``fault``, ``time_text``, ``observation_date``,
+    ``high_temperature_f``, ``low_temperature_f``, ``precipitation_inches``, ``weather_code``.
 
-def _numeric_or_null(elem: Column) -> tuple[Column, Column]:
-    """(acceptable, is_number) for an element: a JSON number or JSON null is acceptable."""
-    kind = F.schema_of_variant(elem)
-    is_number = kind.rlike(_NUMERIC_TYPE)
-    return is_number | (kind == F.lit("VOID")), is_number
+    The work runs in stages of narrow projections: each stage's columns are used several times
+    by the next, so the optimizer keeps them as separate projections and every variant lookup
+    runs once per row instead of once per reference.
+    """
+    names = {"time": "t", "temperature_2m_max": "hi", "temperature_2m_min": "lo",
+             "precipitation_sum": "pr", "weather_code": "wc"}
+    base = list(df.columns)
+    ok = F.coalesce(F.col(usable), F.lit(False))
+    # Stage 1: each daily array, once.
+    arrays = df.select("*", *[F.try_variant_get(F.col(payload), f"$.daily.{k}", "array<variant>").alias(f"_a_{v}")
+                              for k, v in names.items()])
+    # Stage 2: presence and element 0 of each array.
+    firsts = arrays.select(
+        *base,
+        *[(F.col(f"_a_{v}").isNotNull() & (F.size(f"_a_{v}") > 0)).alias(f"_p_{v}") for v in names.values()],
+        *[F.get(F.col(f"_a_{v}"), 0).alias(f"_e_{v}") for v in names.values()],
+    )
+    # Stage 3: the JSON kind of each element 0, and the date text.
+    kinds = firsts.select(
+        *base, *[f"_p_{v}" for v in names.values()], *[f"_e_{v}" for v in names.values()],
+        *[F.schema_of_variant(F.col(f"_e_{v}")).alias(f"_k_{v}") for v in ("hi", "lo", "pr", "wc")],
+        F.when(F.col("_p_t"), F.try_variant_get(F.col("_e_t"), "$", "string")).alias("_time_text"),
+    )
 
+    def number(v: str) -> Column:
+        return F.when(_kind_is_number(F.col(f"_k_{v}")), F.variant_get(F.col(f"_e_{v}"), "$", "double"))
 
-def payload_fields(payload: Column, usable: Column) -> dict[str, Column]:
-    """Column expressions for the fault class and the first-day measures of a parsed payload.
+    def acceptable(v: str) -> Column:
+        return _kind_is_number(F.col(f"_k_{v}")) | (F.col(f"_k_{v}") == F.lit("VOID"))
 
-    ``payload`` is the response object as a variant, ``usable`` whether it was a usable
-    response at all. Returns ``fault``, ``time_text``, ``observation_date``,
-    ``high_temperature_f``, ``low_temperature_f``, ``precipitation_inches``, ``weather_code``.
-    """
-    t_present, t0 = _first_element(payload, "time")
-    hi_present, hi0 = _first_element(payload, "temperature_2m_max")
-    lo_present, lo0 = _first_element(payload, "temperature_2m_min")
-    pr_present, pr0 = _first_element(payload, "precipitation_sum")
-    wc_present, wc0 = _first_element(payload, "weather_code")
-    hi_ok, hi_num = _numeric_or_null(hi0)
-    lo_ok, lo_num = _numeric_or_null(lo0)
-    pr_ok, pr_num = _numeric_or_null(pr0)
-    wc_ok, wc_num = _numeric_or_null(wc0)
-
-    def number(elem: Column, is_num: Column) -> Column:
-        return F.when(is_num, F.variant_get(elem, "$", "double"))
-
-    high = number(hi0, hi_num)
-    low = number(lo0, lo_num)
-    precip = number(pr0, pr_num)
-    code_d = number(wc0, wc_num)
-    code_whole = code_d.isNull() | (
-        (code_d == F.floor(code_d)) & (code_d >= F.lit(-2147483648)) & (code_d <= F.lit(2147483647))
+    # Stage 4: values.
+    values = kinds.select(
+        *base, *[f"_p_{v}" for v in names.values()],
+        *[acceptable(v).alias(f"_ok_{v}") for v in ("hi", "lo", "pr", "wc")],
+        number("hi").alias("_hi"), number("lo").alias("_lo"), number("pr").alias("_pr"), number("wc").alias("_wc"),
+        "_time_text", valid_iso_date(F.col("_time_text")).alias("_date"),
     )
-    time_text = F.when(t_present, F.try_variant_get(t0, "$", "string"))
-    obs_date = valid_iso_date(time_text)
-
-    early = ~(t_present & hi_present & lo_present & hi_ok & lo_ok)
-    late = ~(pr_present & wc_present & pr_ok & wc_ok & code_whole) | obs_date.isNull()
-    fault = (
-        F.when(~F.coalesce(usable, F.lit(False)), F.lit(TRANSPORT))
-        .when(early, F.lit(EARLY))
-        .when(late, F.lit(LATE))
+    code = F.col("_wc")
+    code_whole = code.isNull() | (
+        (code == F.floor(code)) & (code >= F.lit(-2147483648)) & (code <= F.lit(2147483647)))
+    early = ~(F.col("_p_t") & F.col("_p_hi") & F.col("_p_lo")
+              & F.coalesce(F.col("_ok_hi"), F.lit(False)) & F.coalesce(F.col("_ok_lo"), F.lit(False)))
+    late = ~(F.col("_p_pr") & F.col("_p_wc") & F.coalesce(F.col("_ok_pr"), F.lit(False))
+             & F.coalesce(F.col("_ok_wc"), F.lit(False)) & code_whole) | F.col("_date").isNull()
+    fault = F.when(~ok, F.lit(TRANSPORT)).when(early, F.lit(EARLY)).when(late, F.lit(LATE))
+    # Stage 5: fault class and output columns.
+    return values.select(
+        *base,
+        fault.alias("fault"),
+        F.when(ok, F.col("_time_text")).alias("time_text"),
+        F.when(ok, F.col("_date")).alias("observation_date"),
+        F.when(ok, F.col("_hi")).alias("high_temperature_f"),
+        F.when(ok, F.col("_lo")).alias("low_temperature_f"),
+        F.when(ok, F.col("_pr")).alias("precipitation_inches"),
+        F.when(ok & code_whole, code.cast("int")).alias("weather_code"),
     )
-    ok = F.coalesce(usable, F.lit(False))
-    return {
-        "fault": fault,
-        "time_text": F.when(ok, time_text),
-        "observation_date": F.when(ok, obs_date),
-        "high_temperature_f": F.when(ok, high),
-        "low_temperature_f": F.when(ok, low),
-        "precipitation_inches": F.when(ok, precip),
-        "weather_code": F.when(ok & code_whole, code_d.cast("int")),
-    }
 
 
 def raw_envelope(body: Column, request_url: Column) -> Column:

@@ -103,7 +103,8 @@ def batch_link_audit(runs: DataFrame, raw: DataFrame, obs: DataFrame, results: D
 
 def late_arrival_profile(raw: DataFrame) -> DataFrame:
     """Raw events by days between the requested day and the UTC day of ingestion."""
-    distinct = raw.dropDuplicates(["raw_event_id"])
+    # Distinct counts make stored copies of a raw event count once without a de-duplication pass.
+    distinct = raw
     day = valid_iso_date(F.col("requested_date"))
     lag = F.datediff(utc_date(F.col("ingestion_timestamp")), day)
     return distinct.filter(day.isNotNull()).groupBy(lag.cast("int").alias("lag_days")).agg(
@@ -157,7 +158,8 @@ def raw_curated_reconciliation(obs: DataFrame, raw: DataFrame) -> DataFrame:
 
 def payload_key_drift(raw: DataFrame) -> DataFrame:
     """Member names of raw payloads (and of payload.daily) with counts and first/last sighting."""
-    distinct = raw.dropDuplicates(["raw_event_id"])
+    # Distinct counts and min/max are unaffected by stored copies of a raw event.
+    distinct = raw
     payload_text = F.get_json_object(F.col("raw_payload"), "$.payload")
     daily_text = F.get_json_object(F.col("raw_payload"), "$.payload.daily")
     members = F.array_union(

@@ -28,7 +28,9 @@ def decode_weather_codes(obs: DataFrame) -> DataFrame:
 
 def load_candidates(requests: DataFrame, responses: DataFrame, cities: DataFrame,
                     source: str = schemas.SOURCE) -> DataFrame:
-    """Requests of known cities whose chosen response parses with no fault and both temperatures."""
+    """Requests with parsed first-day values and ``ok``: known city, usable response, no fault,
+    both temperatures. Callers fold ``ok`` into their aggregate instead of filtering first, so
+    the optimizer has no predicate to push below the parse (which would parse twice)."""
     reqs = request_batch_ids(resolve_requested_dates(requests)).select(
         "request_seq", "batch_id", "city", "requested_date")
     chosen = latest_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
@@ -36,14 +38,19 @@ def load_candidates(requests: DataFrame, responses: DataFrame, cities: DataFrame
     parsed = with_parsed_payload(with_usable(joined))
     ok = (F.col("known") & F.col("fault").isNull() & F.col("high_temperature_f").isNotNull()
           & F.col("low_temperature_f").isNotNull())
-    return parsed.filter(ok).select(
+    return parsed.select(
         "request_seq", "batch_id", "city", F.lit(source).alias("source"), "observation_date", *MEASURES,
-        describe_weather_code(F.col("weather_code")).alias("weather_condition"))
+        describe_weather_code(F.col("weather_code")).alias("weather_condition"), ok.alias("ok"))
 
 
-def _pick(df: DataFrame, keys: list[str], order_col: str, fields: list[str], highest: bool) -> DataFrame:
+def _pick(df: DataFrame, keys: list[str], order_col: str, fields: list[str], highest: bool,
+          valid: str | None = None) -> DataFrame:
+    """Per key, the row with the lowest (or highest) ``order_col`` among rows where ``valid`` holds."""
     agg = F.max if highest else F.min
-    picked = df.groupBy(*keys).agg(agg(F.struct(F.col(order_col), *[F.col(c) for c in fields])).alias("p"))
+    row = F.struct(F.col(order_col), *[F.col(c) for c in fields])
+    if valid:
+        row = F.when(F.col(valid), row)
+    picked = df.groupBy(*keys).agg(agg(row).alias("p")).filter(F.col("p").isNotNull())
     return picked.select(*keys, F.col("p." + order_col).alias(order_col), *[F.col("p." + c).alias(c) for c in fields])
 
 
@@ -51,7 +58,7 @@ def new_observations(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     """Insert-if-absent: per key absent from ``existing``, the candidate with the lowest request_seq."""
     fields = ["batch_id", "high_temperature_f", "low_temperature_f", "precipitation_inches", "weather_condition",
               "weather_code"]
-    winners = _pick(candidates, schemas.OBS_KEY, "request_seq", fields, highest=False)
+    winners = _pick(candidates, schemas.OBS_KEY, "request_seq", fields, highest=False, valid="ok")
     stored = existing.select(*schemas.OBS_KEY).distinct()
     return winners.join(stored, schemas.OBS_KEY, "left_anti")
 
@@ -60,7 +67,7 @@ def upserted_table(candidates: DataFrame, existing: DataFrame, updated_at) -> Da
     """The curated table after an upsert: the latest candidate replaces every stored row of its key."""
     fields = ["batch_id", "high_temperature_f", "low_temperature_f", "precipitation_inches", "weather_condition",
               "weather_code"]
-    latest = _pick(candidates, schemas.OBS_KEY, "request_seq", fields, highest=True)
+    latest = _pick(candidates, schemas.OBS_KEY, "request_seq", fields, highest=True, valid="ok")
     cols = [f.name for f in schemas.WEATHER_OBSERVATIONS.fields]
     kept = existing.join(latest.select(*schemas.OBS_KEY), schemas.OBS_KEY, "left_anti").select(*cols)
     replaced = latest.withColumn("updated_at", updated_at).select(*cols)
@@ -69,11 +76,12 @@ def upserted_table(candidates: DataFrame, existing: DataFrame, updated_at) -> Da
 
 def rebuilt_observations(raw: DataFrame) -> DataFrame:
     """A curated table rebuilt from raw payloads: per key, the valid payload with the lowest raw_event_id."""
-    parsed = raw_payload_fields(raw.dropDuplicates(["raw_event_id"]))
-    valid = parsed.filter(F.col("fault").isNull() & F.col("high_temperature_f").isNotNull()
-                          & F.col("low_temperature_f").isNotNull())
+    # Copies of a raw event are identical, so the lowest-id pick needs no de-duplication first.
+    parsed = raw_payload_fields(raw).withColumn(
+        "ok", F.col("fault").isNull() & F.col("high_temperature_f").isNotNull()
+        & F.col("low_temperature_f").isNotNull())
     fields = [*MEASURES, "batch_id"]
-    winners = _pick(valid, schemas.OBS_KEY, "raw_event_id", fields, highest=False)
+    winners = _pick(parsed, schemas.OBS_KEY, "raw_event_id", fields, highest=False, valid="ok")
     return winners.select(
         "city", "source", "observation_date", "high_temperature_f", "low_temperature_f", "precipitation_inches",
         "weather_code", describe_weather_code(F.col("weather_code")).alias("weather_condition"), "batch_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.payload import parse_json_object, payload_fields, raw_envelope
+from stratus.functions.payload import parse_payload_columns, raw_envelope
 
 
 def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
@@ -22,9 +22,10 @@ def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
 
 def with_usable(df: DataFrame) -> DataFrame:
     """Add ``payload`` (variant) and ``usable``: status 200 and a body that is a JSON object."""
-    v, is_object = parse_json_object(F.col("body"))
-    usable = F.coalesce((F.col("status_code") == 200) & is_object, F.lit(False))
-    return df.withColumn("payload", v).withColumn("usable", usable)
+    # Two steps, so the body is parsed once and the check reads the parsed column.
+    parsed = df.withColumn("payload", F.try_parse_json(F.col("body")))
+    is_object = F.col("payload").isNotNull() & F.col("body").rlike(r"^\s*\{")
+    return parsed.withColumn("usable", F.coalesce((F.col("status_code") == 200) & is_object, F.lit(False)))
 
 
 def match_recorded_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -36,26 +37,25 @@ def match_recorded_responses(requests: DataFrame, responses: DataFrame) -> DataF
 
 def with_parsed_payload(df: DataFrame) -> DataFrame:
     """Add fault class and first-day measures from ``payload``/``usable`` columns."""
-    fields = payload_fields(F.col("payload"), F.col("usable"))
-    return df.select("*", *[c.alias(name) for name, c in fields.items()])
+    return parse_payload_columns(df, "payload", "usable")
 
 
 def parse_daily_payload(responses: DataFrame) -> DataFrame:
     """One row per distinct response: fault class and first-day measures."""
-    distinct = responses.dropDuplicates(["response_id"])
-    parsed = with_parsed_payload(with_usable(distinct))
-    return parsed.select(
+    # Parse first, then collapse copies: the shuffle carries the parsed columns, not the bodies.
+    parsed = with_parsed_payload(with_usable(responses)).select(
         "response_id", "request_seq", "range_id", "fault", "observation_date", "high_temperature_f",
         "low_temperature_f", "precipitation_inches", "weather_code",
     )
+    return parsed.dropDuplicates(["response_id"])
 
 
 def raw_payload_fields(raw: DataFrame) -> DataFrame:
     """Parse the ``payload`` member of stored raw envelopes like a response body."""
     envelope = F.try_parse_json(F.col("raw_payload"))
     payload = F.try_variant_get(envelope, "$.payload", "variant")
-    is_object = F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
-    staged = raw.withColumn("payload", payload).withColumn("usable", is_object)
+    # A payload that is not an object has no ``daily`` member, so it is an early fault anyway.
+    staged = raw.withColumn("payload", payload).withColumn("usable", payload.isNotNull())
     return with_parsed_payload(staged).drop("payload", "usable")
 
 
