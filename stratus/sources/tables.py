@@ -57,6 +57,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Register every table of ``folder`` and the three curated views as temporary views."""
+    from stratus.operators.views import city_weather_dimension, daily_weather_summary, monthly_weather_summary
+
+    for name in schemas.TABLES:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    obs = read_table(spark, folder, "weather_observations")
+    daily_weather_summary(obs).createOrReplaceTempView("daily_weather_summary")
+    monthly_weather_summary(obs).createOrReplaceTempView("monthly_weather_summary")
+    city_weather_dimension(obs).createOrReplaceTempView("city_weather_dimension")
+    return [*schemas.TABLES, "daily_weather_summary", "monthly_weather_summary", "city_weather_dimension"]
+
+
 class Store:
     """The four stored tables of the loader, kept as Parquet folders under ``root``."""
 
