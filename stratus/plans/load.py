@@ -99,11 +99,19 @@ def prior_key_winners(prior_obs: DataFrame, source: str) -> DataFrame:
         "city", "observation_date", F.lit(LONG_MIN).cast("long").alias("w"))
 
 
-def decide(parsed: DataFrame, prior_obs: DataFrame, source: str = schemas.SOURCE) -> DataFrame:
-    """Outcome of every request before quality checks: ``decision`` is FAILED, SKIPPED or LOADED."""
+def decide(parsed: DataFrame, prior_obs: DataFrame, source: str = schemas.SOURCE,
+           date_range: tuple | None = None) -> DataFrame:
+    """Outcome of every request before quality checks: ``decision`` is FAILED, SKIPPED or LOADED.
+
+    ``date_range`` (least and greatest parsed date) limits the stored keys read to those days;
+    the filter reaches the Parquet scan, so row groups outside the range are skipped.
+    """
     reach = F.col("gate").isNull()
     contenders = parsed.filter(reach & F.col("fault").isNull()).select(
         "city", "observation_date", F.col("load_seq").alias("w"))
+    if date_range is not None:
+        lo, hi = date_range
+        prior_obs = prior_obs.filter(F.col("observation_date").between(F.lit(lo), F.lit(hi)))
     winners = contenders.unionByName(prior_key_winners(prior_obs, source)).groupBy(
         "city", "observation_date").agg(F.min("w").alias("w"))
     joined = parsed.join(winners, ["city", "observation_date"], "left")
@@ -176,12 +184,16 @@ class Loader:
         self.source = source
         self.base_url = base_url
         self.now = now_literal(now)
+        # True once a run record of this load's batches is found: a retry, so every append
+        # must skip rows an earlier attempt wrote. A first attempt skips those anti-joins.
+        self.resuming = True
 
     # -- write steps --------------------------------------------------------------------
     def open_runs(self, reqs: DataFrame) -> None:
         """RUNNING rows for requests that have no run record yet."""
         have = self.store.read("pipeline_runs").select("batch_id")
-        new = reqs.join(have, "batch_id", "left_anti")
+        self.resuming = reqs.join(have, "batch_id", "left_semi").limit(1).count() > 0
+        new = reqs.join(have, "batch_id", "left_anti") if self.resuming else reqs
         self.store.append("pipeline_runs", new.select(
             "batch_id", "run_type", "city", "requested_date", F.lit(schemas.RUNNING).alias("status"),
             self.now.alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"),
@@ -191,8 +203,9 @@ class Loader:
         """One envelope per usable response of a known city, before any parsing decision."""
         raw = self.store.read("raw_weather_events")
         base = raw.agg(F.coalesce(F.max("raw_event_id"), F.lit(0))).first()[0]
-        landed = parsed.filter(F.col("known") & F.col("usable")).join(
-            raw.select("batch_id").distinct(), "batch_id", "left_anti")
+        landed = parsed.filter(F.col("known") & F.col("usable"))
+        if self.resuming:
+            landed = landed.join(raw.select("batch_id").distinct(), "batch_id", "left_anti")
         self.store.append("raw_weather_events", landed.select(
             (F.lit(base) + F.col("load_seq") - F.lit(min_seq) + F.lit(1)).alias("raw_event_id"),
             "batch_id", F.lit(self.source).alias("source"), "city", "requested_date",
@@ -204,14 +217,17 @@ class Loader:
             "city", F.lit(self.source).alias("source"), "observation_date", "high_temperature_f",
             "low_temperature_f", "precipitation_inches", describe_weather_code(F.col("weather_code")).alias(
                 "weather_condition"), "weather_code", "batch_id", self.now.alias("updated_at"))
-        have = self.store.read("weather_observations").select(*schemas.OBS_KEY).distinct()
-        self.store.append("weather_observations", loaded.join(have, schemas.OBS_KEY, "left_anti"))
+        if self.resuming:
+            have = self.store.read("weather_observations").select(*schemas.OBS_KEY).distinct()
+            loaded = loaded.join(have, schemas.OBS_KEY, "left_anti")
+        self.store.append("weather_observations", loaded)
 
     def append_quality(self, outcomes: DataFrame, min_seq: int) -> None:
         results = self.store.read("data_quality_results")
         base = results.agg(F.coalesce(F.max("check_id"), F.lit(0))).first()[0]
-        loaded = outcomes.filter(F.col("rows_loaded") == 1).join(
-            results.select("batch_id").distinct(), "batch_id", "left_anti")
+        loaded = outcomes.filter(F.col("rows_loaded") == 1)
+        if self.resuming:
+            loaded = loaded.join(results.select("batch_id").distinct(), "batch_id", "left_anti")
         rows = loaded.select("load_seq", "batch_id", F.inline(F.array(*[
             F.struct(F.lit(i + 1).alias("ordinal"), F.lit(name).alias("check_name"),
                      F.col("fc_" + name).alias("failed_count"), F.lit(msg).alias("message"))
@@ -226,8 +242,10 @@ class Loader:
             self.now.alias("checked_at")))
 
     def close_runs(self, outcomes: DataFrame) -> None:
-        closed = self.store.read("pipeline_runs").filter(F.col("finished_at").isNotNull()).select("batch_id")
-        todo = outcomes.join(closed, "batch_id", "left_anti")
+        todo = outcomes
+        if self.resuming:
+            closed = self.store.read("pipeline_runs").filter(F.col("finished_at").isNotNull()).select("batch_id")
+            todo = outcomes.join(closed, "batch_id", "left_anti")
         self.store.append("pipeline_runs", todo.select(
             "batch_id", "run_type", "city", "requested_date", "status", self.now.alias("started_at"),
             self.now.alias("finished_at"), "rows_loaded", "error_message"))
@@ -235,22 +253,26 @@ class Loader:
     # -- the job ------------------------------------------------------------------------
     def prior_observations(self, reqs: DataFrame) -> DataFrame:
         """Stored rows, except those written by an earlier attempt of this same load."""
-        mine = reqs.select("batch_id").distinct()
-        return self.store.read("weather_observations").join(mine, "batch_id", "left_anti")
+        obs = self.store.read("weather_observations")
+        if not self.resuming:
+            return obs
+        return obs.join(reqs.select("batch_id").distinct(), "batch_id", "left_anti")
 
     def stage_parsed(self, req_resp: DataFrame) -> DataFrame:
         return self.store.stage(parse_requests(req_resp, self.cities, self.base_url), "parsed")
 
     def finish(self, reqs: DataFrame, parsed: DataFrame, open_first: bool) -> LoadResult:
         """Land raw, decide, stage outcomes, then append observations, quality rows and closings."""
-        bounds = parsed.agg(F.min("load_seq")).first()[0]
-        min_seq = int(bounds) if bounds is not None else 0
+        bounds = parsed.agg(F.min("load_seq"), F.min("observation_date"), F.max("observation_date")).first()
+        min_seq = int(bounds[0]) if bounds[0] is not None else 0
         if not open_first:
             self.open_runs(reqs)
         self.land_raw(parsed, min_seq)
         prior = self.prior_observations(reqs)
         counts = prior_rule_counts(prior)
-        outcomes = self.store.stage(with_quality(decide(parsed, prior, self.source), counts), "outcomes")
+        date_range = (bounds[1], bounds[2]) if bounds[1] is not None else None
+        outcomes = self.store.stage(
+            with_quality(decide(parsed, prior, self.source, date_range), counts), "outcomes")
         self.append_observations(outcomes)
         self.append_quality(outcomes, min_seq)
         self.close_runs(outcomes)
