@@ -147,3 +147,43 @@ UNION ALL
 SELECT city, source, observation_date, high_temperature_f, low_temperature_f, precipitation_inches,
        weather_condition, weather_code, batch_id, updated_at, 'null_required' FROM t WHERE missing
 """
+
+
+# Primary keys and column defaults of the stored tables.
+TABLE_KEYS = {
+    "raw_weather_events": ["raw_event_id"],
+    "weather_observations": schemas.OBS_KEY,
+    "pipeline_runs": ["batch_id"],
+    "data_quality_results": ["check_id"],
+}
+TABLE_DEFAULTS = {
+    "raw_weather_events": {"created_at": "now"},
+    "weather_observations": {"updated_at": "now"},
+    "pipeline_runs": {"rows_loaded": 0},
+    "data_quality_results": {"failed_count": 0, "checked_at": "now"},
+}
+
+
+def enforce_constraints(df: DataFrame, table: str, now) -> DataFrame:
+    """Rows of ``table`` with defaults filled and ``rejected_reason`` for rule breakers.
+
+    Absent columns are added, null defaulted columns are filled, and a row is rejected as
+    ``null_required`` when a NOT NULL column is null, or as ``duplicate_key`` when an earlier
+    row (the lowest ``_rid``, a materialised unique row id) holds the same primary key.
+    ``df`` must carry ``_rid``.
+    """
+    schema = schemas.TABLES[table]
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)
+        default = TABLE_DEFAULTS[table].get(f.name)
+        if default is not None:
+            c = F.coalesce(c, now if default == "now" else F.lit(default).cast(f.dataType))
+        cols.append(c.cast(f.dataType).alias(f.name))
+    filled = df.select(*cols, "_rid")
+    missing = F.greatest(*[F.col(c).isNull() for c in schemas.REQUIRED[table]])
+    keys = TABLE_KEYS[table]
+    keepers = filled.filter(~missing).groupBy(*keys).agg(F.min("_rid").alias("_keep"))
+    joined = filled.join(keepers, keys, "left")
+    reason = F.when(missing, F.lit("null_required")).when(F.col("_rid") != F.col("_keep"), F.lit("duplicate_key"))
+    return joined.select(*[f.name for f in schema.fields], reason.alias("rejected_reason"))
