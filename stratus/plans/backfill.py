@@ -65,14 +65,22 @@ def find_stops(store: Store, parsed: DataFrame, prior_obs: DataFrame, source: st
 
 def run_backfill(store: Store, ranges: DataFrame, responses: DataFrame, cities: DataFrame,
                  now: dt.datetime | None = None, source: str = schemas.SOURCE,
-                 base_url: str = schemas.FORECAST_URL) -> DataFrame:
-    """Backfill every range and return one outcome row per processed day."""
-    loader = Loader(store, cities, source=source, base_url=base_url, now=now)
+                 base_url: str = schemas.FORECAST_URL, on_error: str = "stop",
+                 quality_scope: str = "table") -> DataFrame:
+    """Backfill every range and return one outcome row per processed day.
+
+    ``on_error="stop"`` (the default) ends each range at its first hard failure;
+    ``on_error="continue"`` processes every day of every range.
+    """
+    loader = Loader(store, cities, source=source, base_url=base_url, now=now, quality_scope=quality_scope)
     parsed = loader.stage_parsed(backfill_with_responses(ranges, responses))
-    prior = loader.prior_observations(parsed.select("batch_id"))
-    stops = find_stops(store, parsed, prior, source)
-    active = parsed.join(stops, "range_id", "left").filter(
-        F.col("stop").isNull() | (F.col("day_index") <= F.col("stop"))).drop("stop")
+    if on_error == "continue":
+        active = parsed
+    else:
+        prior = loader.prior_observations(parsed.select("batch_id"))
+        stops = find_stops(store, parsed, prior, source)
+        active = parsed.join(stops, "range_id", "left").filter(
+            F.col("stop").isNull() | (F.col("day_index") <= F.col("stop"))).drop("stop")
     reqs = active.select("load_seq", "batch_id", "run_type", "city", "requested_date")
     result = loader.finish(reqs, active, open_first=False)
     return result.outcomes.select(

@@ -134,16 +134,23 @@ def prior_rule_counts(prior_obs: DataFrame) -> dict[str, int]:
     return {name: int(row[name]) for name in schemas.RULE_NAMES}
 
 
-def with_quality(decided: DataFrame, prior_counts: dict[str, int]) -> DataFrame:
+def with_quality(decided: DataFrame, prior_counts: dict[str, int], scope: str = "table") -> DataFrame:
     """Final status, rows_loaded, error and the five failed counts of every request.
 
-    Loaded rows never have null temperatures and only add absent keys, so rules 1, 2 and 5
-    keep their stored counts; rules 3 and 4 add running sums of the loaded rows' violations.
+    With ``scope="table"`` (the default) the rules count over the whole curated table as it
+    stands after each load: loaded rows never have null temperatures and only add absent keys,
+    so rules 1, 2 and 5 keep their stored counts, and rules 3 and 4 add running sums of the
+    loaded rows' violations. With ``scope="batch"`` each run is checked on its own row only,
+    so one old bad row no longer fails every later run.
     """
     loaded = decided.filter(F.col("decision") == LOADED).withColumn(
         "v_order", F.coalesce(F.col("low_temperature_f") >= F.col("high_temperature_f"), F.lit(False)).cast("long")
     ).withColumn("v_precip", F.coalesce(F.col("precipitation_inches") < 0, F.lit(False)).cast("long"))
-    cum = running_sums(loaded, "load_seq", ["v_order", "v_precip"])
+    if scope == "batch":
+        cum = loaded.withColumn("cum_v_order", F.col("v_order")).withColumn("cum_v_precip", F.col("v_precip"))
+        prior_counts = {name: 0 for name in schemas.RULE_NAMES}
+    else:
+        cum = running_sums(loaded, "load_seq", ["v_order", "v_precip"])
     counts = {name: F.lit(prior_counts[name]).cast("long") for name in schemas.RULE_NAMES}
     counts[R_ORDER] = counts[R_ORDER] + F.col("cum_v_order")
     counts[R_PRECIP] = counts[R_PRECIP] + F.col("cum_v_precip")
@@ -178,8 +185,10 @@ class Loader:
     """Runs loads against a :class:`Store` with the idempotent write protocol."""
 
     def __init__(self, store: Store, cities: DataFrame, source: str = schemas.SOURCE,
-                 base_url: str = schemas.FORECAST_URL, now: dt.datetime | None = None):
+                 base_url: str = schemas.FORECAST_URL, now: dt.datetime | None = None,
+                 quality_scope: str = "table"):
         self.store = store
+        self.quality_scope = quality_scope
         self.cities = cities
         self.source = source
         self.base_url = base_url
@@ -269,10 +278,10 @@ class Loader:
             self.open_runs(reqs)
         self.land_raw(parsed, min_seq)
         prior = self.prior_observations(reqs)
-        counts = prior_rule_counts(prior)
+        counts = prior_rule_counts(prior) if self.quality_scope == "table" else {}
         date_range = (bounds[1], bounds[2]) if bounds[1] is not None else None
         outcomes = self.store.stage(
-            with_quality(decide(parsed, prior, self.source, date_range), counts), "outcomes")
+            with_quality(decide(parsed, prior, self.source, date_range), counts, self.quality_scope), "outcomes")
         self.append_observations(outcomes)
         self.append_quality(outcomes, min_seq)
         self.close_runs(outcomes)
@@ -299,9 +308,9 @@ def daily_requests_with_responses(requests: DataFrame, responses: DataFrame) ->
 
 def load_daily_requests(store: Store, requests: DataFrame, responses: DataFrame, cities: DataFrame,
                         now: dt.datetime | None = None, source: str = schemas.SOURCE,
-                        base_url: str = schemas.FORECAST_URL) -> DataFrame:
+                        base_url: str = schemas.FORECAST_URL, quality_scope: str = "table") -> DataFrame:
     """Process every inbox request end to end and return one outcome row per request."""
-    loader = Loader(store, cities, source=source, base_url=base_url, now=now)
+    loader = Loader(store, cities, source=source, base_url=base_url, now=now, quality_scope=quality_scope)
     result = loader.load(daily_requests_with_responses(requests, responses))
     return result.outcomes.select(
         "request_seq", "batch_id", "run_type", "city", "requested_date", "status", "rows_loaded", "error_message")

@@ -207,3 +207,35 @@ def test_backfill_stops_at_first_hard_failure(env, spark):
     assert out == {"2026-06-01": "SUCCESS", "2026-06-02": "FAILED"}
     assert store.read_runs().count() == 2
     assert [r.observation_date for r in obs(store)] == [dt.date(2026, 6, 1)]
+
+
+def test_batch_scope_checks_do_not_stick(env, spark, workdir):
+    _, _, cities, _ = env
+    store = Store(spark, f"{workdir}/batch-scope")
+    reqs = spark.createDataFrame(
+        [(1, None, "daily", CITY, "2026-06-01", dt.datetime(2026, 6, 2)),
+         (2, None, "daily", CITY, "2026-06-02", dt.datetime(2026, 6, 3))], schemas.REQUESTS)
+    answers = {"2026-06-01": body(time="2026-06-01", hi=70.0, lo=70.0), "2026-06-02": body(time="2026-06-02")}
+    from stratus.plans.load import load_daily_requests
+
+    responses = spark.createDataFrame(
+        [(i + 1, i + 1, None, d, dt.datetime(2026, 6, 3), 200, answers[d], None)
+         for i, d in enumerate(["2026-06-01", "2026-06-02"])], schemas.RESPONSES)
+    out = {r.request_seq: r.status for r in load_daily_requests(store, reqs, responses, cities,
+                                                                quality_scope="batch").collect()}
+    assert out == {1: "FAILED", 2: "SUCCESS"}
+
+
+def test_backfill_can_continue_after_errors(env, spark):
+    from stratus.plans.backfill import run_backfill
+
+    _, store, cities, _ = env
+    ranges = spark.createDataFrame([(1, CITY, "2026-06-01", "2026-06-03", dt.datetime(2026, 6, 14))],
+                                   schemas.RANGES)
+    responses = spark.createDataFrame(
+        [(1, None, 1, "2026-06-01", dt.datetime(2026, 6, 14), 200, body(time="2026-06-01"), None),
+         (2, None, 1, "2026-06-03", dt.datetime(2026, 6, 14), 200, body(time="2026-06-03"), None)],
+        schemas.RESPONSES)
+    out = {r.requested_date: r.status for r in run_backfill(store, ranges, responses, cities,
+                                                            on_error="continue").collect()}
+    assert out == {"2026-06-01": "SUCCESS", "2026-06-02": "FAILED", "2026-06-03": "SUCCESS"}
