@@ -218,6 +218,63 @@ def interrupted_run_recovery(runs: DataFrame, raw: DataFrame, obs: DataFrame, re
     )
 
 
+def wasted_fetch_report(requests: DataFrame, obs: DataFrame, source: str = schemas.SOURCE) -> DataFrame:
+    """Per city: requests whose day was already stored when they arrived, so their fetch was wasted.
+
+    A request counts when its resolved date is a valid day and a stored ``source`` row for the
+    same city and day has ``updated_at`` at or before the request's ``submitted_at``.
+    """
+    from stratus.operators.intake import resolve_requested_dates
+
+    first_stored = obs.filter(F.col("source") == source).groupBy("city", "observation_date").agg(
+        F.min("updated_at").alias("first_stored_at"))
+    reqs = resolve_requested_dates(requests).withColumn("observation_date", valid_iso_date(F.col("requested_date")))
+    joined = reqs.join(first_stored, ["city", "observation_date"], "left")
+    wasted = F.coalesce(F.col("first_stored_at") <= F.col("submitted_at"), F.lit(False))
+    return joined.groupBy("city").agg(
+        F.count("*").alias("requests"),
+        F.count_if(wasted).alias("wasted_fetches"),
+    ).withColumn("wasted_share", F.col("wasted_fetches") / F.col("requests"))
+
+
+def payload_defect_profile(raw: DataFrame) -> DataFrame:
+    """Per daily array and defect class, how many raw events show it and when it was first and last seen.
+
+    Classes: ``missing`` (absent or not an array), ``empty``, ``null_first`` (element 0 is JSON
+    null), ``not_numeric`` (element 0 is not a number; for ``time``, not a valid day), ``ok``.
+    Stored copies of a raw event count once.
+    """
+    from stratus.functions.payload import DAILY_ARRAYS
+
+    payload = F.try_variant_get(F.try_parse_json(F.col("raw_payload")), "$.payload", "variant")
+    staged = raw.select("raw_event_id", "ingestion_timestamp", payload.alias("payload"))
+    arrays = staged.select(
+        "raw_event_id", "ingestion_timestamp",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("member"),
+                                     F.try_variant_get(F.col("payload"), f"$.daily.{m}", "array<variant>").alias("a"))
+                            for m in DAILY_ARRAYS])).alias("x"))
+    firsts = arrays.select("raw_event_id", "ingestion_timestamp", F.col("x.member").alias("member"),
+                           F.col("x.a").alias("a"), F.get(F.col("x.a"), 0).alias("e0"))
+    kinds = firsts.select("*", F.schema_of_variant(F.col("e0")).alias("kind"),
+                          F.try_variant_get(F.col("e0"), "$", "string").alias("text"))
+    numeric = F.col("kind").rlike(r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
+    bad_value = F.when(F.col("member") == "time", F.col("kind") != "STRING")
+    defect = (
+        F.when(F.col("a").isNull(), F.lit("missing"))
+        .when(F.size("a") == 0, F.lit("empty"))
+        .when(F.col("kind") == "VOID", F.lit("null_first"))
+        .when(F.col("member") == "time",
+              F.when(bad_value | valid_iso_date(F.col("text")).isNull(), F.lit("not_numeric")).otherwise(F.lit("ok")))
+        .when(~numeric, F.lit("not_numeric"))
+        .otherwise(F.lit("ok"))
+    )
+    return kinds.groupBy("member", defect.alias("defect")).agg(
+        F.count_distinct("raw_event_id").alias("raw_events"),
+        F.min("ingestion_timestamp").alias("first_seen"),
+        F.max("ingestion_timestamp").alias("last_seen"),
+    )
+
+
 # Reference SQL (DuckDB) for the audits above.
 RUN_STATUS_REPORT_SQL = f"""
 SELECT {_s.utc_date('started_at')} AS run_date, run_type, status, CAST(count(*) AS BIGINT) AS runs,
@@ -317,3 +374,14 @@ SELECT r.batch_id, r.run_type, r.city, r.requested_date, r.started_at,
            AS action
 FROM pipeline_runs r LEFT JOIN q USING (batch_id) WHERE r.status = 'RUNNING'
 """
+
+WASTED_FETCH_REPORT_SQL = f"""
+WITH s AS (SELECT city, observation_date, min(updated_at) AS first_stored_at FROM weather_observations
+           WHERE source = 'Open-Meteo' GROUP BY 1, 2),
+r AS (SELECT city, submitted_at, {_s.valid_date(_s.resolved())} AS d FROM requests)
+SELECT r.city, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE s.first_stored_at <= r.submitted_at) AS BIGINT) AS wasted_fetches,
+       count(*) FILTER (WHERE s.first_stored_at <= r.submitted_at) / count(*) AS wasted_share
+FROM r LEFT JOIN s ON s.city = r.city AND s.observation_date = r.d
+GROUP BY r.city
+"""

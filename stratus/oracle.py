@@ -45,6 +45,7 @@ ORACLE_SQL: dict[str, str] = {
     "repeated_observation_keys": audit.REPEATED_OBSERVATION_KEYS_SQL,
     "raw_event_dedup": audit.RAW_EVENT_DEDUP_SQL,
     "interrupted_run_recovery": audit.INTERRUPTED_RUN_RECOVERY_SQL,
+    "wasted_fetch_report": audit.WASTED_FETCH_REPORT_SQL,
     "rolling_7day_temperature": climate.ROLLING_7DAY_TEMPERATURE_SQL,
     "daily_temperature_anomaly": climate.DAILY_TEMPERATURE_ANOMALY_SQL,
     "missing_observation_days": climate.MISSING_OBSERVATION_DAYS_SQL,

@@ -247,6 +247,14 @@ def interrupted_run_recovery(spark, folder):
         "pipeline_runs", "raw_weather_events", "weather_observations", "data_quality_results")])
 
 
+def wasted_fetch_report(spark, folder):
+    return audit.wasted_fetch_report(_t(spark, folder, "requests"), _t(spark, folder, "weather_observations"))
+
+
+def payload_defect_profile(spark, folder):
+    return audit.payload_defect_profile(_t(spark, folder, "raw_weather_events"))
+
+
 def source_priority_merge(spark, folder):
     return rewrite.source_priority_merge(_t(spark, folder, "weather_observations"))
 

@@ -96,3 +96,32 @@ def test_raw_curated_reconciliation_matches_python(spark, folder):
         return tuple((x is None, str(x)) for x in t)
 
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_defect_profile_matches_python(spark, folder):
+    raw = pq.read_table(f"{sf(folder)}/raw_weather_events.parquet").to_pylist()
+    seen: dict[tuple, dict] = {}
+    for r in raw:
+        env = json.loads(r["raw_payload"])
+        payload = env.get("payload") if isinstance(env, dict) else None
+        daily = payload.get("daily") if isinstance(payload, dict) else None
+        for m in ["time", "temperature_2m_max", "temperature_2m_min", "precipitation_sum", "weather_code"]:
+            arr = daily.get(m) if isinstance(daily, dict) else None
+            if not isinstance(arr, list):
+                defect = "missing"
+            elif not arr:
+                defect = "empty"
+            elif arr[0] is None:
+                defect = "null_first"
+            elif m == "time":
+                defect = "ok" if isinstance(arr[0], str) and model.valid_date(arr[0]) else "not_numeric"
+            else:
+                defect = "ok" if model.is_number(arr[0]) else "not_numeric"
+            s = seen.setdefault((m, defect), {"ids": set(), "ts": []})
+            s["ids"].add(r["raw_event_id"])
+            s["ts"].append(r["ingestion_timestamp"])
+    expected = {k: (len(v["ids"]), min(v["ts"]).timestamp(), max(v["ts"]).timestamp()) for k, v in seen.items()}
+    got = {(r.member, r.defect): (r.raw_events, r.first_seen.timestamp(), r.last_seen.timestamp())
+           for r in queries.payload_defect_profile(spark, sf(folder)).collect()}
+    assert got == expected
