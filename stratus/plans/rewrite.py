@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.operators import audit, curate, intake, quality
 from stratus.plans.load import Loader, daily_requests_with_responses, now_literal
-from stratus.sources.tables import Store
+from stratus.sources.tables import Store, write_owned
 
 decode_weather_codes = curate.decode_weather_codes
 source_priority_merge = curate.source_priority_merge
@@ -55,7 +55,7 @@ def upsert_observations(store: Store, requests: DataFrame, responses: DataFrame,
 def rebuild_observations_from_raw(store: Store, raw: DataFrame) -> DataFrame:
     """Rebuild a fresh curated table from raw payloads, written apart from the live one."""
     path = f"{store.root}/rebuilt_weather_observations"
-    curate.rebuilt_observations(raw).write.mode("overwrite").parquet(path)
+    write_owned(store.spark, curate.rebuilt_observations(raw), path)
     return store.spark.read.parquet(path)
 
 
@@ -63,24 +63,24 @@ def enforce_observation_constraints(store: Store, obs: DataFrame) -> DataFrame:
     """Split stored rows into valid and rejected outputs by the table's declared rules."""
     with_ids = store.stage(obs.withColumn("_rid", F.monotonically_increasing_id()), "constraints")
     checked = store.stage(curate.constraint_check(with_ids), "checked")
-    checked.filter(F.col("rejected_reason").isNull()).drop("rejected_reason").write.mode("overwrite").parquet(
-        f"{store.root}/valid_weather_observations")
-    checked.filter(F.col("rejected_reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{store.root}/rejected_weather_observations")
+    write_owned(store.spark, checked.filter(F.col("rejected_reason").isNull()).drop("rejected_reason"),
+                f"{store.root}/valid_weather_observations")
+    write_owned(store.spark, checked.filter(F.col("rejected_reason").isNotNull()),
+                f"{store.root}/rejected_weather_observations")
     return checked
 
 
 def quarantine_violations(store: Store, obs: DataFrame) -> DataFrame:
     """Write every stored row breaking a quality rule to a quarantine output."""
     path = f"{store.root}/quarantined_weather_observations"
-    quality.quality_violation_rows(obs).write.mode("overwrite").parquet(path)
+    write_owned(store.spark, quality.quality_violation_rows(obs), path)
     return store.spark.read.parquet(path)
 
 
 def quarantine_invalid_requests(store: Store, requests: DataFrame, cities: DataFrame) -> DataFrame:
     """Validate requests and write the rejected ones, with their reason, to a quarantine output."""
     checked = store.stage(intake.request_intake_validation(requests, cities), "intake")
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{store.root}/rejected_requests")
+    write_owned(store.spark, checked.filter(~F.col("valid")), f"{store.root}/rejected_requests")
     return checked
 
 

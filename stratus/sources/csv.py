@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.views import city_weather_dimension, monthly_weather_summary
+from stratus.sources.tables import write_owned
 
 CSV_OPTIONS = {
     "header": "true",
@@ -30,8 +31,8 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV at ``path``, replacing an earlier export there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV at ``path``, replacing an earlier export there (one this library wrote)."""
+    write_owned(df.sparkSession, df, path, fmt="csv", **CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

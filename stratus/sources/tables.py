@@ -42,6 +42,21 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+OWNER_MARKER = "_stratus_owned"
+
+
+def write_owned(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+    """Write ``df`` to ``path``, replacing an earlier output there only if this library wrote it.
+
+    Each output folder gets a marker file after the write (Spark readers skip names starting
+    with ``_``). A folder without the marker is never replaced: the write fails instead.
+    """
+    if path_exists(spark, path) and not path_exists(spark, f"{path.rstrip('/')}/{OWNER_MARKER}"):
+        raise FileExistsError(f"{path} exists and was not written by this library; not replacing it")
+    df.write.mode("overwrite").options(**options).format(fmt).save(path)
+    touch(spark, f"{path.rstrip('/')}/{OWNER_MARKER}")
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.TABLES[name])
 
@@ -122,15 +137,14 @@ class Store:
         cannot change it, and a lost executor does not recompute non-repeatable columns.
         """
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(path)
+        write_owned(self.spark, df, path)
         return self.spark.read.parquet(path)
 
     def rewrite(self, name: str, df: DataFrame) -> None:
         """Replace a stored table with ``df`` (which may read the table itself)."""
         staged = self.stage(df, f"rewrite-{name}")
         schema = schemas.TABLES[name]
-        staged.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
-            self.location(name)
-        )
+        write_owned(self.spark, staged.select([F.col(f.name).cast(f.dataType) for f in schema.fields]),
+                    self.location(name))
         if self.seed:
             touch(self.spark, f"{self.root}/_{name}_replaces_seed")

@@ -23,7 +23,7 @@ from stratus.functions.urls import forecast_url
 from stratus.operators.intake import attach_city_coordinates, request_batch_ids, resolve_requested_dates
 from stratus.operators.responses import envelope_column, with_usable
 from stratus.plans.load import load_daily_requests, now_literal
-from stratus.sources.tables import Store, has_parquet, path_exists
+from stratus.sources.tables import Store, has_parquet, path_exists, write_owned
 from stratus.streaming.sources import epoch_sink, latest_by_key
 
 OUTCOME_COLUMNS = ["request_seq", "batch_id", "run_type", "city", "requested_date", "status", "rows_loaded",
@@ -71,7 +71,8 @@ def _raw_id_base(store: Store, checkpoint: str) -> int:
     if path_exists(spark, marker):
         return int(spark.read.text(marker).first()[0])
     base = store.read("raw_weather_events").agg(F.coalesce(F.max("raw_event_id"), F.lit(0))).first()[0]
-    spark.createDataFrame([(str(base),)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    # A one-row file of our own; written once per checkpoint.
+    write_owned(spark, spark.createDataFrame([(str(base),)], "value string").coalesce(1), marker, fmt="text")
     return int(base)
 
 

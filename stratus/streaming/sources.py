@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.sources.tables import _fs
+from stratus.sources.tables import _fs, write_owned
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def epoch_sink(path: str):
     A replayed epoch overwrites its own folder, so a restart never doubles a row.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+        write_owned(batch.sparkSession, batch, f"{path.rstrip('/')}/epoch={epoch_id}")
     return write
 
 
