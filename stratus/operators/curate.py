@@ -34,7 +34,7 @@ def load_candidates(requests: DataFrame, responses: DataFrame, cities: DataFrame
     reqs = request_batch_ids(resolve_requested_dates(requests)).select(
         "request_seq", "batch_id", "city", "requested_date")
     chosen = latest_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
-    joined = attach_city_coordinates(reqs.join(chosen, "request_seq", "left"), cities)
+    joined = attach_city_coordinates(reqs.join(chosen.hint("merge"), "request_seq", "left"), cities)
     parsed = with_parsed_payload(with_usable(joined))
     ok = (F.col("known") & F.col("fault").isNull() & F.col("high_temperature_f").isNotNull()
           & F.col("low_temperature_f").isNotNull())

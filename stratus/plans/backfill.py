@@ -37,7 +37,7 @@ def backfill_days(ranges: DataFrame) -> DataFrame:
 def backfill_with_responses(ranges: DataFrame, responses: DataFrame) -> DataFrame:
     days = backfill_days(ranges)
     chosen = latest_response(responses.filter(F.col("range_id").isNotNull()), ["range_id", "requested_date"])
-    return days.join(chosen, ["range_id", "requested_date"], "left")
+    return days.join(chosen.hint("merge"), ["range_id", "requested_date"], "left")
 
 
 def _first_failure(decided_or_flagged: DataFrame, failed) -> DataFrame:

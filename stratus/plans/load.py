@@ -303,7 +303,9 @@ def daily_requests_with_responses(requests: DataFrame, responses: DataFrame) ->
     reqs = request_batch_ids(resolve_requested_dates(requests)).select(
         "request_seq", F.col("request_seq").alias("load_seq"), "batch_id", "run_type", "city", "requested_date")
     chosen = latest_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
-    return reqs.join(chosen, "request_seq", "left")
+    # A sort-merge join keeps the bodies partitioned by request_seq as the aggregate left them
+    # (never broadcast), and the parse that follows runs in every shuffle partition.
+    return reqs.join(chosen.hint("merge"), "request_seq", "left")
 
 
 def load_daily_requests(store: Store, requests: DataFrame, responses: DataFrame, cities: DataFrame,
