@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 # A lookup side is broadcast only when its row count is at most this; otherwise a shuffle join.
 BROADCAST_MAX_ROWS = 1_000_000
-# Running sums split the order key into at most this many ranges; the per-range offsets
-# are the only broadcast side, so its size is bounded by this constant.
-RUNNING_SUM_BUCKETS = 4096
+# Running sums split the order key into key ranges of about RUNNING_SUM_ROWS rows each (at
+# least RUNNING_SUM_MIN_BUCKETS ranges, for parallelism, and at most RUNNING_SUM_MAX_BUCKETS).
+# The per-range offsets are the only broadcast side: at most RUNNING_SUM_MAX_BUCKETS rows of a
+# few longs (about 32 MB), a bound that holds whatever the data size.
+RUNNING_SUM_ROWS = 2_000_000
+RUNNING_SUM_MIN_BUCKETS = 4096
+RUNNING_SUM_MAX_BUCKETS = 1 << 20
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
@@ -20,17 +24,20 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
 
 
 def running_sums(df: DataFrame, order_col: str, value_cols: list[str],
-                 buckets: int = RUNNING_SUM_BUCKETS, prefix: str = "cum_") -> DataFrame:
+                 buckets: int | None = None, prefix: str = "cum_") -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows whose ``order_col`` is at most this row's.
 
-    ``order_col`` must be a unique long. Rows are split into at most ``buckets`` contiguous
-    key ranges: a window runs inside each range in parallel, and each range's offset comes
-    from the totals of the ranges before it (a table of at most ``buckets`` rows, broadcast).
-    No step puts all rows in one partition.
+    ``order_col`` must be a unique long. Rows are split into contiguous key ranges (sized from
+    the row count unless ``buckets`` is given): a window runs inside each range in parallel,
+    and each range's offset comes from the totals of the ranges before it (a bounded table,
+    broadcast). No step puts all rows in one partition.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count("*").alias("n")).first()
     if bounds is None or bounds["lo"] is None:
         return df.select("*", *[F.lit(0).cast("long").alias(prefix + c) for c in value_cols])
+    if buckets is None:
+        wanted = -(-int(bounds["n"]) // RUNNING_SUM_ROWS)
+        buckets = min(RUNNING_SUM_MAX_BUCKETS, max(RUNNING_SUM_MIN_BUCKETS, wanted))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, -(-(hi - lo + 1) // buckets))
     bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
