@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.dates import utc_date, valid_iso_date
-from stratus.operators.climate import city_day_midpoints
 from stratus.operators.intake import attach_city_coordinates, resolve_requested_dates
 from stratus.operators.responses import latest_response, with_parsed_payload, with_usable
 from stratus.session import shared_work_dir

@@ -10,7 +10,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus import schemas
 from stratus.operators import audit, curate, intake, quality
 from stratus.plans.load import Loader, daily_requests_with_responses, now_literal
 from stratus.sources.tables import Store, write_owned

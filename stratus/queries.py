@@ -9,7 +9,6 @@ under the session's shared work folder (``spark.checkpoint.dir``), reading the t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus.operators import audit, climate, intake, quality, responses, sketches, views
 from stratus.plans import backfill as backfill_plan

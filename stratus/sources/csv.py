@@ -9,7 +9,6 @@ folder of part files by many tasks in parallel; every part starts with the heade
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus.operators.views import city_weather_dimension, monthly_weather_summary
 from stratus.sources.tables import write_owned
