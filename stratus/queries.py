@@ -315,7 +315,7 @@ def incremental_request_load(spark, folder):
 
     run = new_run_dir(spark, "incremental-load")
     store = Store(spark, run + "/store", seed=folder)
-    jobs.incremental_request_load(store, table_stream(spark, folder, "requests", max_files_per_trigger=1),
+    jobs.incremental_request_load(store, table_stream(spark, folder, "requests"),
                                   _t(spark, folder, "responses"), _t(spark, folder, "cities"), run + "/checkpoint")
     return jobs.load_outcomes(store)
 
@@ -326,7 +326,7 @@ def streaming_raw_landing(spark, folder):
 
     run = new_run_dir(spark, "raw-landing-stream")
     store = Store(spark, run + "/store", seed=folder)
-    jobs.streaming_raw_landing(store, table_stream(spark, folder, "responses", max_files_per_trigger=1),
+    jobs.streaming_raw_landing(store, table_stream(spark, folder, "responses"),
                                _t(spark, folder, "requests"), _t(spark, folder, "cities"), run + "/checkpoint")
     return jobs.landed_raw_events(store)
 
@@ -336,7 +336,7 @@ def streaming_monthly_summary(spark, folder):
     from stratus.streaming.sources import table_stream
 
     run = new_run_dir(spark, "monthly-stream")
-    jobs.streaming_monthly_summary(table_stream(spark, folder, "weather_observations", max_files_per_trigger=1),
+    jobs.streaming_monthly_summary(table_stream(spark, folder, "weather_observations"),
                                    run + "/checkpoint", run + "/sink")
     return jobs.monthly_summary_view(spark, run + "/sink")
 
@@ -346,7 +346,7 @@ def streaming_run_monitor(spark, folder):
     from stratus.streaming.sources import table_stream
 
     run = new_run_dir(spark, "run-monitor-stream")
-    jobs.streaming_run_monitor(table_stream(spark, folder, "pipeline_runs", max_files_per_trigger=1),
+    jobs.streaming_run_monitor(table_stream(spark, folder, "pipeline_runs"),
                                run + "/checkpoint", run + "/sink")
     return jobs.run_monitor_view(spark, run + "/sink")
 
