@@ -74,3 +74,15 @@ def test_daily_load_retry_adds_nothing(spark, workdir):
     assert {t: store.read(t).count() for t in sizes} == sizes
     assert store.read_runs().count() == runs
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_partitioning_of_inputs_changes_no_outcome(spark, workdir):
+    path = sf("sf0.001")
+    requests, responses, cities = _inputs(spark, path)
+    results = []
+    for i, parts in enumerate((1, 7)):
+        store = Store(spark, f"{workdir}/store{i}", seed=path)
+        out = load_daily_requests(store, requests.repartition(parts), responses.repartition(parts), cities)
+        results.append(sorted(tuple(r) for r in out.select("request_seq", "batch_id", "status", "rows_loaded",
+                                                          "error_message").collect()))
+    assert results[0] == results[1]
