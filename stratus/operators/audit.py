@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import sql_snippets as _s
 from stratus.functions.dates import utc_date, valid_iso_date
+from stratus.operators.common import spread
 from stratus.operators.responses import raw_payload_fields
 
 
@@ -159,16 +160,21 @@ def raw_curated_reconciliation(obs: DataFrame, raw: DataFrame) -> DataFrame:
 def payload_key_drift(raw: DataFrame) -> DataFrame:
     """Member names of raw payloads (and of payload.daily) with counts and first/last sighting."""
     # Distinct counts and min/max are unaffected by stored copies of a raw event.
-    distinct = raw
-    payload_text = F.get_json_object(F.col("raw_payload"), "$.payload")
-    daily_text = F.get_json_object(F.col("raw_payload"), "$.payload.daily")
-    members = F.array_union(
-        F.transform(F.coalesce(F.json_object_keys(payload_text), F.array().cast("array<string>")),
+    envelope = spread(raw.select("raw_event_id", "ingestion_timestamp", "raw_payload")).select(
+        "raw_event_id", "ingestion_timestamp", F.try_parse_json(F.col("raw_payload")).alias("v"))
+    # Casting to a map succeeds only for JSON objects, so non-objects contribute no members.
+    members = envelope.select(
+        "raw_event_id", "ingestion_timestamp",
+        F.map_keys(F.try_variant_get(F.col("v"), "$.payload", "map<string,variant>")).alias("p"),
+        F.map_keys(F.try_variant_get(F.col("v"), "$.payload.daily", "map<string,variant>")).alias("d"),
+    )
+    pairs = F.concat(
+        F.transform(F.coalesce(F.col("p"), F.array().cast("array<string>")),
                     lambda k: F.struct(F.lit("payload").alias("level"), k.alias("member"))),
-        F.transform(F.coalesce(F.json_object_keys(daily_text), F.array().cast("array<string>")),
+        F.transform(F.coalesce(F.col("d"), F.array().cast("array<string>")),
                     lambda k: F.struct(F.lit("daily").alias("level"), k.alias("member"))),
     )
-    exploded = distinct.select("raw_event_id", "ingestion_timestamp", F.explode(members).alias("m"))
+    exploded = members.select("raw_event_id", "ingestion_timestamp", F.explode(pairs).alias("m"))
     return exploded.groupBy(F.col("m.level").alias("level"), F.col("m.member").alias("member")).agg(
         F.count_distinct("raw_event_id").alias("raw_events"),
         F.min("ingestion_timestamp").alias("first_seen"),
@@ -247,7 +253,8 @@ def payload_defect_profile(raw: DataFrame) -> DataFrame:
     from stratus.functions.payload import DAILY_ARRAYS
 
     payload = F.try_variant_get(F.try_parse_json(F.col("raw_payload")), "$.payload", "variant")
-    staged = raw.select("raw_event_id", "ingestion_timestamp", payload.alias("payload"))
+    staged = spread(raw.select("raw_event_id", "ingestion_timestamp", "raw_payload")).select(
+        "raw_event_id", "ingestion_timestamp", payload.alias("payload"))
     arrays = staged.select(
         "raw_event_id", "ingestion_timestamp",
         F.explode(F.array(*[F.struct(F.lit(m).alias("member"),

@@ -63,3 +63,14 @@ def stable_uuid(*parts: Column) -> Column:
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
         F.substring(h, 17, 4), F.substring(h, 21, 12)
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster before heavy per-row work (such as JSON parsing).
+
+    Large inputs already arrive in many partitions and pass through untouched; an input read
+    as fewer partitions than the default parallelism (one small file, say) is redistributed
+    round-robin, a cheap shuffle at that size, so the work does not run in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -15,6 +15,7 @@ from stratus.functions import sql_snippets as _s
 from stratus.functions.codes import describe_weather_code
 from stratus.operators.intake import request_batch_ids, resolve_requested_dates
 from stratus.operators.responses import latest_response, raw_payload_fields, with_parsed_payload, with_usable
+from stratus.operators.common import spread
 from stratus.operators.intake import attach_city_coordinates
 
 MEASURES = ["high_temperature_f", "low_temperature_f", "precipitation_inches", "weather_code"]
@@ -77,7 +78,7 @@ def upserted_table(candidates: DataFrame, existing: DataFrame, updated_at) -> Da
 def rebuilt_observations(raw: DataFrame) -> DataFrame:
     """A curated table rebuilt from raw payloads: per key, the valid payload with the lowest raw_event_id."""
     # Copies of a raw event are identical, so the lowest-id pick needs no de-duplication first.
-    parsed = raw_payload_fields(raw).withColumn(
+    parsed = raw_payload_fields(spread(raw)).withColumn(
         "ok", F.col("fault").isNull() & F.col("high_temperature_f").isNotNull()
         & F.col("low_temperature_f").isNotNull())
     fields = [*MEASURES, "batch_id"]

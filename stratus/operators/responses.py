@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.payload import parse_payload_columns, raw_envelope
+from stratus.operators.common import spread
 
 
 def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
@@ -43,7 +44,7 @@ def with_parsed_payload(df: DataFrame) -> DataFrame:
 def parse_daily_payload(responses: DataFrame) -> DataFrame:
     """One row per distinct response: fault class and first-day measures."""
     # Parse first, then collapse copies: the shuffle carries the parsed columns, not the bodies.
-    parsed = with_parsed_payload(with_usable(responses)).select(
+    parsed = with_parsed_payload(with_usable(spread(responses))).select(
         "response_id", "request_seq", "range_id", "fault", "observation_date", "high_temperature_f",
         "low_temperature_f", "precipitation_inches", "weather_code",
     )
