@@ -44,7 +44,9 @@ def load_live_requests(store: Store, requests: DataFrame, cities: DataFrame, tra
     urls = _with_urls(reqs, cities, base_url)
     keys = urls.select("load_seq", "request_seq", F.lit(None).cast("long").alias("range_id"), "requested_date")
     responses = store.stage(_as_responses(fetch_payloads(urls, transport, partitions), keys), "fetched")
-    return load_daily_requests(store, requests, responses, cities, now=now, base_url=base_url)
+    out = load_daily_requests(store, requests, responses, cities, now=now, base_url=base_url)
+    store.release("fetched")
+    return out
 
 
 def backfill_live(store: Store, ranges: DataFrame, cities: DataFrame, transport: Transport = urllib_transport,
@@ -57,4 +59,6 @@ def backfill_live(store: Store, ranges: DataFrame, cities: DataFrame, transport:
     days = _with_urls(backfill_days(ranges), cities, base_url)
     keys = days.select("load_seq", F.lit(None).cast("long").alias("request_seq"), "range_id", "requested_date")
     responses = store.stage(_as_responses(fetch_payloads(days, transport, partitions), keys), "fetched")
-    return run_backfill(store, ranges, responses, cities, now=now, base_url=base_url)
+    out = run_backfill(store, ranges, responses, cities, now=now, base_url=base_url)
+    store.release("fetched")
+    return out

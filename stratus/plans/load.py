@@ -285,6 +285,8 @@ class Loader:
         self.append_observations(outcomes)
         self.append_quality(outcomes, min_seq)
         self.close_runs(outcomes)
+        # The staged parse (bodies included) is no longer read by anything: free the space.
+        self.store.release("parsed", "stops")
         return LoadResult(outcomes)
 
     def load(self, req_resp: DataFrame) -> LoadResult:

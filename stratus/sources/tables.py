@@ -92,6 +92,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
+        self._staged: dict[str, list[str]] = {}
 
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -138,8 +139,19 @@ class Store:
         """
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         write_owned(self.spark, df, path)
+        self._staged.setdefault(label, []).append(path)
         return self.spark.read.parquet(path)
 
+    def release(self, *labels: str) -> None:
+        """Delete staging folders this store object wrote under ``labels`` (and nothing else).
+
+        Call only once no DataFrame still in use reads them.
+        """
+        for label in labels:
+            for path in self._staged.pop(label, []):
+                fs, jpath = _fs(self.spark, path)
+                fs.delete(jpath, True)
+
     def rewrite(self, name: str, df: DataFrame) -> None:
         """Replace a stored table with ``df`` (which may read the table itself)."""
         staged = self.stage(df, f"rewrite-{name}")

@@ -105,6 +105,7 @@ def streaming_raw_landing(store: Store, response_stream: DataFrame, requests: Da
             raw_ids, "raw_event_id", "left_anti")
         store.append("raw_weather_events", landed.withColumn("created_at", ts))
         versions.write.mode("append").parquet(versions_path)
+        store.release("landing")
 
     return _run(response_stream.writeStream.foreachBatch(process), checkpoint, trigger_once)
 
