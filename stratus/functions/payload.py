@@ -32,7 +32,7 @@ def parse_payload_columns(df: DataFrame, payload: str = "payload", usable: str =
 
     The work runs in stages of narrow projections: each stage's columns are used several times
     by the next, so the optimizer keeps them as separate projections and every variant lookup
-    runs once per row instead of once per reference.
+    runs once per row instead of once per column reference.
     """
     names = {"time": "t", "temperature_2m_max": "hi", "temperature_2m_min": "lo",
              "precipitation_sum": "pr", "weather_code": "wc"}

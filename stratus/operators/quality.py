@@ -63,7 +63,7 @@ def rules_as_rows(counts: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def store_quality_checks(obs: DataFrame) -> DataFrame:
-    """The five rules over the whole curated table: one row per rule with count and verdict."""
+    """The five rules over the whole curated table: one row per rule with count and status."""
     return rules_as_rows(rule_counts(obs)).select("ordinal", "check_name", "failed_count", "status", "details")
 
 
