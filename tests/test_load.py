@@ -86,3 +86,36 @@ def test_partitioning_of_inputs_changes_no_outcome(spark, workdir):
         results.append(sorted(tuple(r) for r in out.select("request_seq", "batch_id", "status", "rows_loaded",
                                                           "error_message").collect()))
     assert results[0] == results[1]
+
+
+def test_retry_after_crash_equals_clean_load(spark, workdir, monkeypatch):
+    from stratus.plans import load as load_module
+
+    path = sf("sf0.001")
+    requests, responses, cities = _inputs(spark, path)
+    clean_store = Store(spark, f"{workdir}/clean", seed=path)
+    clean = load_daily_requests(clean_store, requests, responses, cities)
+
+    crashed_store = Store(spark, f"{workdir}/crashed", seed=path)
+    original = load_module.Loader.append_quality
+
+    def crash(self, outcomes, min_seq):
+        raise RuntimeError("simulated crash after raw and curated rows were written")
+
+    monkeypatch.setattr(load_module.Loader, "append_quality", crash)
+    with pytest.raises(RuntimeError):
+        load_daily_requests(crashed_store, requests, responses, cities)
+    assert crashed_store.read("weather_observations").count() > clean_store.read("weather_observations").count() - 1
+    monkeypatch.setattr(load_module.Loader, "append_quality", original)
+    retried = load_daily_requests(crashed_store, requests, responses, cities)
+
+    cols = ["request_seq", "batch_id", "status", "rows_loaded", "error_message"]
+    assert sorted(map(tuple, retried.select(cols).collect())) == sorted(map(tuple, clean.select(cols).collect()))
+    for table in ("weather_observations", "raw_weather_events", "data_quality_results"):
+        assert crashed_store.read(table).count() == clean_store.read(table).count(), table
+    key = ["city", "source", "observation_date", "batch_id", "high_temperature_f"]
+    assert sorted(map(tuple, crashed_store.read("weather_observations").select(key).collect())) == sorted(
+        map(tuple, clean_store.read("weather_observations").select(key).collect()))
+    runs = crashed_store.read_runs()
+    assert runs.count() == clean_store.read_runs().count()
+    assert runs.join(retried.select("batch_id"), "batch_id").filter("status = 'RUNNING'").count() == 0
