@@ -115,17 +115,18 @@ def decide(parsed: DataFrame, prior_obs: DataFrame, source: str = schemas.SOURCE
     winners = contenders.unionByName(prior_key_winners(prior_obs, source)).groupBy(
         "city", "observation_date").agg(F.min("w").alias("w"))
     joined = parsed.join(winners, ["city", "observation_date"], "left")
+    key_taken = F.col("w").isNotNull() & (F.col("load_seq") > F.col("w"))
     decision = (
         F.when(F.col("gate").isin("fetch", "early"), F.lit(schemas.FAILED))
         .when(F.col("gate") == "null", F.lit(schemas.SKIPPED))
-        .when(F.col("w").isNotNull() & (F.col("load_seq") > F.col("w")), F.lit(schemas.SKIPPED))
+        .when(key_taken, F.lit(schemas.SKIPPED))
         .when(F.col("fault") == LATE, F.lit(schemas.FAILED))
         .otherwise(F.lit(LOADED))
     )
-    error = F.when(F.col("gate").isin("fetch", "early"), F.col("gate_error")).when(
-        (F.col("gate").isNull()) & ~(F.col("w").isNotNull() & (F.col("load_seq") > F.col("w")))
-        & (F.col("fault") == LATE), F.lit(ERR_LATE))
-    return joined.withColumn("decision", decision).withColumn("error_message", error).drop("w")
+    decided = joined.withColumn("decision", decision).drop("w")
+    # A failure is either a gate failure (its own message) or a late fault.
+    error = F.when(F.col("decision") == schemas.FAILED, F.coalesce(F.col("gate_error"), F.lit(ERR_LATE)))
+    return decided.withColumn("error_message", error)
 
 
 def prior_rule_counts(prior_obs: DataFrame) -> dict[str, int]:
