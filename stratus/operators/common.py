@@ -24,21 +24,27 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
 
 
 def running_sums(df: DataFrame, order_col: str, value_cols: list[str],
-                 buckets: int | None = None, prefix: str = "cum_") -> DataFrame:
+                 buckets: int | None = None, prefix: str = "cum_",
+                 bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows whose ``order_col`` is at most this row's.
 
     ``order_col`` must be a unique long. Rows are split into contiguous key ranges (sized from
     the row count unless ``buckets`` is given): a window runs inside each range in parallel,
     and each range's offset comes from the totals of the ranges before it (a bounded table,
     broadcast). No step puts all rows in one partition.
+
+    ``bounds`` (least and greatest key, row count; an upper bound on the count is fine) saves
+    the pass that would otherwise compute them, when the caller already knows them.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count("*").alias("n")).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None:
+        row = df.agg(F.min(order_col), F.max(order_col), F.count("*")).first()
+        bounds = (row[0], row[1], row[2]) if row is not None else (None, None, 0)
+    if bounds[0] is None:
         return df.select("*", *[F.lit(0).cast("long").alias(prefix + c) for c in value_cols])
+    lo, hi, n = int(bounds[0]), int(bounds[1]), int(bounds[2])
     if buckets is None:
-        wanted = -(-int(bounds["n"]) // RUNNING_SUM_ROWS)
+        wanted = -(-n // RUNNING_SUM_ROWS)
         buckets = min(RUNNING_SUM_MAX_BUCKETS, max(RUNNING_SUM_MIN_BUCKETS, wanted))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, -(-(hi - lo + 1) // buckets))
     bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
     tagged = df.withColumn("_bucket", bucket)

@@ -61,13 +61,22 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.TABLES[name])
 
 
+# File schemas already read, by path: reading a footer is a Spark job, and tables are re-read
+# many times by one load. Only the physical schema is kept; rows are always read afresh.
+_FILE_SCHEMAS: dict[str, object] = {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` under the table's declared schema; a missing table is empty."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = schemas.TABLES[name]
-    if not has_parquet(spark, path):
+    if path in _FILE_SCHEMAS:
+        df = spark.read.schema(_FILE_SCHEMAS[path]).parquet(path)
+    elif not has_parquet(spark, path):
         return empty_table(spark, name)
-    df = spark.read.parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[path] = df.schema
     # Select declared columns in declared order; extra columns in the file are ignored.
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -140,7 +149,7 @@ class Store:
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         write_owned(self.spark, df, path)
         self._staged.setdefault(label, []).append(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def release(self, *labels: str) -> None:
         """Delete staging folders this store object wrote under ``labels`` (and nothing else).
