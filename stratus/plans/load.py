@@ -310,7 +310,14 @@ def daily_requests_with_responses(requests: DataFrame, responses: DataFrame) ->
 
     reqs = request_batch_ids(resolve_requested_dates(requests)).select(
         "request_seq", F.col("request_seq").alias("load_seq"), "batch_id", "run_type", "city", "requested_date")
-    chosen = latest_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
+    # Only responses within the requests' request_seq range can match. The range filter reaches
+    # the Parquet scan, so a small batch of new requests (a streaming micro-batch) does not
+    # aggregate every recorded response.
+    lo, hi = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
+    relevant = responses.filter(F.col("request_seq").isNotNull())
+    if lo is not None:
+        relevant = relevant.filter(F.col("request_seq").between(F.lit(lo), F.lit(hi)))
+    chosen = latest_response(relevant, ["request_seq"])
     # A sort-merge join keeps the bodies partitioned by request_seq as the aggregate left them
     # (never broadcast), and the parse that follows runs in every shuffle partition.
     return reqs.join(chosen.hint("merge"), "request_seq", "left")
