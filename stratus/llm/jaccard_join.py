@@ -218,7 +218,7 @@ def jaccard_groups(spark: SparkSession, documents: DataFrame, percent: int = 75,
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
                 yield part.drop_columns(["text"]).append_column("shingles", lists)
 
-    texts = documents.select("doc_id", "text").join(members, "doc_id").select("node", "cluster", "blocks", "text")
+    texts = documents.select("doc_id", "text").join(members.hint("merge"), "doc_id").select("node", "cluster", "blocks", "text")
     sets = texts.mapInArrow(read_sets, "node long, cluster long, blocks int, shingles array<long>")
     sets = stored(spark, sets.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "shingles")
 

@@ -14,6 +14,7 @@ from stratus.llm.language_id import fit_language_id, identify_languages
 from stratus.llm.language_model import score_documents
 from stratus.llm.neighbours import nearest_neighbours
 from stratus.llm.packing import pack_documents
+from stratus.llm.pieces import encode_pieces, read_model
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.token_counts import count_tokens
 from stratus.session import new_run_dir
@@ -101,3 +102,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely all documents are under a model learnt from four fifths of them."""
     scored = score_documents(spark, _table(spark, folder, "documents"), _fold(5) != 1)
     return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents as vocabulary pieces."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = read_model(_tokenizer("piece_bpe_32k.model"))
+    return encode_pieces(documents, model)

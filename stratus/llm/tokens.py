@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -23,15 +24,10 @@ def read_tokenizer(path: str) -> str:
 
 
 class ChunkTokens:
-    """Tokens of chunks seen so far. Texts are cut where the tokenizer always cuts, before white space."""
+    """Tokens of chunks seen so far. Texts are cut where the encoder always cuts, so chunks can be encoded alone."""
 
-    def __init__(self, tokenizer: str, keep_ids: bool):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.keep_ids = Tokenizer.from_str(tokenizer), keep_ids
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], cut: Callable = space_led_chunks):
+        self.encode_chunks, self.cut = encode, cut
         self._clear()
 
     def _clear(self) -> None:
@@ -43,32 +39,29 @@ class ChunkTokens:
     def _rows(self, chunks: pa.Array) -> np.ndarray:
         """For each chunk its row in the kept tables; new chunks are encoded and added."""
         coded = chunks.dictionary_encode()
-        known = pc.index_in(coded.dictionary, value_set=self.chunks)
         if len(self.chunks) > KEPT_CHUNKS:
             self._clear()
-            known = pa.nulls(len(coded.dictionary), pa.int32())
+        known = pc.index_in(coded.dictionary, value_set=self.chunks)
         new = coded.dictionary.filter(pc.is_null(known))
         rows = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).astype(np.int64)
         rows[rows < 0] = len(self.chunks) + np.arange(len(new))
-        encoded = self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        if self.keep_ids:
-            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
-            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32, lengths.sum())]
+        lengths, ids = self.encode_chunks(new)
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
+        self.ids = np.r_[self.ids, ids]
         self.lengths = np.r_[self.lengths, lengths]
         self.chunks = pa.concat_arrays([self.chunks, new])
         return rows[coded.indices.to_numpy()]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""
-        chunks, per_text = space_led_chunks(*utf8(texts))
+        chunks, per_text = self.cut(*utf8(texts))
         rows = self._rows(chunks)
         sums = np.r_[0, np.cumsum(self.lengths[rows])]
         return np.diff(sums[np.r_[0, np.cumsum(per_text)]])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text."""
-        chunks, per_text = space_led_chunks(*utf8(texts))
+        chunks, per_text = self.cut(*utf8(texts))
         rows = self._rows(chunks)
         lengths = self.lengths[rows]
         ends = np.cumsum(lengths)
@@ -79,4 +72,17 @@ class ChunkTokens:
 @lru_cache(maxsize=2)
 def chunk_tokens(tokenizer: str, keep_ids: bool = False) -> ChunkTokens:
     """One table of tokens per worker process, shared by the tasks it runs one after another."""
-    return ChunkTokens(tokenizer, keep_ids)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    made = Tokenizer.from_str(tokenizer)
+    made.no_truncation()
+    made.no_padding()
+
+    def encode(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = made.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = chain.from_iterable(e.ids for e in encoded) if keep_ids else ()
+        return lengths, np.fromiter(ids, np.uint32)
+
+    return ChunkTokens(encode)

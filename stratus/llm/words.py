@@ -6,7 +6,7 @@ word costs some tens of nanoseconds and no Python string is made for it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ _BASE = 0x9E3779B97F4A7C1B
 _MASK = (1 << 64) - 1
 
 _codes = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTES = _codes.copy()
 _codes[_SPACE] = 0
 _FOLDED = _codes.copy()
 _FOLDED[65:91] = _codes[97:123]
@@ -91,6 +92,13 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums * inverse[starts])
 
 
+def substring_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes data[start:end] for arrays of starts and ends; equal substrings have equal hashes."""
+    powers, inverse = _power_tables(len(data) + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(_BYTES[data] * powers[:len(data)], dtype=np.uint64)]
+    return lambda start, end: mix((sums[end] - sums[start]) * inverse[start])
+
+
 def first_letters(data: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A number for the first two bytes of each word, with A-Z taken as a-z."""
     folded = np.arange(256)
@@ -135,6 +143,21 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int = 5) -> tup
     return mix(total), made
 
 
+def _cut(data: np.ndarray, texts: np.ndarray, cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    cut[texts[:-1][texts[:-1] < len(data)]] = True
+    starts = np.flatnonzero(cut)
+    offsets = np.r_[starts, len(data)].astype(np.int64)
+    chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
+    return chunks, np.diff(np.searchsorted(starts, texts))
+
+
+def blank_led_chunks(data: np.ndarray, texts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut every text before each run of blanks; returns the chunks and their number per text."""
+    cut = data == 32
+    cut[1:] &= data[:-1] != 32
+    return _cut(data, texts, cut)
+
+
 def space_led_chunks(data: np.ndarray, texts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut every text before each run of white space; returns the chunks and their number per text.
 
@@ -148,8 +171,4 @@ def space_led_chunks(data: np.ndarray, texts: np.ndarray) -> tuple[pa.Array, np.
     at = at[at >= 3]
     wide = (data[at - 2] == 0xC2) & (data[at - 1] >= 0x80) | np.isin(data[at - 3], (0xE1, 0xE2, 0xE3)) & (data[at - 1] >= 0x80)
     cut[at[wide]] = False
-    cut[texts[:-1][texts[:-1] < len(data)]] = True
-    starts = np.flatnonzero(cut)
-    offsets = np.r_[starts, len(data)].astype(np.int64)
-    chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
-    return chunks, np.diff(np.searchsorted(starts, texts))
+    return _cut(data, texts, cut)
