@@ -9,6 +9,8 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,40 +27,55 @@ def _filled(value: Column) -> Column:
     return value.bitwiseAND(F.lit(_REST)) != _REST
 
 
-def with_fingerprint(documents: DataFrame, text: str, codes: str) -> DataFrame:
-    """Add column codes: the fingerprint of column text as 16 packed 64-bit numbers.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of value, which is worked out once however often body uses it, also inside loops over arrays."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    Shingles are runs of five words of the lower-cased text; a shorter text is one shingle. A text
-    without words, or null, has an empty array. Each step is a column of its own, as later steps use
-    it more than once.
-    """
-    trimmed = F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(_WHITE))
-    steps = documents.withColumn("_words", F.transform(F.split(trimmed, f"[{_WHITE}]+"), lambda w: F.xxhash64(w)))
-    steps = steps.withColumn("_has_words", F.length(trimmed) > 0)
-    shingles = F.transform(F.sequence(F.lit(0), F.greatest(F.size("_words") - WIDTH, F.lit(0))),
-                           lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(WIDTH))))
+
+def _shingles(words: Column) -> Column:
+    """Hashes of all runs of WIDTH word hashes, or of all of them if there are fewer."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - WIDTH, F.lit(0))),
+                       lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WIDTH))))
+
+
+def _smallest_by_bin(hashes: Column) -> Column:
+    """The smallest hash of each bin; an empty bin has all ones but for its number."""
     empty = np.array([((b - BINS // 2) << 56) | _REST for b in range(BINS)], np.int64)
-    steps = steps.withColumn("_sorted", F.sort_array(F.concat(shingles, F.lit(empty))))
-    steps = steps.withColumn("_bins", F.filter("_sorted", lambda x, i: (i == 0) | (
-        F.shiftright(x, 56) != F.shiftright(F.get("_sorted", i - 1), 56))))
-    steps = steps.withColumn("_filled", F.filter("_bins", _filled))
+    return _let(F.sort_array(F.concat(hashes, F.lit(empty))), lambda all_: F.filter(all_, lambda x, i: (i == 0) | (
+        F.shiftright(x, 56) != F.shiftright(F.get(all_, i - 1), 56))))
+
 
+def _densified(bins: Column) -> Column:
+    """The bins, each empty one replaced by a filled one: the first of a few drawn by hash, else that of the smallest hash."""
     def drawn(i: Column) -> Column:
-        """The first filled bin among a few drawn by hash, else the filled one of the smallest hash."""
-        first = F.aggregate(F.lit(np.arange(_TRIES)), F.lit(_REST).cast("long"), lambda found, k: F.when(_filled(found), found).otherwise(
-            F.get("_bins", F.xxhash64(i, k).bitwiseAND(F.lit(BINS - 1)).cast("int"))))
-        return first
-
-    steps = steps.withColumn("_drawn", F.transform("_bins", lambda x, i: F.when(_filled(x), x).otherwise(drawn(i))))
-    dense = F.transform("_drawn", lambda x, i: F.when(_filled(x), x).otherwise(F.array_min(
-        F.transform("_filled", lambda y: F.struct(F.xxhash64(i, F.shiftright(y, 56)), y.alias("value"))))["value"]))
-    steps = steps.withColumn("_dense", dense)
+        return F.aggregate(F.lit(np.arange(_TRIES)), F.lit(_REST).cast("long"), lambda found, k: F.when(_filled(found), found).otherwise(
+            F.get(bins, F.xxhash64(i, k).bitwiseAND(F.lit(BINS - 1)).cast("int"))))
+
+    def chosen(i: Column, filled: Column) -> Column:
+        return F.array_min(F.transform(filled, lambda y: F.struct(F.xxhash64(i, F.shiftright(y, 56)), y.alias("value"))))["value"]
+
+    tried = F.transform(bins, lambda x, i: F.when(_filled(x), x).otherwise(drawn(i)))
+    return _let(F.filter(bins, _filled), lambda filled: F.transform(
+        tried, lambda x, i: F.when(_filled(x), x).otherwise(chosen(i, filled))))
+
+
+def _packed(bins: Column) -> Column:
     per_word = 64 // BITS
-    packed = F.transform(F.sequence(F.lit(0), F.lit(BINS // per_word - 1)), lambda w: F.aggregate(
-        F.slice("_dense", w * per_word + 1, F.lit(per_word)), F.lit(0).cast("long"),
+    return F.transform(F.sequence(F.lit(0), F.lit(BINS // per_word - 1)), lambda w: F.aggregate(
+        F.slice(bins, w * per_word + 1, F.lit(per_word)), F.lit(0).cast("long"),
         lambda bits, x: F.shiftleft(bits, BITS).bitwiseOR(x.bitwiseAND(F.lit((1 << BITS) - 1)))))
-    steps = steps.withColumn(codes, F.when(F.col("_has_words"), packed).otherwise(F.array().cast("array<long>")))
-    return steps.drop("_words", "_has_words", "_sorted", "_bins", "_filled", "_drawn", "_dense")
+
+
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of a text as 16 packed 64-bit numbers.
+
+    Shingles are runs of five words of the lower-cased text; a shorter text is one shingle. A text
+    without words, or null, has an empty array.
+    """
+    trimmed = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WHITE))
+    words = F.transform(F.split(trimmed, f"[{_WHITE}]+"), lambda w: F.xxhash64(w))
+    made = _let(_let(_let(words, lambda w: _smallest_by_bin(_shingles(w))), _densified), _packed)
+    return F.when(F.length(trimmed) > 0, made).otherwise(F.array().cast("array<long>"))
 
 
 def as_text(codes: str) -> Column:
@@ -93,7 +110,10 @@ def with_next_row(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     cuts = rows.agg(F.percentile_approx(key, [k / ranges for k in range(1, ranges)] or [0.0], 100_000)).first()[0] or []
     cuts = sorted({c for c in cuts if c > described["least"]}) if ranges > 1 else []
     place = F.size(F.filter(F.lit(np.array(cuts, np.int64)), lambda c: c <= F.col(key))) if cuts else F.lit(0)
-    entry = lambda where, added: F.struct(where.alias("range"), F.lit(added).alias("added"))
+
+    def entry(where: Column, added: int) -> Column:
+        return F.struct(where.alias("range"), F.lit(added).alias("added"))
+
     placed = rows.withColumn("_place", place)
     starts = F.col(key).isin(cuts) if len(cuts) < 10 else F.array_contains(F.lit(np.array(cuts, np.int64)), F.col(key))
     placed = placed.withColumn("_at", F.explode(F.filter(F.array(

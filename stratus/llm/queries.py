@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.archives import read_archives, resolve_revisits, write_archives
-from stratus.llm.fingerprints import as_text, likeness, with_fingerprint, with_next_row
+from stratus.llm.fingerprints import as_text, fingerprint, likeness, with_next_row
 from stratus.llm.jaccard_join import jaccard_groups
 from stratus.llm.language_id import fit_language_id, identify_languages
 from stratus.llm.language_model import score_documents
@@ -77,12 +77,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     apart unrelated texts are.
     """
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_row(with_fingerprint(documents, "text", "codes"), "doc_id", ["text", "codes"])
+    pairs = with_next_row(documents.withColumn("codes", fingerprint(F.col("text"))), "doc_id", ["text", "codes"])
     length = F.length("text")
     replaced = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - replaced), F.substring("next_text", F.lit(1), replaced))
     pairs = pairs.select("doc_id", length.cast("long").alias("n_chars"), "codes", "next_codes", edited.alias("edited"))
-    return with_fingerprint(pairs, "edited", "edited_codes").select(
+    return pairs.withColumn("edited_codes", fingerprint(F.col("edited"))).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("codes").alias("fingerprint"),
         as_text("edited_codes").alias("edited_fingerprint"), likeness("codes", "edited_codes").alias("near_edited"),
         likeness("codes", "next_codes").alias("near_next"))
