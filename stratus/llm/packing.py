@@ -112,7 +112,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, limit
 
         def examples() -> Iterator[tuple[int, np.ndarray, int]]:
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, limit=4 << 20):
                     texts = tokens.encode(part["text"])
                     first = tokens.encode(part["prompt"]) if prompt else [end[:0]] * len(texts)
                     for key, a, b in zip(part["doc_id"].to_pylist(), first, texts, strict=True):

@@ -182,7 +182,7 @@ def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _kept(model)[1]
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=4 << 20):
                 texts = pc.fill_null(part["text"], "")
                 found = tokens.encode(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
                 sizes = np.array([len(x) for x in found], np.int64)

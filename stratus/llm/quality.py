@@ -43,7 +43,9 @@ def fit(texts: pa.Array, labels: np.ndarray, positives: float, passes: int = 3,
 
     The last weight is the intercept, moved so that scores suit the given share of positives.
     """
-    found, sizes = features(texts)
+    batch = pa.record_batch([texts], ["text"])
+    parts = [features(part["text"]) for part in slices(batch)] or [features(texts)]
+    found, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
     ends = np.cumsum(sizes)
     n_weights = (1 << FEATURE_BITS) + 1
     z, n, total = np.zeros(n_weights), np.zeros(n_weights), np.zeros(n_weights)

@@ -28,7 +28,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 512) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = chunk_tokens(tokenizer)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=4 << 20):
                 n = pa.array(tokens.count(part["text"]))
                 size = pc.fill_null(pc.binary_length(part["text"]), 0).cast(pa.int64())
                 yield pa.record_batch([part["doc_id"], size, n, pc.greater(n, limit)],
