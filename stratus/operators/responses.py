@@ -23,10 +23,13 @@ def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
 
 def with_usable(df: DataFrame) -> DataFrame:
     """Add ``payload`` (variant) and ``usable``: status 200 and a body that is a JSON object."""
-    # Two steps, so the body is parsed once and the check reads the parsed column.
-    parsed = df.withColumn("payload", F.try_parse_json(F.col("body")))
-    is_object = F.col("payload").isNotNull() & F.col("body").rlike(r"^\s*\{")
-    return parsed.withColumn("usable", F.coalesce((F.col("status_code") == 200) & is_object, F.lit(False)))
+    # The parser stops after the first JSON value. Inside an array with a last element of our own, text
+    # after the object makes the array invalid or longer. Two steps, so the body is parsed once.
+    wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",7]"))))
+    parsed = wrapped.withColumn("payload", F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")).withColumn(
+        "_alone", F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == "7").drop("_wrapped")
+    is_object = F.coalesce(F.col("_alone"), F.lit(False)) & F.col("body").rlike(r"^\s*\{")
+    return parsed.withColumn("usable", F.coalesce((F.col("status_code") == 200) & is_object, F.lit(False))).drop("_alone")
 
 
 def match_recorded_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def run_backfill(store: Store, ranges: DataFrame, responses: DataFrame, cities:
     if on_error == "continue":
         active = parsed
     else:
-        prior = loader.prior_observations(parsed.select("batch_id"))
+        prior = loader.prior_observations(parsed.select("batch_id", "load_seq"))
         stops = find_stops(store, parsed, prior, source)
         active = parsed.join(stops, "range_id", "left").filter(
             F.col("stop").isNull() | (F.col("day_index") <= F.col("stop"))).drop("stop")

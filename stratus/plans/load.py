@@ -50,6 +50,8 @@ ERR_EARLY = "Payload lacks a usable date or temperature array"
 ERR_LATE = "Payload lacks usable precipitation, weather code or date"
 
 REQUEST_COLUMNS = ["load_seq", "batch_id", "run_type", "city", "requested_date"]
+# A request of a load. Callers may give several requests, or several loads, one batch id.
+IDENTITY = ["batch_id", "load_seq"]
 RESPONSE_COLUMNS = ["response_id", "fetched_at", "status_code", "body", "error"]
 
 
@@ -202,30 +204,30 @@ class Loader:
     # -- write steps --------------------------------------------------------------------
     def open_runs(self, reqs: DataFrame) -> None:
         """RUNNING rows for requests that have no run record yet."""
-        have = self.store.read("pipeline_runs").select("batch_id")
-        self.resuming = reqs.join(have, "batch_id", "left_semi").limit(1).count() > 0
-        new = reqs.join(have, "batch_id", "left_anti") if self.resuming else reqs
+        have = self.store.read_log("pipeline_runs").select(*IDENTITY)
+        self.resuming = reqs.join(have, IDENTITY, "left_semi").limit(1).count() > 0
+        new = reqs.join(have, IDENTITY, "left_anti") if self.resuming else reqs
         self.store.append("pipeline_runs", new.select(
-            "batch_id", "run_type", "city", "requested_date", F.lit(schemas.RUNNING).alias("status"),
+            "load_seq", "batch_id", "run_type", "city", "requested_date", F.lit(schemas.RUNNING).alias("status"),
             self.now.alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"),
             F.lit(0).cast("long").alias("rows_loaded"), F.lit(None).cast("string").alias("error_message")))
 
     def land_raw(self, parsed: DataFrame, min_seq: int) -> None:
         """One envelope per usable response of a known city, before any parsing decision."""
-        raw = self.store.read("raw_weather_events")
+        raw = self.store.read_log("raw_weather_events")
         base = raw.agg(F.coalesce(F.max("raw_event_id"), F.lit(0))).first()[0]
         landed = parsed.filter(F.col("known") & F.col("usable"))
         if self.resuming:
-            landed = landed.join(raw.select("batch_id").distinct(), "batch_id", "left_anti")
+            landed = landed.join(raw.select(*IDENTITY), IDENTITY, "left_anti")
         self.store.append("raw_weather_events", landed.select(
             (F.lit(base) + F.col("load_seq") - F.lit(min_seq) + F.lit(1)).alias("raw_event_id"),
-            "batch_id", F.lit(self.source).alias("source"), "city", "requested_date",
+            "load_seq", "batch_id", F.lit(self.source).alias("source"), "city", "requested_date",
             self.now.alias("ingestion_timestamp"), envelope_column().alias("raw_payload"),
             self.now.alias("created_at")))
 
     def append_observations(self, outcomes: DataFrame) -> None:
         loaded = outcomes.filter(F.col("rows_loaded") == 1).select(
-            "city", F.lit(self.source).alias("source"), "observation_date", "high_temperature_f",
+            "load_seq", "city", F.lit(self.source).alias("source"), "observation_date", "high_temperature_f",
             "low_temperature_f", "precipitation_inches", describe_weather_code(F.col("weather_code")).alias(
                 "weather_condition"), "weather_code", "batch_id", self.now.alias("updated_at"))
         if self.resuming:
@@ -234,11 +236,11 @@ class Loader:
         self.store.append("weather_observations", loaded)
 
     def append_quality(self, outcomes: DataFrame, min_seq: int) -> None:
-        results = self.store.read("data_quality_results")
+        results = self.store.read_log("data_quality_results")
         base = results.agg(F.coalesce(F.max("check_id"), F.lit(0))).first()[0]
         loaded = outcomes.filter(F.col("rows_loaded") == 1)
         if self.resuming:
-            loaded = loaded.join(results.select("batch_id").distinct(), "batch_id", "left_anti")
+            loaded = loaded.join(results.select(*IDENTITY), IDENTITY, "left_anti")
         rows = loaded.select("load_seq", "batch_id", F.inline(F.array(*[
             F.struct(F.lit(i + 1).alias("ordinal"), F.lit(name).alias("check_name"),
                      F.col("fc_" + name).alias("failed_count"), F.lit(msg).alias("message"))
@@ -247,7 +249,7 @@ class Loader:
         self.store.append("data_quality_results", rows.select(
             (F.lit(base) + (F.col("load_seq") - F.lit(min_seq)) * F.lit(len(schemas.QUALITY_RULES))
              + F.col("ordinal")).alias("check_id"),
-            "batch_id", "check_name",
+            "load_seq", "batch_id", "check_name",
             F.when(failed, F.lit(schemas.FAIL)).otherwise(F.lit(schemas.PASS)).alias("status"),
             "failed_count", F.when(failed, F.col("message")).otherwise(F.lit("OK")).alias("details"),
             self.now.alias("checked_at")))
@@ -255,19 +257,18 @@ class Loader:
     def close_runs(self, outcomes: DataFrame) -> None:
         todo = outcomes
         if self.resuming:
-            closed = self.store.read("pipeline_runs").filter(F.col("finished_at").isNotNull()).select("batch_id")
-            todo = outcomes.join(closed, "batch_id", "left_anti")
+            closed = self.store.read_log("pipeline_runs").filter(F.col("finished_at").isNotNull()).select(*IDENTITY)
+            todo = outcomes.join(closed, IDENTITY, "left_anti")
         self.store.append("pipeline_runs", todo.select(
-            "batch_id", "run_type", "city", "requested_date", "status", self.now.alias("started_at"),
+            "load_seq", "batch_id", "run_type", "city", "requested_date", "status", self.now.alias("started_at"),
             self.now.alias("finished_at"), "rows_loaded", "error_message"))
 
     # -- the job ------------------------------------------------------------------------
     def prior_observations(self, reqs: DataFrame) -> DataFrame:
         """Stored rows, except those written by an earlier attempt of this same load."""
-        obs = self.store.read("weather_observations")
         if not self.resuming:
-            return obs
-        return obs.join(reqs.select("batch_id").distinct(), "batch_id", "left_anti")
+            return self.store.read("weather_observations")
+        return self.store.read_log("weather_observations").join(reqs.select(*IDENTITY), IDENTITY, "left_anti")
 
     def stage_parsed(self, req_resp: DataFrame) -> DataFrame:
         return self.store.stage(parse_requests(req_resp, self.cities, self.base_url), "parsed")

@@ -10,9 +10,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus import schemas
 from stratus.operators import audit, curate, intake, quality
 from stratus.plans.load import Loader, daily_requests_with_responses, now_literal
-from stratus.sources.tables import Store, write_owned
+from stratus.sources.tables import Store, has_parquet, write_owned
 
 decode_weather_codes = curate.decode_weather_codes
 source_priority_merge = curate.source_priority_merge
@@ -90,9 +91,22 @@ def raw_event_dedup(store: Store) -> DataFrame:
     return report
 
 
-def retry_failed_requests(store: Store, runs: DataFrame, obs: DataFrame, first_seq: int = 1,
+def emitted_requests(store: Store) -> DataFrame:
+    """Requests that jobs have put into the store's inbox, to be loaded like any others."""
+    path = f"{store.root}/requests"
+    schema = schemas.TABLES["requests"]
+    return store.spark.read.schema(schema).parquet(path) if has_parquet(store.spark, path) else store.spark.createDataFrame([], schema)
+
+
+def retry_failed_requests(store: Store, runs: DataFrame, obs: DataFrame, requests: DataFrame,
                           now: dt.datetime | None = None) -> DataFrame:
-    """Build the re-run list and emit it as new ``retry`` requests into the store's inbox."""
+    """Build the re-run list and emit it as new ``retry`` requests into the store's inbox.
+
+    They are numbered after all of requests and all earlier retries, so a load takes each as a new request;
+    ``emitted_requests`` reads them.
+    """
+    known = requests.select("request_seq").union(emitted_requests(store).select("request_seq"))
+    first_seq = (known.agg(F.max("request_seq")).first()[0] or 0) + 1
     retries = store.stage(audit.retry_failed_requests(runs, obs, ordered=False), "retries")
     inbox = audit.retries_as_requests(retries, first_seq, now_literal(now))
     inbox.write.mode("append").parquet(f"{store.root}/requests")

@@ -124,7 +124,8 @@ def curated_csv_export(spark, folder):
 
 def retry_failed_requests(spark, folder):
     return rewrite.retry_failed_requests(
-        _store(spark, folder, "retry"), _t(spark, folder, "pipeline_runs"), _t(spark, folder, "weather_observations"))
+        _store(spark, folder, "retry"), _t(spark, folder, "pipeline_runs"), _t(spark, folder, "weather_observations"),
+        _t(spark, folder, "requests"))
 
 
 # -- quality -----------------------------------------------------------------------------

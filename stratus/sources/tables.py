@@ -2,8 +2,9 @@
 
 A store is a folder of Parquet tables, one sub-folder per table. It may sit on top of a
 read-only *seed*: a folder of earlier tables (``<seed>/<name>.parquet``) that the store reads
-as if they were its own first rows. Loads only ever append new part files; a rewrite writes
-the whole new table once, then marks the seed copy of that table as superseded.
+as if they were its own first rows. Loads only ever append new part files. A rewrite puts the whole
+new table into a folder of its own and then names it current by creating one empty file, so readers
+find either the old table or the new one, whenever it is interrupted.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus import schemas
 
@@ -103,42 +105,52 @@ class Store:
         self.seed = seed.rstrip("/") if seed else None
         self._staged: dict[str, list[str]] = {}
 
-    def location(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _version(self, name: str) -> int:
+        """How often the table has been rewritten in full."""
+        fs, jpath = _fs(self.spark, f"{self.root}/_{name}_versions")
+        return max((int(st.getPath().getName()) for st in fs.listStatus(jpath)), default=0) if fs.exists(jpath) else 0
 
-    def _seed_superseded(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.root}/_{name}_replaces_seed")
+    def location(self, name: str, version: int | None = None) -> str:
+        version = self._version(name) if version is None else version
+        return f"{self.root}/{name}" + (f"-v{version}" if version else "")
 
-    def read(self, name: str) -> DataFrame:
-        """Current rows of a stored table: seed rows (unless rewritten) and appended parts."""
-        schema = schemas.TABLES[name]
+    def read_log(self, name: str) -> DataFrame:
+        """All rows as appended, with load_seq: the request within its load, null for rows of the seed."""
+        schema = T.StructType([*schemas.TABLES[name].fields, T.StructField("load_seq", T.LongType())])
+        version = self._version(name)
         parts = []
-        if self.seed and not self._seed_superseded(name):
-            parts.append(read_table(self.spark, self.seed, name))
-        own = self.location(name)
+        if self.seed and not version:
+            parts.append(read_table(self.spark, self.seed, name).withColumn("load_seq", F.lit(None).cast("long")))
+        own = self.location(name, version)
         if has_parquet(self.spark, own):
             parts.append(self.spark.read.schema(schema).parquet(own))
         if not parts:
-            return empty_table(self.spark, name)
+            return self.spark.createDataFrame([], schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
-    def read_runs(self) -> DataFrame:
-        """The run log with one row per batch: a closing record supersedes its RUNNING record."""
-        runs = self.read("pipeline_runs")
-        if not has_parquet(self.spark, self.location("pipeline_runs")):
-            return runs
-        cols = [f.name for f in schemas.PIPELINE_RUNS.fields]
+    def read(self, name: str) -> DataFrame:
+        """Current rows of a stored table: seed rows (unless rewritten) and appended parts.
+
+        A run is appended when it opens and again when it closes; only its latest record counts. Runs are
+        told apart by batch id and request, since callers may give several requests one batch id.
+        """
+        log = self.read_log(name)
+        columns = [f.name for f in schemas.TABLES[name].fields]
+        if name != "pipeline_runs" or not has_parquet(self.spark, self.location(name)):
+            return log.select(columns)
         rank = F.struct(F.col("finished_at").isNotNull(), F.col("finished_at"))
-        return runs.groupBy("batch_id").agg(F.max_by(F.struct(*cols), rank).alias("r")).select("r.*")
+        own = log.filter(F.col("load_seq").isNotNull()).groupBy("batch_id", "load_seq").agg(
+            F.max_by(F.struct(*columns), rank).alias("r"))
+        return log.filter(F.col("load_seq").isNull()).select(columns).unionByName(own.select("r.*"))
 
     def append(self, name: str, df: DataFrame) -> None:
-        schema = schemas.TABLES[name]
-        df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
-            self.location(name)
-        )
+        """Add rows; a column load_seq, which tells a load's requests apart, is kept beside the declared ones."""
+        seq = F.col("load_seq") if "load_seq" in df.columns else F.lit(None)
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields],
+                  seq.cast("long").alias("load_seq")).write.mode("append").parquet(self.location(name))
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once to a staging folder of this store and read it back.
@@ -162,10 +174,12 @@ class Store:
                 fs.delete(jpath, True)
 
     def rewrite(self, name: str, df: DataFrame) -> None:
-        """Replace a stored table with ``df`` (which may read the table itself)."""
-        staged = self.stage(df, f"rewrite-{name}")
-        schema = schemas.TABLES[name]
-        write_owned(self.spark, staged.select([F.col(f.name).cast(f.dataType) for f in schema.fields]),
-                    self.location(name))
-        if self.seed:
-            touch(self.spark, f"{self.root}/_{name}_replaces_seed")
+        """Replace a stored table with ``df`` (which may read the table itself) in one step.
+
+        The new version is complete before it is named current; what an interrupted attempt left behind
+        is never read, and the next attempt replaces it.
+        """
+        version = self._version(name) + 1
+        path = self.location(name, version)
+        df.select([F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields]).write.mode("overwrite").parquet(path)
+        touch(self.spark, f"{self.root}/_{name}_versions/{version}")

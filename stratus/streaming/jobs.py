@@ -23,7 +23,7 @@ from stratus.functions.urls import forecast_url
 from stratus.operators.intake import attach_city_coordinates, request_batch_ids, resolve_requested_dates
 from stratus.operators.responses import envelope_column, with_usable
 from stratus.plans.load import load_daily_requests, now_literal
-from stratus.sources.tables import Store, has_parquet, path_exists, write_owned
+from stratus.sources.tables import Store, has_parquet
 from stratus.streaming.sources import epoch_sink, latest_by_key
 
 OUTCOME_COLUMNS = ["request_seq", "batch_id", "run_type", "city", "requested_date", "status", "rows_loaded",
@@ -64,18 +64,6 @@ VERSION_COLUMNS = ["response_id", "request_seq", "fetched_at", "usable", "batch_
                    "requested_date", "ingestion_timestamp", "raw_payload"]
 
 
-def _raw_id_base(store: Store, checkpoint: str) -> int:
-    """Raw ids are this base plus the response id; the base is fixed once per checkpoint."""
-    spark = store.spark
-    marker = f"{checkpoint.rstrip('/')}/_raw_id_base"
-    if path_exists(spark, marker):
-        return int(spark.read.text(marker).first()[0])
-    base = store.read("raw_weather_events").agg(F.coalesce(F.max("raw_event_id"), F.lit(0))).first()[0]
-    # A one-row file of our own; written once per checkpoint.
-    write_owned(spark, spark.createDataFrame([(str(base),)], "value string").coalesce(1), marker, fmt="text")
-    return int(base)
-
-
 def streaming_raw_landing(store: Store, response_stream: DataFrame, requests: DataFrame, cities: DataFrame,
                           checkpoint: str, trigger_once: bool = True, source: str = schemas.SOURCE,
                           base_url: str = schemas.FORECAST_URL, now: dt.datetime | None = None):
@@ -84,7 +72,6 @@ def streaming_raw_landing(store: Store, response_stream: DataFrame, requests: Da
     reqs = request_batch_ids(resolve_requested_dates(requests)).select("request_seq", "batch_id", "city",
                                                                        "requested_date")
     located = attach_city_coordinates(reqs, cities).filter("known")
-    base = _raw_id_base(store, checkpoint)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         ts = now_literal(now)
@@ -100,10 +87,15 @@ def streaming_raw_landing(store: Store, response_stream: DataFrame, requests: Da
             "response_id", "request_seq", "fetched_at", "usable", "batch_id", F.lit(source).alias("source"), "city",
             "requested_date", ts.alias("ingestion_timestamp"),
             F.when(F.col("usable"), envelope_column()).alias("raw_payload")), "landing")
-        raw_ids = store.read("raw_weather_events").select("raw_event_id")
-        landed = versions.filter("usable").withColumn("raw_event_id", F.lit(base) + F.col("response_id")).join(
-            raw_ids, "raw_event_id", "left_anti")
-        store.append("raw_weather_events", landed.withColumn("created_at", ts))
+        # Raw ids go on above those in use, whoever wrote them. A replayed batch is known by its responses,
+        # which the raw rows carry as negative numbers, apart from the request numbers of loads.
+        raw = store.read_log("raw_weather_events")
+        landed = versions.filter("usable").withColumn("load_seq", -F.col("response_id") - 1).join(
+            raw.filter("load_seq < 0").select("load_seq"), "load_seq", "left_anti")
+        base = raw.agg(F.coalesce(F.max("raw_event_id"), F.lit(0))).first()[0]
+        least = versions.agg(F.coalesce(F.min("response_id"), F.lit(0))).first()[0]
+        store.append("raw_weather_events", landed.withColumn(
+            "raw_event_id", F.lit(base + 1 - least) + F.col("response_id")).withColumn("created_at", ts))
         versions.write.mode("append").parquet(versions_path)
         store.release("landing")
 

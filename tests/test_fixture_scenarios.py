@@ -77,7 +77,7 @@ def test_same_daily_run_twice(env):
     assert store.read("raw_weather_events").count() == 2
     checks = store.read("data_quality_results").collect()
     assert len(checks) == 5 and all(c.status == "PASS" and c.details == "OK" for c in checks)
-    runs = store.read_runs().collect()
+    runs = store.read("pipeline_runs").collect()
     assert len(runs) == 2 and len({r.batch_id for r in runs}) == 2
     # The midpoint 85.05 is a rounding tie: half away from zero gives 85.1.
     assert monthly_weather_summary(store.read("weather_observations")).first().avg_temperature_f == 85.1
@@ -205,7 +205,7 @@ def test_backfill_stops_at_first_hard_failure(env, spark):
     out = {r.requested_date: r.status
            for r in backfill_live(store, ranges, cities, fake_transport(answers), partitions=2).collect()}
     assert out == {"2026-06-01": "SUCCESS", "2026-06-02": "FAILED"}
-    assert store.read_runs().count() == 2
+    assert store.read("pipeline_runs").count() == 2
     assert [r.observation_date for r in obs(store)] == [dt.date(2026, 6, 1)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.plans.backfill import run_backfill
 from stratus.plans.load import load_daily_requests
@@ -41,7 +42,7 @@ def test_daily_load_matches_sequential_model(spark, workdir, folder):
     assert store.read("weather_observations").count() == seed_obs + loaded
     seed_dq = read_table(spark, path, "data_quality_results").count()
     assert store.read("data_quality_results").count() == seed_dq + 5 * loaded
-    runs = store.read_runs()
+    runs = store.read("pipeline_runs")
     mine = runs.join(out.select("batch_id"), "batch_id", "inner")
     assert mine.count() == out.count()
     assert mine.filter("status = 'RUNNING'").count() == 0
@@ -69,10 +70,10 @@ def test_daily_load_retry_adds_nothing(spark, workdir):
     first = load_daily_requests(store, requests, responses, cities)
     sizes = {t: store.read(t).count() for t in ("weather_observations", "raw_weather_events",
                                                  "data_quality_results")}
-    runs = store.read_runs().count()
+    runs = store.read("pipeline_runs").count()
     second = load_daily_requests(store, requests, responses, cities)
     assert {t: store.read(t).count() for t in sizes} == sizes
-    assert store.read_runs().count() == runs
+    assert store.read("pipeline_runs").count() == runs
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
 
 
@@ -116,6 +117,21 @@ def test_retry_after_crash_equals_clean_load(spark, workdir, monkeypatch):
     key = ["city", "source", "observation_date", "batch_id", "high_temperature_f"]
     assert sorted(map(tuple, crashed_store.read("weather_observations").select(key).collect())) == sorted(
         map(tuple, clean_store.read("weather_observations").select(key).collect()))
-    runs = crashed_store.read_runs()
-    assert runs.count() == clean_store.read_runs().count()
+    runs = crashed_store.read("pipeline_runs")
+    assert runs.count() == clean_store.read("pipeline_runs").count()
     assert runs.join(retried.select("batch_id"), "batch_id").filter("status = 'RUNNING'").count() == 0
+
+
+def test_loads_that_share_a_batch_id_keep_all_rows(spark, workdir):
+    path = sf("sf0.001")
+    requests, responses, cities = _inputs(spark, path)
+    first = Store(spark, workdir + "/first")
+    done = load_daily_requests(first, requests, responses, cities).filter("rows_loaded = 1")
+    one, two = [r.request_seq for r in done.orderBy("request_seq").limit(2).collect()]
+    store = Store(spark, workdir + "/store")
+    for turn in (one, two, two):  # the last is a retry and adds nothing
+        request = requests.filter(F.col("request_seq") == turn).withColumn("batch_id", F.lit("given-by-caller"))
+        load_daily_requests(store, request, responses, cities).collect()
+    assert store.read("pipeline_runs").filter("status != 'RUNNING'").count() == store.read("pipeline_runs").count() == 2
+    assert store.read("raw_weather_events").count() == store.read("weather_observations").count() == 2
+    assert store.read("data_quality_results").count() == 10

@@ -8,6 +8,7 @@ import urllib.parse
 import pyarrow.parquet as pq
 import pytest
 
+from stratus.operators.responses import with_usable
 from stratus import queries
 from stratus.functions.codes import WEATHER_CODE_LABELS
 from tests import sequential_model as model
@@ -179,3 +180,11 @@ def test_csv_export_round_trip(spark):
         assert reader[0][:3] == ["city", "source", "observation_date"]
         data.extend(reader[1:])
     assert len(data) == obs_rows
+
+
+def test_only_a_body_that_is_one_object_is_usable(spark):
+    # Bodies made up for the test.
+    bodies = {'{"a": 1}': True, ' {"a": 1} ': True, '{"a": 1} trailing': False, '{"a": 1},{"b": 2}': False, '[{"a": 1}]': False,
+              '{"a": 1, "a": 2}': True, '{"a": 1': False, '': False, '7': False}
+    rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, status_code int")
+    assert {r.body: r.usable for r in with_usable(rows).select("body", "usable").collect()} == bodies

@@ -75,7 +75,7 @@ def test_incremental_load_equals_batch_load(spark, workdir):
     assert_same_rows(spark_rows(streamed.select(cols)), spark_rows(batch.select(cols)))
     for t in ("weather_observations", "raw_weather_events", "data_quality_results"):
         assert store.read(t).count() == batch_store.read(t).count(), t
-    assert store.read_runs().count() == batch_store.read_runs().count()
+    assert store.read("pipeline_runs").count() == batch_store.read("pipeline_runs").count()
 
 
 def test_streaming_raw_landing_equals_batch_landing(spark, workdir):
@@ -103,6 +103,23 @@ def test_streaming_raw_landing_equals_batch_landing(spark, workdir):
     assert streamed == batch
 
 
+def test_streamed_responses_survive_a_batch_load_into_the_same_store(spark, workdir):
+    folder = f"{workdir}/in"
+    pending = split_copy(sf("sf0.001"), folder, "responses", 2, sort_by="fetched_at")
+    requests, cities = (read_table(spark, folder, n) for n in ("requests", "cities"))
+    store, ckpt = Store(spark, f"{workdir}/store"), f"{workdir}/checkpoint"
+    release(pending, folder, "responses", 1)
+    jobs.streaming_raw_landing(store, table_stream(spark, folder, "responses", 1), requests, cities, ckpt)
+    load_daily_requests(store, requests, read_table(spark, sf("sf0.001"), "responses"), cities)
+    before = store.read("raw_weather_events").count()
+    release(pending, folder, "responses", 1)
+    jobs.streaming_raw_landing(store, table_stream(spark, folder, "responses", 1), requests, cities, ckpt)
+    versions = spark.read.parquet(f"{store.root}/landing_versions").filter("usable").count()
+    raw = store.read_log("raw_weather_events")
+    assert raw.filter("load_seq < 0").count() == versions and raw.count() > before
+    assert raw.select("raw_event_id").distinct().count() == raw.count()
+
+
 def test_streaming_monthly_summary_equals_view(spark, workdir):
     folder = f"{workdir}/in"
     pending = split_copy(sf("odd"), folder, "weather_observations", 3)
