@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import sql_snippets as _s
 from stratus.functions.dates import utc_date, valid_iso_date
-from stratus.operators.common import spread
+from stratus.operators.common import lookup_join, spread
 from stratus.operators.responses import raw_payload_fields
 
 
@@ -86,7 +86,7 @@ def batch_link_audit(runs: DataFrame, raw: DataFrame, obs: DataFrame, results: D
     r = runs.select("batch_id", t.alias("in_runs"), f.alias("in_raw"), f.alias("in_observations"),
                     f.alias("in_quality"), "status", "rows_loaded")
     def present(df: DataFrame, flag: str) -> DataFrame:
-        return df.select("batch_id").distinct().select(
+        return df.select(
             "batch_id", *[(t if c == flag else f).alias(c) for c in ["in_runs", "in_raw", "in_observations",
                                                                       "in_quality"]],
             F.lit(None).cast("string").alias("status"), F.lit(None).cast("long").alias("rows_loaded"))
@@ -133,10 +133,12 @@ def raw_curated_reconciliation(obs: DataFrame, raw: DataFrame) -> DataFrame:
     cols = ["city", "source", "observation_date", "high_temperature_f", "low_temperature_f",
             "precipitation_inches", "weather_condition", "weather_code", "batch_id"]
     rows = obs.select(*cols).distinct()
-    first_raw = raw.groupBy("batch_id").agg(
-        F.min_by(F.struct("raw_event_id", "raw_payload"), F.col("raw_event_id")).alias("r")
-    ).select("batch_id", "r.raw_event_id", "r.raw_payload")
-    parsed = raw_payload_fields(first_raw).select(
+    # Parse first: what is shuffled to find the first event of a batch holds no payload.
+    fields = ["raw_event_id", "fault", "observation_date", "high_temperature_f", "low_temperature_f",
+              "precipitation_inches", "weather_code"]
+    first_raw = raw_payload_fields(spread(raw.select("batch_id", "raw_event_id", "raw_payload"))).groupBy("batch_id").agg(
+        F.min_by(F.struct(*fields), "raw_event_id").alias("r")).select("batch_id", "r.*")
+    parsed = first_raw.select(
         "batch_id", "raw_event_id", "fault",
         F.col("observation_date").alias("p_date"), F.col("high_temperature_f").alias("p_high"),
         F.col("low_temperature_f").alias("p_low"), F.col("precipitation_inches").alias("p_precip"),
@@ -157,29 +159,30 @@ def raw_curated_reconciliation(obs: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def _count_events(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Raw events by the entries of their array ``found``; stored copies of an event count once.
+
+    One narrow row per event is shuffled, and counting its entries needs only partial sums after that.
+    """
+    once = events.groupBy("raw_event_id").agg(
+        F.any_value("found").alias("found"), F.any_value("ingestion_timestamp").alias("seen_at"))
+    return once.select("seen_at", F.inline("found")).groupBy(*keys).agg(
+        F.count("*").alias("raw_events"), F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
+
+
 def payload_key_drift(raw: DataFrame) -> DataFrame:
     """Member names of raw payloads (and of payload.daily) with counts and first/last sighting."""
-    # Distinct counts and min/max are unaffected by stored copies of a raw event.
     envelope = spread(raw.select("raw_event_id", "ingestion_timestamp", "raw_payload")).select(
         "raw_event_id", "ingestion_timestamp", F.try_parse_json(F.col("raw_payload")).alias("v"))
-    # Casting to a map succeeds only for JSON objects, so non-objects contribute no members.
-    members = envelope.select(
-        "raw_event_id", "ingestion_timestamp",
-        F.map_keys(F.try_variant_get(F.col("v"), "$.payload", "map<string,variant>")).alias("p"),
-        F.map_keys(F.try_variant_get(F.col("v"), "$.payload.daily", "map<string,variant>")).alias("d"),
-    )
-    pairs = F.concat(
-        F.transform(F.coalesce(F.col("p"), F.array().cast("array<string>")),
-                    lambda k: F.struct(F.lit("payload").alias("level"), k.alias("member"))),
-        F.transform(F.coalesce(F.col("d"), F.array().cast("array<string>")),
-                    lambda k: F.struct(F.lit("daily").alias("level"), k.alias("member"))),
-    )
-    exploded = members.select("raw_event_id", "ingestion_timestamp", F.explode(pairs).alias("m"))
-    return exploded.groupBy(F.col("m.level").alias("level"), F.col("m.member").alias("member")).agg(
-        F.count_distinct("raw_event_id").alias("raw_events"),
-        F.min("ingestion_timestamp").alias("first_seen"),
-        F.max("ingestion_timestamp").alias("last_seen"),
-    )
+
+    def members(level: str, path: str):
+        # Casting to a map succeeds only for JSON objects, so non-objects contribute no members.
+        names = F.map_keys(F.try_variant_get(F.col("v"), path, "map<string,variant>"))
+        return F.transform(F.coalesce(names, F.array().cast("array<string>")),
+                           lambda name: F.struct(F.lit(level).alias("level"), name.alias("member")))
+
+    found = F.concat(members("payload", "$.payload"), members("daily", "$.payload.daily"))
+    return _count_events(envelope.select("raw_event_id", "ingestion_timestamp", found.alias("found")), ["level", "member"])
 
 
 def repeated_observation_keys(obs: DataFrame) -> DataFrame:
@@ -202,9 +205,13 @@ def raw_event_dedup(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedup_raw_events(raw: DataFrame) -> DataFrame:
-    """The raw table with each raw event once (copies share one raw_event_id and are identical)."""
-    return raw.dropDuplicates(["raw_event_id"])
+def dedup_raw_events(raw: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The raw table with each raw event once (copies share one raw_event_id and are identical).
+
+    ``repeated`` holds the ids stored more than once. Only their rows are compared; all others pass through.
+    """
+    copies = lookup_join(raw, repeated, "raw_event_id", "left_semi").dropDuplicates(["raw_event_id"])
+    return lookup_join(raw, repeated, "raw_event_id", "left_anti").unionByName(copies)
 
 
 def interrupted_run_recovery(runs: DataFrame, raw: DataFrame, obs: DataFrame, results: DataFrame) -> DataFrame:
@@ -255,31 +262,54 @@ def payload_defect_profile(raw: DataFrame) -> DataFrame:
     payload = F.try_variant_get(F.try_parse_json(F.col("raw_payload")), "$.payload", "variant")
     staged = spread(raw.select("raw_event_id", "ingestion_timestamp", "raw_payload")).select(
         "raw_event_id", "ingestion_timestamp", payload.alias("payload"))
-    arrays = staged.select(
-        "raw_event_id", "ingestion_timestamp",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("member"),
-                                     F.try_variant_get(F.col("payload"), f"$.daily.{m}", "array<variant>").alias("a"))
-                            for m in DAILY_ARRAYS])).alias("x"))
-    firsts = arrays.select("raw_event_id", "ingestion_timestamp", F.col("x.member").alias("member"),
-                           F.col("x.a").alias("a"), F.get(F.col("x.a"), 0).alias("e0"))
-    kinds = firsts.select("*", F.schema_of_variant(F.col("e0")).alias("kind"),
-                          F.try_variant_get(F.col("e0"), "$", "string").alias("text"))
-    numeric = F.col("kind").rlike(r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
-    bad_value = F.when(F.col("member") == "time", F.col("kind") != "STRING")
-    defect = (
-        F.when(F.col("a").isNull(), F.lit("missing"))
-        .when(F.size("a") == 0, F.lit("empty"))
-        .when(F.col("kind") == "VOID", F.lit("null_first"))
-        .when(F.col("member") == "time",
-              F.when(bad_value | valid_iso_date(F.col("text")).isNull(), F.lit("not_numeric")).otherwise(F.lit("ok")))
-        .when(~numeric, F.lit("not_numeric"))
-        .otherwise(F.lit("ok"))
-    )
-    return kinds.groupBy("member", defect.alias("defect")).agg(
-        F.count_distinct("raw_event_id").alias("raw_events"),
-        F.min("ingestion_timestamp").alias("first_seen"),
-        F.max("ingestion_timestamp").alias("last_seen"),
-    )
+    arrays = staged.select("raw_event_id", "ingestion_timestamp", *[
+        F.try_variant_get(F.col("payload"), f"$.daily.{m}", "array<variant>").alias(m) for m in DAILY_ARRAYS])
+
+    def defect(member: str):
+        first = F.get(F.col(member), 0)
+        kind = F.schema_of_variant(first)
+        if member == "time":
+            good = (kind == "STRING") & valid_iso_date(F.try_variant_get(first, "$", "string")).isNotNull()
+        else:
+            good = kind.rlike(r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
+        return (F.when(F.col(member).isNull(), "missing").when(F.size(member) == 0, "empty")
+                .when(kind == "VOID", "null_first").when(good, "ok").otherwise("not_numeric"))
+
+    found = F.array(*[F.struct(F.lit(m).alias("member"), defect(m).alias("defect")) for m in DAILY_ARRAYS])
+    return _count_events(arrays.select("raw_event_id", "ingestion_timestamp", found.alias("found")), ["member", "defect"])
+
+
+def city_coverage_calendar(ranges: DataFrame, obs: DataFrame, runs: DataFrame, source: str = schemas.SOURCE) -> DataFrame:
+    """Each city and day that a backfill range asks for: ``stored``, else ``failed`` if a run failed, else ``pending``."""
+    from stratus.operators.intake import backfill_date_spine
+
+    def days(df: DataFrame, day, asked: bool, state: int) -> DataFrame:
+        return df.select("city", day.alias("day"), F.lit(asked).alias("asked"), F.lit(state).alias("state"))
+
+    asked = days(backfill_date_spine(ranges), F.col("requested_date"), True, 0)
+    failed = days(runs.filter((F.col("status") == schemas.FAILED) & F.col("city").isNotNull()), valid_iso_date(F.col("requested_date")), False, 1)
+    stored = days(obs.filter((F.col("source") == source) & F.col("city").isNotNull()), F.col("observation_date"), False, 2)
+    found = asked.union(failed).union(stored).groupBy("city", "day").agg(F.max("asked").alias("asked"), F.max("state").alias("state"))
+    coverage = F.when(F.col("state") == 2, "stored").when(F.col("state") == 1, "failed").otherwise("pending")
+    return found.filter("asked").select("city", "day", coverage.alias("coverage"))
+
+
+def temperature_revisions_by_age(raw: DataFrame) -> DataFrame:
+    """How much fetched temperatures still differ from a day's last fetch, by the day's age when fetched."""
+    key = ["city", "source", "observation_date"]
+    fields = [*key, "raw_event_id", "ingestion_timestamp", "high_temperature_f", "low_temperature_f"]
+    parsed = raw_payload_fields(spread(raw.select("city", "source", "raw_event_id", "ingestion_timestamp", "raw_payload")))
+    fetches = parsed.select(*fields, "fault").dropDuplicates(["raw_event_id"]).filter(
+        "fault IS NULL AND high_temperature_f IS NOT NULL AND low_temperature_f IS NOT NULL")
+    last = fetches.groupBy(*key).agg(F.max(F.struct(
+        "ingestion_timestamp", "raw_event_id", "high_temperature_f", "low_temperature_f")).alias("last"))
+    earlier = fetches.join(last, key).filter("raw_event_id != last.raw_event_id")
+    high = F.abs(F.col("high_temperature_f") - F.col("last.high_temperature_f"))
+    low = F.abs(F.col("low_temperature_f") - F.col("last.low_temperature_f"))
+    age = F.datediff(utc_date(F.col("ingestion_timestamp")), "observation_date")
+    return earlier.groupBy(age.alias("age_days")).agg(
+        F.count("*").alias("fetches"), F.count_if((high > 0) | (low > 0)).alias("changed"),
+        F.avg(high).alias("mean_high_change"), F.avg(low).alias("mean_low_change"))
 
 
 # Reference SQL (DuckDB) for the audits above.

@@ -27,20 +27,12 @@ def city_day_midpoints(obs: DataFrame) -> DataFrame:
 def rolling_7day_temperature(obs: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day mean of daily midpoints per city (gaps skipped, not zero).
 
-    Each city-day contributes to the ``days`` target days it covers; a grouped sum over
-    (city, target day) then gives every window at once, with no per-city partition.
+    The window runs over one row per city and calendar day, however many rows a city stores.
     """
-    mids = city_day_midpoints(obs)
-    spread = mids.select(
-        "city", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"), "midpoint_f", "observation_date"
-    ).select("city", F.date_add("observation_date", F.col("k")).alias("observation_date"),
-             F.col("midpoint_f").alias("v"))
-    windows = spread.groupBy("city", "observation_date").agg(
-        F.sum("v").alias("s"), F.count("*").cast("int").alias("days_used"))
-    return mids.join(windows, ["city", "observation_date"], "inner").select(
-        "city", "observation_date", "midpoint_f", (F.col("s") / F.col("days_used")).alias("rolling_avg_f"),
-        "days_used",
-    )
+    last_days = Window.partitionBy("city").orderBy(F.unix_date("observation_date")).rangeBetween(1 - days, 0)
+    return city_day_midpoints(obs).select(
+        "city", "observation_date", "midpoint_f", F.avg("midpoint_f").over(last_days).alias("rolling_avg_f"),
+        F.count("*").over(last_days).cast("int").alias("days_used"))
 
 
 def daily_temperature_anomaly(obs: DataFrame) -> DataFrame:

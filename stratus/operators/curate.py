@@ -14,7 +14,7 @@ from stratus import schemas
 from stratus.functions import sql_snippets as _s
 from stratus.functions.codes import describe_weather_code
 from stratus.operators.intake import request_batch_ids, resolve_requested_dates
-from stratus.operators.responses import latest_response, raw_payload_fields, with_parsed_payload, with_usable
+from stratus.operators.responses import latest_parsed_response, raw_payload_fields
 from stratus.operators.common import spread
 from stratus.operators.intake import attach_city_coordinates
 
@@ -34,9 +34,8 @@ def load_candidates(requests: DataFrame, responses: DataFrame, cities: DataFrame
     the optimizer has no predicate to push below the parse (which would parse twice)."""
     reqs = request_batch_ids(resolve_requested_dates(requests)).select(
         "request_seq", "batch_id", "city", "requested_date")
-    chosen = latest_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
-    joined = attach_city_coordinates(reqs.join(chosen.hint("merge"), "request_seq", "left"), cities)
-    parsed = with_parsed_payload(with_usable(joined))
+    chosen = latest_parsed_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
+    parsed = attach_city_coordinates(reqs.join(chosen, "request_seq", "left"), cities)
     ok = (F.col("known") & F.col("fault").isNull() & F.col("high_temperature_f").isNotNull()
           & F.col("low_temperature_f").isNotNull())
     return parsed.select(
@@ -118,6 +117,34 @@ def source_priority_merge(obs: DataFrame, preferred: str = schemas.SOURCE) -> Da
                          *[F.col("p." + c).alias(c) for c in MEASURES])
 
 
+def repaired_observations(obs: DataFrame, raw: DataFrame, now) -> DataFrame:
+    """One row per stored key with its ``outcome``.
+
+    ``kept``: the earliest stored row that breaks no quality rule. ``restored``: there is none, so the values come
+    from the first raw event that has good ones for the key. ``removed``: there is no such event either.
+    """
+    good = (F.col("high_temperature_f").isNotNull() & (F.col("low_temperature_f") < F.col("high_temperature_f"))
+            & F.coalesce(F.col("precipitation_inches") >= 0, F.lit(True)))
+    values = [*MEASURES, "weather_condition", "batch_id", "updated_at"]
+    # A null sorts last: each value is preceded by whether it is null.
+    order = [c for name in ["updated_at", "batch_id", *MEASURES, "weather_condition"]
+             for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    stored = obs.groupBy(*schemas.OBS_KEY).agg(F.min(F.when(good, F.struct(*order))).alias("kept"))
+
+    events = raw_payload_fields(spread(raw.select("raw_event_id", "batch_id", "city", "source", "raw_payload")))
+    restored = events.groupBy(*schemas.OBS_KEY).agg(F.min(F.when(
+        F.col("fault").isNull() & good, F.struct("raw_event_id", *MEASURES, "batch_id"))).alias("event"))
+    found = stored.join(restored, schemas.OBS_KEY, "left")
+
+    event = {name: F.col(f"event.{name}") for name in [*MEASURES, "batch_id"]}
+    event["weather_condition"] = F.when(F.col("event").isNotNull(), describe_weather_code(F.col("event.weather_code")))
+    event["updated_at"] = F.when(F.col("event").isNotNull(), now)
+    chosen = {name: F.when(F.col("kept").isNotNull(), F.col(f"kept.{name}")).otherwise(event[name]) for name in values}
+    outcome = F.when(F.col("kept").isNotNull(), "kept").when(F.col("event").isNotNull(), "restored").otherwise("removed")
+    columns = [f.name for f in schemas.WEATHER_OBSERVATIONS.fields if f.name not in schemas.OBS_KEY]
+    return found.select(*schemas.OBS_KEY, *[chosen[c].alias(c) for c in columns], outcome.alias("outcome"))
+
+
 # Reference SQL (DuckDB) for the merges above that read only stored tables.
 DECODE_WEATHER_CODES_SQL = f"""
 SELECT weather_code, {_s.code_label()} AS weather_condition, CAST(count(*) AS BIGINT) AS rows

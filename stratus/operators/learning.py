@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.dates import utc_date, valid_iso_date
 from stratus.operators.intake import attach_city_coordinates, resolve_requested_dates
-from stratus.operators.responses import latest_response, with_parsed_payload, with_usable
+from stratus.operators.responses import latest_parsed_response
 from stratus.session import shared_work_dir
 
 TEST_SHARE = 0.2
@@ -99,8 +99,8 @@ def next_day_high_forecast(obs: DataFrame) -> DataFrame:
 def null_risk_examples(requests: DataFrame, responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Usable responses of known-city requests with a valid date: features and the null label."""
     reqs = resolve_requested_dates(requests).select("request_seq", "city", "requested_date")
-    chosen = latest_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
-    parsed = with_parsed_payload(with_usable(attach_city_coordinates(reqs.join(chosen, "request_seq"), cities)))
+    chosen = latest_parsed_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
+    parsed = attach_city_coordinates(reqs.join(chosen, "request_seq"), cities)
     day = valid_iso_date(F.col("requested_date"))
     ok = parsed.filter(F.col("known") & F.col("usable") & ~F.coalesce(F.col("fault") == "early", F.lit(False))
                        & day.isNotNull())
@@ -120,11 +120,12 @@ def null_response_risk(requests: DataFrame, responses: DataFrame, cities: DataFr
     ex = ex.withColumn("split", F.when(F.col("request_seq") > F.lit(cut), F.lit("test")).otherwise(F.lit("train")))
     train = ex.filter(F.col("split") == "train")
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    # City history as a smoothed training null rate (ten pseudo-observations at the overall rate).
-    city_rate = train.groupBy("city").agg(
-        ((F.sum("label") + F.lit(10 * prior)) / (F.count("*") + F.lit(10))).alias("city_null_rate"))
-    feats = _materialise(ex.join(city_rate, "city", "left").withColumn(
-        "city_null_rate", F.coalesce("city_null_rate", F.lit(prior))))
+    # City history as a smoothed training null rate (ten pseudo-observations at the overall rate). A row
+    # that is learnt from is left out of its own city's history.
+    history = train.groupBy("city").agg(F.sum("label").alias("nulls"), F.count("*").alias("n"))
+    own = (F.col("split") == "train").cast("int")
+    feats = _materialise(ex.join(history, "city", "left").withColumn("city_null_rate", F.coalesce(
+        (F.col("nulls") - own * F.col("label") + 10 * prior) / (F.col("n") - own + 10), F.lit(prior))))
     assembler = VectorAssembler(inputCols=["age_days", "log_age", "older_than_35", "fetch_hour", "city_null_rate"],
                                 outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(labelCol="label", regParam=0.001)]).fit(

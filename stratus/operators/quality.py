@@ -44,14 +44,14 @@ def rule_counts(obs: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def rules_as_rows(counts: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Turn one row of five counts into five rows: ordinal, check_name, failed_count, status, details."""
+    """Turn the counts in a row into a row for each rule: ordinal, check_name, failed_count, status, details."""
     keep = keep or []
     structs = [
         F.struct(
             F.lit(i + 1).alias("ordinal"), F.lit(name).alias("check_name"),
             F.col(name).cast("long").alias("failed_count"), F.lit(msg).alias("message"),
         )
-        for i, (name, msg) in enumerate(schemas.QUALITY_RULES)
+        for i, (name, msg) in enumerate(schemas.QUALITY_RULES) if name in counts.columns
     ]
     rows = counts.select(*keep, F.inline(F.array(*structs)))
     failed = F.col("failed_count") > 0
@@ -68,10 +68,13 @@ def store_quality_checks(obs: DataFrame) -> DataFrame:
 
 
 def single_rule(obs: DataFrame, rule: str) -> DataFrame:
-    """One rule's row: check_name, failed_count, status, details."""
-    return store_quality_checks(obs).filter(F.col("check_name") == rule).select(
-        "check_name", "failed_count", "status", "details"
-    )
+    """One rule's row: check_name, failed_count, status, details. Only that rule's columns are read."""
+    if rule == R_DUP:
+        count = key_row_counts(obs).agg(F.count_if(F.col("key_rows") > 1).alias(rule))
+    else:
+        flags = row_violations(F.col("high_temperature_f"), F.col("low_temperature_f"), F.col("precipitation_inches"))
+        count = obs.agg(F.count_if(flags[rule]).alias(rule))
+    return rules_as_rows(count).select("check_name", "failed_count", "status", "details")
 
 
 def batch_scope_quality_checks(obs: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from stratus.operators.common import spread
 def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``, the response with the latest fetched_at, then the highest response_id.
 
-    Identical copies collapse on their own; ``max_by`` over a struct is a hash aggregate with
-    a map-side partial step, so a key with many attempts never gathers in one task.
+    Identical copies collapse on their own. The choice has a map-side partial step, so a key with
+    many attempts never gathers in one task. Bodies travel with it: use ``latest_parsed_response``
+    where only their values are needed.
     """
     cols = ["response_id", "fetched_at", "status_code", "body", "error"]
     order = F.struct(F.col("fetched_at"), F.col("response_id"))
@@ -32,10 +33,20 @@ def with_usable(df: DataFrame) -> DataFrame:
     return parsed.withColumn("usable", F.coalesce((F.col("status_code") == 200) & is_object, F.lit(False))).drop("_alone")
 
 
+def latest_parsed_response(responses: DataFrame, keys: list[str]) -> DataFrame:
+    """As ``latest_response``, with each body already parsed, so that only its values are shuffled."""
+    cols = ["response_id", "fetched_at", "usable", "fault", "observation_date", "high_temperature_f",
+            "low_temperature_f", "precipitation_inches", "weather_code"]
+    parsed = with_parsed_payload(with_usable(spread(responses))).select(*keys, F.struct(*cols).alias("r"))
+    picked = parsed.groupBy(*keys).agg(F.max_by("r", F.struct("r.fetched_at", "r.response_id")).alias("r"))
+    return picked.select(*keys, "r.*")
+
+
 def match_recorded_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request's chosen recorded response and whether it is usable."""
-    chosen = latest_response(responses.filter(F.col("request_seq").isNotNull()), ["request_seq"])
-    out = requests.select("request_seq").join(with_usable(chosen), "request_seq", "left")
+    tried = with_usable(spread(responses.filter(F.col("request_seq").isNotNull()))).groupBy("request_seq").agg(
+        F.max(F.struct("fetched_at", "response_id", "usable")).alias("r"))
+    out = requests.select("request_seq").join(tried.select("request_seq", "r.*"), "request_seq", "left")
     return out.select("request_seq", "response_id", F.coalesce("usable", F.lit(False)).alias("usable"))
 
 

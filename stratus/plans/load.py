@@ -147,32 +147,29 @@ def with_quality(decided: DataFrame, prior_counts: dict[str, int], scope: str =
     loaded rows' violations. With ``scope="batch"`` each run is checked on its own row only,
     so one old bad row no longer fails every later run.
     """
-    loaded = decided.filter(F.col("decision") == LOADED).withColumn(
-        "v_order", F.coalesce(F.col("low_temperature_f") >= F.col("high_temperature_f"), F.lit(False)).cast("long")
-    ).withColumn("v_precip", F.coalesce(F.col("precipitation_inches") < 0, F.lit(False)).cast("long"))
+    # Rows that don't load add nothing to the sums, so one pass serves all requests.
+    loads = F.col("decision") == LOADED
+    marked = decided.withColumn(
+        "v_order", F.coalesce(loads & (F.col("low_temperature_f") >= F.col("high_temperature_f")), F.lit(False)).cast("long")
+    ).withColumn("v_precip", F.coalesce(loads & (F.col("precipitation_inches") < 0), F.lit(False)).cast("long"))
     if scope == "batch":
-        cum = loaded.withColumn("cum_v_order", F.col("v_order")).withColumn("cum_v_precip", F.col("v_precip"))
+        cum = marked.withColumn("cum_v_order", F.col("v_order")).withColumn("cum_v_precip", F.col("v_precip"))
         prior_counts = {name: 0 for name in schemas.RULE_NAMES}
     else:
-        cum = running_sums(loaded, "load_seq", ["v_order", "v_precip"], bounds=seq_bounds)
+        cum = running_sums(marked, "load_seq", ["v_order", "v_precip"], bounds=seq_bounds)
     counts = {name: F.lit(prior_counts[name]).cast("long") for name in schemas.RULE_NAMES}
     counts[R_ORDER] = counts[R_ORDER] + F.col("cum_v_order")
     counts[R_PRECIP] = counts[R_PRECIP] + F.col("cum_v_precip")
     failing = [F.when(c > 0, F.lit(name)) for name, c in counts.items()]
     any_fail = F.greatest(*[c > 0 for c in counts.values()])
-    loaded_out = cum.select(
+    return cum.select(
         *[c for c in decided.columns if c not in ("decision", "error_message")],
-        F.when(any_fail, F.lit(schemas.FAILED)).otherwise(F.lit(schemas.SUCCESS)).alias("status"),
-        F.lit(1).cast("long").alias("rows_loaded"),
-        F.when(any_fail, F.concat(F.lit(schemas.QUALITY_PREFIX), F.concat_ws(", ", *failing))).alias("error_message"),
-        *[c.alias("fc_" + name) for name, c in counts.items()],
+        F.when(~loads, F.col("decision")).when(any_fail, F.lit(schemas.FAILED)).otherwise(F.lit(schemas.SUCCESS)).alias("status"),
+        loads.cast("long").alias("rows_loaded"),
+        F.when(~loads, F.col("error_message")).when(
+            any_fail, F.concat(F.lit(schemas.QUALITY_PREFIX), F.concat_ws(", ", *failing))).alias("error_message"),
+        *[F.when(loads, c).alias("fc_" + name) for name, c in counts.items()],
     )
-    others = decided.filter(F.col("decision") != LOADED).select(
-        *[c for c in decided.columns if c not in ("decision", "error_message")],
-        F.col("decision").alias("status"), F.lit(0).cast("long").alias("rows_loaded"), "error_message",
-        *[F.lit(None).cast("long").alias("fc_" + name) for name in schemas.RULE_NAMES],
-    )
-    return loaded_out.unionByName(others)
 
 
 @dataclass
@@ -278,11 +275,12 @@ class Loader:
         bounds = parsed.agg(F.min("load_seq"), F.min("observation_date"), F.max("observation_date"),
                             F.max("load_seq"), F.count("*")).first()
         min_seq = int(bounds[0]) if bounds[0] is not None else 0
-        # Loaded rows are a subset of the parsed ones, so these key bounds hold for them too.
         seq_bounds = (bounds[0], bounds[3], bounds[4])
         if not open_first:
             self.open_runs(reqs)
         self.land_raw(parsed, min_seq)
+        # The bodies are landed; deciding needs only their values.
+        parsed = parsed.drop("body", "request_url")
         prior = self.prior_observations(reqs)
         counts = prior_rule_counts(prior) if self.quality_scope == "table" else {}
         date_range = (bounds[1], bounds[2]) if bounds[1] is not None else None

@@ -6,12 +6,14 @@ Each returns the rows it reports, read back from what it wrote where the write i
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.operators import audit, curate, intake, quality
+from stratus.operators.responses import envelope_column
 from stratus.plans.load import Loader, daily_requests_with_responses, now_literal
 from stratus.sources.tables import Store, has_parquet, write_owned
 
@@ -26,11 +28,9 @@ def land_raw_events(store: Store, requests: DataFrame, responses: DataFrame, cit
     parsed = loader.stage_parsed(daily_requests_with_responses(requests, responses))
     bounds = parsed.agg(F.min("load_seq")).first()[0]
     loader.land_raw(parsed, int(bounds) if bounds is not None else 0)
-    landed = parsed.filter(F.col("known") & F.col("usable")).select("request_seq", "batch_id")
-    raw = store.read("raw_weather_events").select(
-        "batch_id", "source", "city", "requested_date", "ingestion_timestamp", "raw_payload")
-    return landed.join(raw, "batch_id", "inner").select(
-        "request_seq", "batch_id", "source", "city", "requested_date", "ingestion_timestamp", "raw_payload")
+    return parsed.filter(F.col("known") & F.col("usable")).select(
+        "request_seq", "batch_id", F.lit(loader.source).alias("source"), "city", "requested_date",
+        loader.now.alias("ingestion_timestamp"), envelope_column().alias("raw_payload"))
 
 
 def insert_new_observations(store: Store, requests: DataFrame, responses: DataFrame, cities: DataFrame,
@@ -46,8 +46,8 @@ def insert_new_observations(store: Store, requests: DataFrame, responses: DataFr
 def upsert_observations(store: Store, requests: DataFrame, responses: DataFrame, cities: DataFrame,
                         now: dt.datetime | None = None) -> DataFrame:
     """Rewrite the curated table with the latest valid request replacing each of its keys."""
-    merged = curate.upserted_table(curate.load_candidates(requests, responses, cities),
-                                   store.read("weather_observations"), now_literal(now))
+    candidates = store.stage(curate.load_candidates(requests, responses, cities), "candidates")
+    merged = curate.upserted_table(candidates, store.read("weather_observations"), now_literal(now))
     store.rewrite("weather_observations", merged)
     return store.read("weather_observations")
 
@@ -70,6 +70,34 @@ def enforce_observation_constraints(store: Store, obs: DataFrame) -> DataFrame:
     return checked
 
 
+def enforce_log_constraints(store: Store, now: dt.datetime | None = None) -> DataFrame:
+    """Split raw events, runs and quality results into valid and rejected outputs; count rejects by table, key and reason."""
+    reports = []
+    for name in ("raw_weather_events", "pipeline_runs", "data_quality_results"):
+        rows = store.stage(store.read(name).withColumn("_rid", F.monotonically_increasing_id()), name)
+        checked = store.stage(curate.enforce_constraints(rows, name, now_literal(now)), f"checked_{name}")
+        rejected = checked.filter(F.col("rejected_reason").isNotNull())
+        write_owned(store.spark, checked.filter(F.col("rejected_reason").isNull()).drop("rejected_reason"), f"{store.root}/valid_{name}")
+        write_owned(store.spark, rejected, f"{store.root}/rejected_{name}")
+        key = F.col(curate.TABLE_KEYS[name][0]).cast("string")
+        reports.append(rejected.groupBy(F.lit(name).alias("table_name"), key.alias("row_key"), "rejected_reason").agg(
+            F.count("*").alias("rejected_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def repair_curated_table(store: Store, now: dt.datetime | None = None) -> DataFrame:
+    """Replace the curated table with one that breaks no quality rule, so that old rows no longer fail new loads.
+
+    Stored rows that did not stay go to a quarantine output, repeats included.
+    """
+    obs = store.read("weather_observations")
+    repaired = store.stage(curate.repaired_observations(obs, store.read("raw_weather_events"), now_literal(now)), "repaired")
+    kept = repaired.filter("outcome = 'kept'").select(obs.columns)
+    write_owned(store.spark, obs.exceptAll(kept), f"{store.root}/dropped_weather_observations")
+    store.rewrite("weather_observations", repaired.filter("outcome != 'removed'"))
+    return repaired
+
+
 def quarantine_violations(store: Store, obs: DataFrame) -> DataFrame:
     """Write every stored row breaking a quality rule to a quarantine output."""
     path = f"{store.root}/quarantined_weather_observations"
@@ -87,7 +115,8 @@ def quarantine_invalid_requests(store: Store, requests: DataFrame, cities: DataF
 def raw_event_dedup(store: Store) -> DataFrame:
     """Report raw events stored more than once, then rewrite the raw table with one copy each."""
     report = store.stage(audit.raw_event_dedup(store.read("raw_weather_events")), "raw-dedup")
-    store.rewrite("raw_weather_events", audit.dedup_raw_events(store.read("raw_weather_events")))
+    repeated = report.filter("copies > 1").select("raw_event_id")
+    store.rewrite("raw_weather_events", audit.dedup_raw_events(store.read("raw_weather_events"), repeated))
     return report
 
 

@@ -59,6 +59,15 @@ def write_owned(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parqu
     touch(spark, f"{path.rstrip('/')}/{OWNER_MARKER}")
 
 
+def rename_parts(spark: SparkSession, path: str, ending: str, to: str) -> None:
+    """Give the files just written to ``path`` another ending."""
+    fs, folder = _fs(spark, path)
+    for st in fs.listStatus(folder):
+        name = st.getPath().getName()
+        if name.endswith(ending):
+            fs.rename(st.getPath(), spark._jvm.org.apache.hadoop.fs.Path(folder, name.removesuffix(ending) + to))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.TABLES[name])
 

@@ -31,11 +31,20 @@ def test_csv_dialect_matches_python_csv(spark, workdir):
     for name, value, day in data:
         writer.writerow(["" if name is None else name, "" if value is None else repr(value),
                          "" if day is None else day])
-    # Spark's CSV writer turns a line break inside a quoted field into the CRLF record separator;
-    # the field stays one quoted field, so compare with that single difference spelled out.
-    assert got.decode("utf-8") == buf.getvalue().replace('"line\nbreak"', '"line\r\nbreak"')
-    parsed = list(csv.reader(io.StringIO(got.decode("utf-8"), newline="")))
-    assert [r[0] for r in parsed[1:]] == ["plain", "has,comma", 'say "hi"', "  padded  ", "", "", "line\r\nbreak"]
+    assert got.decode("utf-8") == buf.getvalue()
+
+
+def test_csv_export_counts_rows_and_writes_a_header_without_any(spark, workdir):
+    # A made-up value of two lines, in rows over several part files.
+    df = spark.range(10).selectExpr("id", "'two\\nlines' AS text").repartition(3)
+    assert write_csv(df, f"{workdir}/rows") == 10
+    parts = [open(p, newline="").read() for p in glob.glob(f"{workdir}/rows/part-*.csv")]
+    read = [list(csv.reader(io.StringIO(p, newline=""))) for p in parts]
+    assert all(r[0] == ["id", "text"] for r in read)
+    assert sorted(int(row[0]) for r in read for row in r[1:]) == list(range(10))
+    assert {row[1] for r in read for row in r[1:]} == {"two\nlines"}
+    assert write_csv(df.filter("id < 0"), f"{workdir}/none") == 0
+    assert "".join(open(p, newline="").read() for p in glob.glob(f"{workdir}/none/part-*.csv")) == "id,text\r\n"
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
