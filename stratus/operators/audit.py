@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import sql_snippets as _s
 from stratus.functions.dates import utc_date, valid_iso_date
 from stratus.operators.common import lookup_join, spread
-from stratus.operators.responses import raw_payload_fields
+from stratus.operators.responses import raw_payload_fields, with_usable
 
 
 def run_status_report(runs: DataFrame) -> DataFrame:
@@ -312,7 +312,84 @@ def temperature_revisions_by_age(raw: DataFrame) -> DataFrame:
         F.avg(high).alias("mean_high_change"), F.avg(low).alias("mean_low_change"))
 
 
+def load_throughput_report(load_runs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per load: its requests, the rows they loaded, the time from first start to last finish, and the sum of run times."""
+    def seconds(start, end):
+        return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+
+    return runs.join(load_runs, "batch_id").groupBy("load_id").agg(
+        F.min("started_at").alias("started_at"), F.count("*").alias("requests"),
+        F.sum(F.coalesce("rows_loaded", F.lit(0))).alias("rows_loaded"),
+        seconds(F.min("started_at"), F.max("finished_at")).alias("wall_seconds"),
+        F.coalesce(F.sum(seconds(F.col("started_at"), F.col("finished_at"))), F.lit(0.0)).alias("run_seconds"),
+    ).orderBy("started_at", "load_id")
+
+
+def fetch_attempt_profile(responses: DataFrame, timings: DataFrame) -> DataFrame:
+    """Per attempt number and outcome: fetches, those that a later attempt made good, and how long they took.
+
+    Attempts belong together when they share a request, or a backfill range and day.
+    """
+    by_range, alone = F.col("request_seq").isNull(), F.col("request_seq").isNull() & F.col("range_id").isNull()
+    request = F.struct("request_seq", F.when(by_range, F.struct("range_id", "requested_date")).alias("day"),
+                       F.when(alone, F.col("response_id")).alias("response"))
+    timed_out = F.lower("error").contains("timed out")
+    outcome = F.when(F.col("usable"), "usable").when(timed_out, "timeout").otherwise("failed")
+    fetches = with_usable(spread(responses)).select(
+        "response_id", "fetched_at", request.alias("request"), outcome.alias("outcome")).dropDuplicates(["response_id"])
+    attempts = fetches.withColumn("attempt", F.row_number().over(
+        Window.partitionBy("request").orderBy("fetched_at", "response_id")))
+    last_usable = F.max(F.when(F.col("outcome") == "usable", F.col("attempt"))).over(Window.partitionBy("request"))
+    recovered = (F.col("outcome") != "usable") & (F.col("attempt") < F.col("last_usable"))
+
+    def at_rank(share: float):
+        return F.expr(f"CAST(percentile_disc({share}) WITHIN GROUP (ORDER BY duration_ms) AS BIGINT)")
+
+    return attempts.withColumn("last_usable", last_usable).join(timings, "response_id", "left").groupBy("attempt", "outcome").agg(
+        F.count("*").alias("fetches"), F.count_if(recovered).alias("recovered"), at_rank(0.5).alias("p50_ms"),
+        at_rank(0.95).alias("p95_ms"), F.max("duration_ms").alias("max_ms"))
+
+
 # Reference SQL (DuckDB) for the audits above.
+CITY_COVERAGE_CALENDAR_SQL = f"""
+WITH r AS (SELECT city, {_s.valid_date('start_date')} AS a, {_s.valid_date('end_date')} AS b FROM ranges),
+d AS (SELECT DISTINCT city, CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM r WHERE a <= b)
+SELECT city, day, CASE
+    WHEN EXISTS (SELECT 1 FROM weather_observations o
+                 WHERE o.source = 'Open-Meteo' AND o.city = d.city AND o.observation_date = d.day) THEN 'stored'
+    WHEN EXISTS (SELECT 1 FROM pipeline_runs p WHERE p.status = 'FAILED' AND p.city = d.city
+                 AND p.requested_date = strftime(d.day, '%Y-%m-%d')) THEN 'failed'
+    ELSE 'pending' END AS coverage
+FROM d
+"""
+
+LOAD_THROUGHPUT_REPORT_SQL = """
+SELECT load_id, min(started_at) AS started_at, CAST(count(*) AS BIGINT) AS requests,
+       CAST(sum(COALESCE(rows_loaded, 0)) AS BIGINT) AS rows_loaded,
+       epoch(max(finished_at)) - epoch(min(started_at)) AS wall_seconds,
+       COALESCE(sum(epoch(finished_at) - epoch(started_at)), 0) AS run_seconds
+FROM pipeline_runs JOIN load_runs USING (batch_id) GROUP BY load_id ORDER BY started_at, load_id
+"""
+
+FETCH_ATTEMPT_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses),
+k AS (SELECT response_id, fetched_at, error,
+             CASE WHEN request_seq IS NOT NULL THEN 'request ' || request_seq
+                  WHEN range_id IS NOT NULL THEN 'range ' || range_id || COALESCE(' ' || requested_date, '')
+                  ELSE 'response ' || response_id END AS request,
+             COALESCE(status_code = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END,
+                      false) AS usable FROM d),
+a AS (SELECT *, row_number() OVER (PARTITION BY request ORDER BY fetched_at, response_id) AS attempt FROM k),
+l AS (SELECT *, max(CASE WHEN usable THEN attempt END) OVER (PARTITION BY request) AS last_usable FROM a)
+SELECT CAST(attempt AS INTEGER) AS attempt,
+       CASE WHEN usable THEN 'usable' WHEN contains(lower(error), 'timed out') THEN 'timeout' ELSE 'failed' END AS outcome,
+       CAST(count(*) AS BIGINT) AS fetches,
+       CAST(count(*) FILTER (WHERE NOT usable AND attempt < last_usable) AS BIGINT) AS recovered,
+       quantile_disc(duration_ms, 0.5) AS p50_ms, quantile_disc(duration_ms, 0.95) AS p95_ms, max(duration_ms) AS max_ms
+FROM l LEFT JOIN fetch_timings USING (response_id) GROUP BY 1, 2
+"""
+
 RUN_STATUS_REPORT_SQL = f"""
 SELECT {_s.utc_date('started_at')} AS run_date, run_type, status, CAST(count(*) AS BIGINT) AS runs,
        CAST(sum(COALESCE(rows_loaded, 0)) AS BIGINT) AS rows_loaded

@@ -1,8 +1,7 @@
 """Learned models and clustering over the stored tables, trained and scored with Spark ML.
 
-* ``next_day_high_forecast``: a linear model of a city's next high from its latest earlier
-  observation (value and age), the season, and the city's monthly climatology (learned on the
-  training period only). Scored on a later, held-out period against two naive forecasts.
+* ``next_day_high_forecast``: a linear model of a city's next high from the high of the day before and
+  what is usual for the city and season. Days of a later period are held out to score it.
 * ``null_response_risk``: a logistic model of the chance that a usable response carries null
   temperatures, from the request's age at fetch time, the fetch hour and the city's history.
 * ``city_climate_clusters``: k-means (Lloyd's algorithm) on 12-month temperature profiles with
@@ -27,6 +26,8 @@ from stratus.operators.responses import latest_parsed_response
 from stratus.session import shared_work_dir
 
 TEST_SHARE = 0.2
+#: A forecast model is fitted to at least this many examples.
+LEAST_EXAMPLES = 30
 
 
 def _time_cutoff(df: DataFrame, col: str, share: float = TEST_SHARE):
@@ -40,20 +41,10 @@ def _season(d) -> list:
     return [F.sin(angle).alias("season_sin"), F.cos(angle).alias("season_cos")]
 
 
-def forecast_examples(obs: DataFrame) -> DataFrame:
-    """One example per city-day with a high: the target, the latest earlier high and its age, the season."""
-    highs = obs.filter(F.col("high_temperature_f").isNotNull()).groupBy("city", "observation_date").agg(
-        F.avg("high_temperature_f").alias("actual_high_f"))
-    # One row per city-day, so a city's partition holds at most one row per calendar day.
-    w = Window.partitionBy("city").orderBy("observation_date")
-    ex = highs.select(
-        "city", F.col("observation_date").alias("target_date"), "actual_high_f",
-        F.lag("actual_high_f").over(w).alias("last_high_f"),
-        F.lag("observation_date").over(w).alias("last_date"),
-    ).filter(F.col("last_high_f").isNotNull())
-    return ex.select(
-        "*", F.datediff("target_date", "last_date").alias("gap_days"),
-        F.month("target_date").alias("month"), *_season(F.col("target_date")))
+def city_day_highs(obs: DataFrame) -> DataFrame:
+    """The mean high of each city and day that has one."""
+    return obs.filter(F.col("high_temperature_f").isNotNull() & F.col("observation_date").isNotNull()).groupBy(
+        "city", F.col("observation_date").alias("day")).agg(F.avg("high_temperature_f").alias("high_f"))
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -62,38 +53,41 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _predict(rows: DataFrame, examples: DataFrame, features: list[str], output: str, fallback: str) -> DataFrame:
+    """rows with a linear model of high_f in column output; with too few examples, fallback stands in for it."""
+    if examples.limit(LEAST_EXAMPLES).count() < LEAST_EXAMPLES:
+        return rows.withColumn(output, F.col(fallback))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = LinearRegression(labelCol="high_f", predictionCol=output, regParam=0.01).fit(assembler.transform(examples))
+    return model.transform(assembler.transform(rows)).drop("features")
+
+
 def next_day_high_forecast(obs: DataFrame) -> DataFrame:
-    """Per city and split: forecasts made, model error, and the errors of two naive forecasts."""
-    ex = _materialise(forecast_examples(obs))
-    cutoff = _time_cutoff(ex, "target_date")
-    ex = ex.withColumn("split", F.when(F.unix_date("target_date") > F.lit(cutoff), F.lit("test"))
-                       .otherwise(F.lit("train")))
-    train = ex.filter(F.col("split") == "train")
-    clim = train.groupBy("city", "month").agg(F.avg("actual_high_f").alias("clim_city_month"))
-    city_mean = train.groupBy("city").agg(F.avg("actual_high_f").alias("clim_city"))
-    overall = train.agg(F.avg("actual_high_f")).first()[0] or 0.0
-    feats = _materialise(ex.join(clim, ["city", "month"], "left").join(city_mean, "city", "left").select(
-        "*",
-        F.coalesce("clim_city_month", "clim_city", F.lit(overall)).alias("climatology_f"),
-        (F.lit(1.0) / F.col("gap_days")).alias("recency"),
-        (F.col("last_high_f") / F.col("gap_days")).alias("recent_high"),
-    ))
-    assembler = VectorAssembler(
-        inputCols=["last_high_f", "recency", "recent_high", "season_sin", "season_cos", "climatology_f"],
-        outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(labelCol="actual_high_f", regParam=0.01)]).fit(
-        feats.filter(F.col("split") == "train"))
-    scored = model.transform(feats).select(
-        "city", "split", "target_date", "actual_high_f",
-        F.col("prediction").alias("predicted_high_f"), "last_high_f", "climatology_f")
-    err = F.col("predicted_high_f") - F.col("actual_high_f")
-    return scored.groupBy("city", "split").agg(
-        F.count("*").alias("forecasts"),
-        F.avg(F.abs(err)).alias("mae_f"),
-        F.sqrt(F.avg(err * err)).alias("rmse_f"),
-        F.avg(F.abs(F.col("last_high_f") - F.col("actual_high_f"))).alias("persistence_mae_f"),
-        F.avg(F.abs(F.col("climatology_f") - F.col("actual_high_f"))).alias("climatology_mae_f"),
-    )
+    """For the day after each city-day with a high: the forecast, and the actual high where there is one.
+
+    The models learn from the first four fifths of days; later ones are ``held_out``. ``last_high_f`` (the day
+    before) and ``usual_high_f`` (the city's mean and the season) are naive forecasts to compare with. A high
+    that is learnt from is left out of its own city's mean.
+    """
+    highs = _materialise(city_day_highs(obs))
+    cutoff = F.lit(_time_cutoff(highs, "day")).cast("int")
+    learnt = F.coalesce(F.unix_date("day") <= cutoff, F.lit(False)) & F.col("high_f").isNotNull()
+    history = highs.filter(learnt).groupBy("city").agg(F.sum("high_f").alias("total"), F.count("*").alias("days"))
+    overall = highs.filter(learnt).agg(F.avg("high_f")).first()[0] or 0.0
+
+    def described(rows: DataFrame) -> DataFrame:
+        # Five days at the overall mean steady the mean of a city with few days.
+        total = F.coalesce("total", F.lit(0.0)) - F.when(learnt, F.col("high_f")).otherwise(0.0) + 5 * overall
+        days = F.coalesce("days", F.lit(0)) - learnt.cast("int") + 5
+        return rows.join(history, "city", "left").select(*rows.columns, (total / days).alias("city_mean_f"), *_season(F.col("day")))
+
+    next_days = highs.select("city", F.date_add("day", 1).alias("day"), F.col("high_f").alias("last_high_f")).join(
+        highs, ["city", "day"], "left")
+    usual = _materialise(_predict(described(next_days), described(highs).filter(learnt),
+                                  ["city_mean_f", "season_sin", "season_cos"], "usual_high_f", fallback="city_mean_f"))
+    found = _predict(usual, usual.filter(learnt), ["usual_high_f", "last_high_f"], "forecast_high_f", fallback="last_high_f")
+    return found.select("city", F.col("day").alias("forecast_date"), "forecast_high_f", F.col("high_f").alias("actual_high_f"),
+                        "last_high_f", "usual_high_f", (F.unix_date("day") > cutoff).alias("held_out"))
 
 
 def null_risk_examples(requests: DataFrame, responses: DataFrame, cities: DataFrame) -> DataFrame:

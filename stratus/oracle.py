@@ -46,6 +46,9 @@ ORACLE_SQL: dict[str, str] = {
     "raw_event_dedup": audit.RAW_EVENT_DEDUP_SQL,
     "interrupted_run_recovery": audit.INTERRUPTED_RUN_RECOVERY_SQL,
     "wasted_fetch_report": audit.WASTED_FETCH_REPORT_SQL,
+    "city_coverage_calendar": audit.CITY_COVERAGE_CALENDAR_SQL,
+    "load_throughput_report": audit.LOAD_THROUGHPUT_REPORT_SQL,
+    "fetch_attempt_profile": audit.FETCH_ATTEMPT_PROFILE_SQL,
     "rolling_7day_temperature": climate.ROLLING_7DAY_TEMPERATURE_SQL,
     "daily_temperature_anomaly": climate.DAILY_TEMPERATURE_ANOMALY_SQL,
     "missing_observation_days": climate.MISSING_OBSERVATION_DAYS_SQL,

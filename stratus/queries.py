@@ -77,6 +77,14 @@ def daily_weather_load(spark, folder):
         _t(spark, folder, "cities"))
 
 
+def load_and_publish(spark, folder):
+    from stratus.plans.publish import load_and_publish
+
+    return load_and_publish(
+        _store(spark, folder, "publish"), _t(spark, folder, "requests"), _t(spark, folder, "responses"),
+        _t(spark, folder, "cities"))
+
+
 def weather_backfill(spark, folder):
     return backfill_plan.run_backfill(
         _store(spark, folder, "backfill"), _t(spark, folder, "ranges"), _t(spark, folder, "responses"),
@@ -111,6 +119,14 @@ def enforce_observation_constraints(spark, folder):
         _store(spark, folder, "constraints"), _t(spark, folder, "weather_observations"))
 
 
+def enforce_log_constraints(spark, folder):
+    return rewrite.enforce_log_constraints(_store(spark, folder, "log-constraints"))
+
+
+def repair_curated_table(spark, folder):
+    return rewrite.repair_curated_table(_store(spark, folder, "repair"))
+
+
 def raw_event_dedup(spark, folder):
     return rewrite.raw_event_dedup(_store(spark, folder, "raw-dedup"))
 
@@ -259,6 +275,22 @@ def source_priority_merge(spark, folder):
     return rewrite.source_priority_merge(_t(spark, folder, "weather_observations"))
 
 
+def city_coverage_calendar(spark, folder):
+    return audit.city_coverage_calendar(*[_t(spark, folder, n) for n in ("ranges", "weather_observations", "pipeline_runs")])
+
+
+def temperature_revisions_by_age(spark, folder):
+    return audit.temperature_revisions_by_age(_t(spark, folder, "raw_weather_events"))
+
+
+def load_throughput_report(spark, folder):
+    return audit.load_throughput_report(_t(spark, folder, "load_runs"), _t(spark, folder, "pipeline_runs"))
+
+
+def fetch_attempt_profile(spark, folder):
+    return audit.fetch_attempt_profile(_t(spark, folder, "responses"), _t(spark, folder, "fetch_timings"))
+
+
 # -- climate analytics -------------------------------------------------------------------
 def rolling_7day_temperature(spark, folder):
     return climate.rolling_7day_temperature(_t(spark, folder, "weather_observations"))

@@ -68,6 +68,8 @@ DATA_QUALITY_RESULTS = _schema(
     "check_id bigint, batch_id string, check_name string, status string, failed_count bigint, "
     "details string, checked_at timestamp"
 )
+LOAD_RUNS = _schema("batch_id string, load_id bigint")
+FETCH_TIMINGS = _schema("response_id bigint, duration_ms bigint")
 
 TABLES: dict[str, T.StructType] = {
     "cities": CITIES,
@@ -78,6 +80,8 @@ TABLES: dict[str, T.StructType] = {
     "weather_observations": WEATHER_OBSERVATIONS,
     "pipeline_runs": PIPELINE_RUNS,
     "data_quality_results": DATA_QUALITY_RESULTS,
+    "load_runs": LOAD_RUNS,
+    "fetch_timings": FETCH_TIMINGS,
 }
 
 # Stored tables a load appends to.

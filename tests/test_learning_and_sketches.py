@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stratus import queries
+from stratus.operators import learning
 from tests.conftest import sf
 
 
@@ -106,15 +107,23 @@ def test_city_climate_clusters_match_brute_force(spark, folder):
 
 
 def test_next_day_forecast_beats_naive_forecasts_on_held_out_days(spark):
-    scores = queries.next_day_high_forecast(spark, sf("sf0.1")).collect()
-    test = [r for r in scores if r.split == "test"]
-    n = sum(r.forecasts for r in test)
-    assert n > 100
-    mae = sum(r.mae_f * r.forecasts for r in test) / n
-    persistence = sum(r.persistence_mae_f * r.forecasts for r in test) / n
-    climatology = sum(r.climatology_mae_f * r.forecasts for r in test) / n
-    assert mae < persistence
-    assert mae <= climatology * 1.02
+    rows = queries.next_day_high_forecast(spark, sf("sf0.1")).toPandas()
+    highs = table("sf0.1", "weather_observations").dropna(subset=["high_temperature_f"])
+    assert len(rows) == len(highs[["city", "observation_date"]].drop_duplicates())
+    assert rows["forecast_high_f"].notna().all()
+    scored = rows[rows["held_out"] & rows["actual_high_f"].notna()]
+    assert len(scored) > 100
+    error = {c: (scored[c] - scored["actual_high_f"]).abs().mean() for c in ["forecast_high_f", "last_high_f", "usual_high_f"]}
+    assert error["forecast_high_f"] < min(error["last_high_f"], error["usual_high_f"]), error
+
+
+def test_next_day_forecast_with_little_to_learn_from_repeats_the_last_high(spark):
+    # Made-up highs of two days.
+    obs = spark.sql("SELECT 'A' AS city, DATE'2026-01-01' AS observation_date, 50D AS high_temperature_f "
+                    "UNION ALL SELECT 'A', DATE'2026-01-02', 60D")
+    got = {str(r.forecast_date): (r.forecast_high_f, r.actual_high_f) for r in learning.next_day_high_forecast(obs).collect()}
+    assert got == {"2026-01-02": (50.0, 60.0), "2026-01-03": (60.0, None)}
+    assert learning.next_day_high_forecast(obs.filter("city = 'B'")).count() == 0
 
 
 def _auc(labels, scores):
