@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 # A lookup side is broadcast only when its row count is at most this; otherwise a shuffle join.
 BROADCAST_MAX_ROWS = 1_000_000
-# Running sums split the order key into key ranges of about RUNNING_SUM_ROWS rows each (at
-# least RUNNING_SUM_MIN_BUCKETS ranges, for parallelism, and at most RUNNING_SUM_MAX_BUCKETS).
-# The per-range offsets are the only broadcast side: at most RUNNING_SUM_MAX_BUCKETS rows of a
-# few longs (about 32 MB), a bound that holds whatever the data size.
-RUNNING_SUM_ROWS = 2_000_000
-RUNNING_SUM_MIN_BUCKETS = 4096
-RUNNING_SUM_MAX_BUCKETS = 1 << 20
+# Running sums cut the rows into this many key ranges of about equal row count. The starts of the
+# ranges and their offsets are small tables of at most this many rows, whatever the data size.
+RUNNING_SUM_RANGES = 4096
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
@@ -23,31 +19,43 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     return left.join(F.broadcast(right) if small else right, on, how)
 
 
+def _constants(values: list, kind: str) -> Column:
+    """An array of constants as one small expression; thousands of literals would slow planning."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def range_starts(order_col: str, ranges: int = RUNNING_SUM_RANGES) -> Column:
+    """Aggregate: the keys that start the second and later of ``ranges`` key ranges of about equal row count."""
+    if ranges == 1:
+        return F.lit(None)
+    return F.percentile_approx(order_col, _constants([k / ranges for k in range(1, ranges)], "double"), 10 * ranges)
+
+
+def key_range(order_col: str, starts: list[int]) -> Column:
+    """The range a key lies in: how many of the ascending ``starts`` are at most the key, by binary search."""
+    if not starts:
+        return F.lit(0)
+    known = _constants(starts, "bigint")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= len(starts)) & (F.get(known, at + step - 1) <= F.col(order_col)), at + step).otherwise(at))
+
+
 def running_sums(df: DataFrame, order_col: str, value_cols: list[str],
-                 buckets: int | None = None, prefix: str = "cum_",
-                 bounds: tuple[int, int, int] | None = None) -> DataFrame:
+                 ranges: int = RUNNING_SUM_RANGES, prefix: str = "cum_",
+                 starts: list[int] | None = None) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows whose ``order_col`` is at most this row's.
 
-    ``order_col`` must be a unique long. Rows are split into contiguous key ranges (sized from
-    the row count unless ``buckets`` is given): a window runs inside each range in parallel,
+    ``order_col`` must be a unique long. Rows are split into contiguous key ranges of about equal
+    row count, however unevenly the keys are spread: a window runs inside each range in parallel,
     and each range's offset comes from the totals of the ranges before it (a bounded table,
     broadcast). No step puts all rows in one partition.
 
-    ``bounds`` (least and greatest key, row count; an upper bound on the count is fine) saves
-    the pass that would otherwise compute them, when the caller already knows them.
+    ``starts`` (the result of :func:`range_starts`) saves the pass that would otherwise find them.
     """
-    if bounds is None:
-        row = df.agg(F.min(order_col), F.max(order_col), F.count("*")).first()
-        bounds = (row[0], row[1], row[2]) if row is not None else (None, None, 0)
-    if bounds[0] is None:
-        return df.select("*", *[F.lit(0).cast("long").alias(prefix + c) for c in value_cols])
-    lo, hi, n = int(bounds[0]), int(bounds[1]), int(bounds[2])
-    if buckets is None:
-        wanted = -(-n // RUNNING_SUM_ROWS)
-        buckets = min(RUNNING_SUM_MAX_BUCKETS, max(RUNNING_SUM_MIN_BUCKETS, wanted))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    tagged = df.withColumn("_bucket", bucket)
+    if starts is None:
+        starts = df.agg(range_starts(order_col, ranges)).first()[0]
+    tagged = df.withColumn("_bucket", key_range(order_col, starts or []))
     inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     for c in value_cols:
         tagged = tagged.withColumn("_in_" + c, F.sum(F.col(c).cast("long")).over(inside))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions.payload import EARLY, LATE, TRANSPORT
 from stratus.functions.urls import forecast_url
-from stratus.operators.common import running_sums
+from stratus.operators.common import range_starts, running_sums
 from stratus.operators.intake import attach_city_coordinates
 from stratus.operators.quality import R_ORDER, R_PRECIP, rule_counts
 from stratus.operators.responses import envelope_column, with_parsed_payload, with_usable
@@ -138,7 +138,7 @@ def prior_rule_counts(prior_obs: DataFrame) -> dict[str, int]:
 
 
 def with_quality(decided: DataFrame, prior_counts: dict[str, int], scope: str = "table",
-                 seq_bounds: tuple[int, int, int] | None = None) -> DataFrame:
+                 seq_starts: list[int] | None = None) -> DataFrame:
     """Final status, rows_loaded, error and the five failed counts of every request.
 
     With ``scope="table"`` (the default) the rules count over the whole curated table as it
@@ -156,7 +156,7 @@ def with_quality(decided: DataFrame, prior_counts: dict[str, int], scope: str =
         cum = marked.withColumn("cum_v_order", F.col("v_order")).withColumn("cum_v_precip", F.col("v_precip"))
         prior_counts = {name: 0 for name in schemas.RULE_NAMES}
     else:
-        cum = running_sums(marked, "load_seq", ["v_order", "v_precip"], bounds=seq_bounds)
+        cum = running_sums(marked, "load_seq", ["v_order", "v_precip"], starts=seq_starts)
     counts = {name: F.lit(prior_counts[name]).cast("long") for name in schemas.RULE_NAMES}
     counts[R_ORDER] = counts[R_ORDER] + F.col("cum_v_order")
     counts[R_PRECIP] = counts[R_PRECIP] + F.col("cum_v_precip")
@@ -273,9 +273,8 @@ class Loader:
     def finish(self, reqs: DataFrame, parsed: DataFrame, open_first: bool) -> LoadResult:
         """Land raw, decide, stage outcomes, then append observations, quality rows and closings."""
         bounds = parsed.agg(F.min("load_seq"), F.min("observation_date"), F.max("observation_date"),
-                            F.max("load_seq"), F.count("*")).first()
+                            range_starts("load_seq")).first()
         min_seq = int(bounds[0]) if bounds[0] is not None else 0
-        seq_bounds = (bounds[0], bounds[3], bounds[4])
         if not open_first:
             self.open_runs(reqs)
         self.land_raw(parsed, min_seq)
@@ -285,7 +284,7 @@ class Loader:
         counts = prior_rule_counts(prior) if self.quality_scope == "table" else {}
         date_range = (bounds[1], bounds[2]) if bounds[1] is not None else None
         outcomes = self.store.stage(
-            with_quality(decide(parsed, prior, self.source, date_range), counts, self.quality_scope, seq_bounds),
+            with_quality(decide(parsed, prior, self.source, date_range), counts, self.quality_scope, bounds[3]),
             "outcomes")
         self.append_observations(outcomes)
         self.append_quality(outcomes, min_seq)
