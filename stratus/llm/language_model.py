@@ -4,6 +4,10 @@ The model predicts each word in two steps: its class, then the word within it. F
 classes of equal size and the network predicts both steps. Every other word is in a class named by its
 first letters, and within it has the share that its count in all training text gives it. So the network
 stays small, while every word counted anywhere has its own probability.
+
+The network starts from the counts of all training text and a few passes over a small sample. Then it reads
+all training text once, in turns: in each turn, every task learns from its own texts, and what they learnt
+is averaged.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ FREQUENT = CLASSES * CLASS_WORDS
 SHARED_WORDS = 250_000
 #: Tokens whose class probabilities are held at a time.
 WINDOW_TOKENS = 32_768
+#: Turns in which all training text is read, and the learning rate of the first; it falls evenly.
+TURNS, TURN_RATE = 4, 0.004
+#: Rows of the groups in which the weights of all tasks are averaged.
+WEIGHT_PARTS = 64
 END = np.uint64(1)
 
 
@@ -66,6 +74,7 @@ class Vocabulary:
     total: int
     distinct: int
     log_kind_totals: np.ndarray  # of what divides a rare word's count, by kind
+    symbol_counts: np.ndarray  # in all text, by symbol
 
     def look_up(self, words: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of words, and their counts, or -1 where the count isn't shared."""
@@ -91,7 +100,8 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     all_words, distinct = (int(x) for x in totals.sum(axis=0))
     np.subtract.at(totals, shared["kind"].to_numpy()[:FREQUENT], np.c_[n, np.ones(len(n))][:FREQUENT])
     order = np.argsort(words)
-    return Vocabulary(words[order], n[order], symbols[order], all_words, distinct, np.log(totals[:, 0] + 0.5 * (totals[:, 1] + 1)))
+    by_symbol = np.r_[n[:FREQUENT], np.zeros(max(0, FREQUENT - len(n))), totals[:, 0]]
+    return Vocabulary(words[order], n[order], symbols[order], all_words, distinct, np.log(totals[:, 0] + 0.5 * (totals[:, 1] + 1)), by_symbol)
 
 
 @dataclass
@@ -159,38 +169,106 @@ def log_probabilities(net: Network, states: np.ndarray, symbols: np.ndarray, gra
     return result, slopes
 
 
-def fit(symbols: np.ndarray, end: int, units: int = 16, rows: int = 64, length: int = 24, updates: int = 500,
+def _update(net: Network, optimiser: Adam, steps: np.ndarray, wanted: np.ndarray, state: np.ndarray | None) -> np.ndarray:
+    """Learn to tell the wanted symbols after the steps; returns the states after the last one."""
+    kept: list = []
+    states = read(net.inputs, net.update, net.candidate, steps, state, kept)
+    grads = [np.zeros_like(p) for p in net.parts()]
+    _, slopes = log_probabilities(net, states.reshape(-1, states.shape[2]), wanted.ravel(), grads, 1 / wanted.size)
+    learn(net.update, net.candidate, steps, kept, slopes.reshape(states.shape), tuple(grads[:3]))
+    optimiser.step(grads)
+    return states[-1].copy()
+
+
+def _side_by_side(symbols: np.ndarray, end: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """A run of symbols cut into rows, which become columns, and the symbol before each.
+
+    The last row is filled up from the start of the run, so that no symbol is left out.
+    """
+    ahead = np.resize(symbols, (rows, -(-len(symbols) // rows))).T
+    return np.concatenate([np.full((1, rows), end), ahead[:-1]]), ahead
+
+
+def fit(symbols: np.ndarray, end: int, symbol_counts: np.ndarray, units: int = 16, rows: int = 64, length: int = 24, updates: int = 500,
         rate: float = 0.01, seed: int = 6) -> Network:
-    """Train on one long run of symbols, cut into rows that are read side by side.
+    """A network whose classes and words start with the shares that symbol_counts gives them, trained on one run of symbols.
 
     Gradients reach back length steps; the states themselves are carried on from window to window.
     """
     net = new_network(units, np.random.default_rng(seed))
-    shares = np.bincount(symbols, minlength=FREQUENT + KINDS) + 0.5
+    shares = symbol_counts + 0.5
     by_class = np.r_[shares[:FREQUENT].reshape(CLASSES, -1).sum(axis=1), shares[FREQUENT:]]
     net.by_class[-1] = np.log(by_class / by_class.sum())
     net.by_word[:, -1] = np.log(shares[:FREQUENT].reshape(CLASSES, -1) / by_class[:CLASSES, None])
-    width = len(symbols) // rows
-    if width < 2:
+    if len(symbols) < 2 * rows:
         return net
-    ahead = symbols[:width * rows].reshape(rows, width).T
-    behind = np.concatenate([np.full((1, rows), end), ahead[:-1]])
+    behind, ahead = _side_by_side(symbols, end, rows)
     optimiser = Adam(net.parts(), rate, updates)
     at, state = 0, None
     for _ in range(updates):
-        if at >= width:
+        if at >= len(ahead):
             at, state = 0, None
-        steps, wanted = behind[at:at + length], ahead[at:at + length]
-        kept: list = []
-        states = read(net.inputs, net.update, net.candidate, steps, state, kept)
-        grads = [np.zeros_like(p) for p in net.parts()]
-        _, slopes = log_probabilities(net, states.reshape(-1, units), wanted.ravel(), grads, 1 / wanted.size)
-        learn(net.update, net.candidate, steps, kept, slopes.reshape(states.shape), tuple(grads[:3]))
-        optimiser.step(grads)
-        at, state = at + length, states[-1].copy()
+        state = _update(net, optimiser, behind[at:at + length], ahead[at:at + length], state)
+        at += length
     return net
 
 
+def read_symbols(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The symbols of all texts, each text in one of the turns: turn and symbols (16-bit numbers)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words, kinds, sizes = tokens(part["text"])
+                symbols = vocabulary.look_up(words, kinds)[0].astype(np.int16)
+                turn = np.repeat(np.arange(len(sizes)) % TURNS, sizes)
+                runs = [symbols[turn == k].tobytes() for k in range(min(TURNS, len(sizes)))]
+                yield pa.record_batch([pa.array(np.arange(len(runs), dtype=np.int32)), pa.array(runs, pa.binary())], ["turn", "symbols"])
+
+    return documents.select("text").mapInArrow(run, "turn int, symbols binary")
+
+
+def learn_turn(net: Network, symbols: DataFrame, end: int, rate: float, rows: int = 256, length: int = 24) -> Network:
+    """The network after each task has trained it on all of its symbols, and the tasks' weights were averaged.
+
+    A task counts by how often it met what a weight is for, so that words and classes found in few tasks are
+    learnt as well as others.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Network(*(p.copy() for p in net.parts()))
+        optimiser = Adam(own.parts(), rate, 1 << 60)
+        met = np.zeros(FREQUENT + KINDS)
+        for batch in batches:
+            for found in batch["symbols"]:
+                found = np.frombuffer(found.as_buffer(), np.int16).astype(np.int64)
+                met += np.bincount(found, minlength=len(met))
+                behind, ahead = _side_by_side(found, end, rows)
+                state = None
+                for at in range(0, len(ahead), length):
+                    state = _update(own, optimiser, behind[at:at + length], ahead[at:at + length], state)
+        if met.any():
+            by_class = met[:FREQUENT].reshape(CLASSES, -1).sum(axis=1)
+            times = [met[:, None], met.sum(), met.sum(), met.sum(), by_class[:, None, None]]
+            counts = np.concatenate([np.broadcast_to(n, p.shape).ravel() for n, p in zip(times, own.parts(), strict=True)])
+            weights = counts * np.concatenate([p.ravel() for p in own.parts()])
+            yield pa.record_batch([pa.array(np.arange(WEIGHT_PARTS, dtype=np.int32))] + [
+                pa.array([x.tobytes() for x in np.array_split(values, WEIGHT_PARTS)], pa.binary()) for values in (counts, weights)],
+                ["part", "counts", "weights"])
+
+    def add(group: pa.Table) -> pa.Table:
+        sums = [sum(np.frombuffer(x.as_buffer()) for x in group[name]).tobytes() for name in ("counts", "weights")]
+        return pa.table({"part": group["part"][:1], "counts": pa.array(sums[:1], pa.binary()), "weights": pa.array(sums[1:], pa.binary())})
+
+    schema = "part int, counts binary, weights binary"
+    learnt = sorted(symbols.select("symbols").mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect())
+    if not learnt:
+        return net
+    counts, weights = (np.frombuffer(b"".join(r[name] for r in learnt)) for name in ("counts", "weights"))
+    before = np.concatenate([p.ravel() for p in net.parts()])
+    after = np.where(counts > 0, weights / np.maximum(counts, 1), before).astype(np.float32)
+    edges = np.cumsum([p.size for p in net.parts()])[:-1]
+    return Network(*(x.reshape(p.shape) for x, p in zip(np.split(after, edges), net.parts(), strict=True)))
+
+
 def score_symbols(net: Network, symbols: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
     """Log-probability of each text's symbols, read from first to last; counts is their number per text.
 
@@ -219,8 +297,8 @@ def score_symbols(net: Network, symbols: np.ndarray, counts: np.ndarray, end: in
 def score_documents(spark: SparkSession, documents: DataFrame, learn_from: Column, sample: int = 1500) -> DataFrame:
     """Log10-probability of every whole text under the model (score) and under word counts alone (base_score).
 
-    Word counts are taken over all documents for which learn_from, a condition on doc_id, holds; the network
-    is trained on about sample of them. A text's tokens are its words, with A-Z lower-cased, and one end.
+    Word counts are taken over all documents for which learn_from, a condition on doc_id, holds, and the network
+    is trained on all of them, after a start on about sample of them. A text's tokens are its words, with A-Z lower-cased, and one end.
     base_score adds log10((c + 0.5) / (N + 0.5 (V + 1))) per token, for c occurrences of it among the N tokens,
     V of them distinct, learnt from. Also returns n_tokens, n_known (tokens with c > 0) and train_tokens (N).
 
@@ -231,10 +309,14 @@ def score_documents(spark: SparkSession, documents: DataFrame, learn_from: Colum
     vocabulary = read_vocabulary(counts)
     texts, _ = labelled_sample(documents, documents.filter(learn_from).select("doc_id", F.lit(1).alias("label")), sample)
     if not len(vocabulary.words):
-        vocabulary = Vocabulary(np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int64), 0, 0, vocabulary.log_kind_totals)
+        vocabulary = Vocabulary(np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int64), 0, 0,
+                                vocabulary.log_kind_totals, vocabulary.symbol_counts)
     end = int(vocabulary.look_up(np.array([END]), np.zeros(1, np.int64))[0][0])
     found = [vocabulary.look_up(*tokens(part["text"])[:2])[0] for b in texts.to_batches() for part in slices(b)]
-    net = fit(np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64), end)
+    net = fit(np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64), end, vocabulary.symbol_counts)
+    symbols = stored(spark, read_symbols(documents.filter(learn_from), vocabulary), "symbols")
+    for turn in range(TURNS):
+        net = learn_turn(net, symbols.filter(F.col("turn") == turn), end, TURN_RATE * (1 - turn / TURNS))
     log_total = np.log(vocabulary.total + 0.5 * (vocabulary.distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

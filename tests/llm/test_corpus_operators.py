@@ -16,7 +16,7 @@ from stratus.llm.components import connected_components
 from stratus.llm.fingerprints import fingerprint, likeness, with_next_row
 from stratus.llm import fingerprints
 from stratus.llm.jaccard_join import jaccard_groups, link_sets
-from stratus.llm.language_model import score_documents
+from stratus.llm.language_model import count_words, fit, learn_turn, read_symbols, read_vocabulary, score_documents, score_symbols
 from stratus.llm.neighbours import nearest_neighbours
 
 
@@ -135,3 +135,19 @@ def test_likelihoods_follow_counts_and_beat_them(spark, documents):
         assert (found[k].n_tokens, found[k].train_tokens) == (len(words), total)
     held_out = [k for k in range(300) if k % 5 == 1]
     assert sum(found[k].score for k in held_out) > 0.5 * sum(found[k].base_score for k in held_out)
+
+
+def test_the_network_learns_from_all_text_without_a_sample(spark):
+    # Texts made up for the test: after each word only one other follows.
+    rows = [(k, " ".join(f"n{(k + j) % 30}" for j in range(60))) for k in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_documents(spark, frame, F.lit(True), sample=0).agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 1.02 * found[1]
+    vocabulary = read_vocabulary(count_words(frame))
+    symbols = read_symbols(frame, vocabulary).cache()
+    assert sum(len(r.symbols) for r in symbols.collect()) == 2 * 61 * len(rows)
+    start = fit(np.zeros(0, np.int64), 0, vocabulary.symbol_counts)
+    run = np.frombuffer(symbols.first().symbols, np.int16).astype(np.int64)
+    net = learn_turn(start, symbols, 0, 0.02, rows=8)
+    before, after = (score_symbols(n, run, np.array([len(run)]), 0)[0] for n in (start, net))
+    assert after > 0.7 * before
