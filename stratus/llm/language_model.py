@@ -84,14 +84,20 @@ class Vocabulary:
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Collect the shared part of the counts: at most SHARED_WORDS words and one row per kind and per small count."""
+    """Collect the shared part of the counts: at most SHARED_WORDS words and one row per kind and per small count.
+
+    If more words than that are in the topmost group of counts, the most frequent of them are shared.
+    """
     by_count = sorted(((r["n"], r["count"]) for r in counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().collect()), reverse=True)
-    least, taken = 1 << 62, 0
+    least, taken = by_count[0][0] if by_count else 0, 0
     for n, words in by_count:
         if taken + words > SHARED_WORDS:
             break
         least, taken = n, taken + words
-    shared = counts.filter(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    shared = counts.filter(F.col("n") >= least)
+    if not taken:
+        shared = shared.orderBy(F.desc("n"), "word").limit(SHARED_WORDS)
+    shared = shared.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, n = shared["word"].to_numpy().view(np.uint64), shared["n"].to_numpy()
     symbols = np.where(np.arange(len(words)) < FREQUENT, np.arange(len(words)), FREQUENT + shared["kind"].to_numpy())
     totals = np.zeros((KINDS, 2))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratus.llm.archives import read_archives, resolve_revisits, write_archives
 from stratus.llm.components import connected_components
 from stratus.llm.fingerprints import fingerprint, likeness, with_next_row
-from stratus.llm import fingerprints
+from stratus.llm import fingerprints, language_model
 from stratus.llm.jaccard_join import jaccard_groups, link_sets
 from stratus.llm.language_model import count_words, fit, learn_turn, read_symbols, read_vocabulary, score_documents, score_symbols
 from stratus.llm.neighbours import nearest_neighbours
@@ -137,6 +137,13 @@ def test_likelihoods_follow_counts_and_beat_them(spark, documents):
     assert sum(found[k].score for k in held_out) > 0.5 * sum(found[k].base_score for k in held_out)
 
 
+def test_the_most_frequent_words_are_shared_when_too_many_have_one_count(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARED_WORDS", 5)
+    counts = spark.createDataFrame([(k, k % 64, 200_000 + k) for k in range(20)], "word long, kind int, n long")
+    vocabulary = read_vocabulary(counts)
+    assert vocabulary.words.tolist() == [15, 16, 17, 18, 19] and vocabulary.total == 20 * 200_000 + 190
+
+
 def test_the_network_learns_from_all_text_without_a_sample(spark):
     # Texts made up for the test: after each word only one other follows.
     rows = [(k, " ".join(f"n{(k + j) % 30}" for j in range(60))) for k in range(300)]
