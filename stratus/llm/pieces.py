@@ -173,24 +173,25 @@ def read_model(path: str) -> bytes:
 
 
 def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
-    """Per document, its piece ids and their number: doc_id, ids, n_ids.
+    """Per document, its piece ids, their number, and whether they decode to its text: doc_id, ids, n_ids, restored.
 
     A text gets a blank in front, and pieces never reach over the start of a run of blanks. Characters
     without a piece are spelt in bytes. A null or empty text has no ids. Repeated rows are encoded each;
     columns other than doc_id and text are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _kept(model)[1]
+        table, tokens = _kept(model)
         for batch in batches:
             for part in slices(batch, limit=4 << 20):
                 texts = pc.fill_null(part["text"], "")
                 found = tokens.encode(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
                 sizes = np.array([len(x) for x in found], np.int64)
                 ids = np.concatenate(found).astype(np.int32)
-                yield pa.record_batch([part["doc_id"], pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), ids), pa.array(sizes)],
-                                      ["doc_id", "ids", "n_ids"])
+                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), ids)
+                restored = pc.equal(table.decode(lists), texts.cast(pa.large_string()))
+                yield pa.record_batch([part["doc_id"], lists, pa.array(sizes), restored], ["doc_id", "ids", "n_ids", "restored"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, n_ids long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, n_ids long, restored boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -105,7 +105,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode all documents as vocabulary pieces."""
+    """Encode all documents as vocabulary pieces, and decode them to see that each text comes back."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     model = read_model(_tokenizer("piece_bpe_32k.model"))
     return encode_pieces(documents, model)

@@ -51,7 +51,7 @@ def test_pieces_are_the_librarys_and_decode_to_the_text(texts):
     library = SentencePieceProcessor(model_proto=model)
     for r in decode_pieces(encode_pieces(texts, model), model).collect():
         text = "no id" if r.doc_id is None else TEXTS[r.doc_id] or ""
-        assert r.text == text and r.ids == library.encode(text)
+        assert r.text == text and r.ids == library.encode(text) and r.restored
 
 
 def test_a_vocabulary_with_probabilities_takes_the_best_path():
