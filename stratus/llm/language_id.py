@@ -114,7 +114,8 @@ def fit_language_id(documents: DataFrame, learn_from: Column, per_language: int
     """A network for the values of column lang, learnt from about per_language documents of each.
 
     learn_from is a condition on doc_id that says which documents may be learnt from; rows with a null
-    lang, and those without text, teach nothing.
+    lang, and those without text, teach nothing. Of a text over 200,000 bytes, 50,000 characters in a row
+    are learnt from.
     """
     known = documents.filter(F.col("lang").isNotNull() & learn_from)
     sample, counts = labelled_sample(documents, known.select("doc_id", F.col("lang").alias("label")), per_language)

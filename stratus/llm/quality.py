@@ -85,6 +85,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, learn_from: Column, per
 
     labels has doc_id and quality (0 or 1; others and nulls are ignored); learn_from is a condition on
     doc_id that says which documents may be learnt from. Without any label all scores are one half.
+    Of a text over 200,000 bytes, 50,000 characters in a row are learnt from.
     """
     usable = labels.filter(F.col("quality").isin(0, 1) & learn_from)
     sample, counts = labelled_sample(documents, usable.select("doc_id", F.col("quality").alias("label")), per_label)

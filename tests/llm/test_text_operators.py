@@ -15,6 +15,7 @@ from stratus.llm.language_id import fit_language_id, identify_languages
 from stratus.llm.packing import Limits, pack, pack_documents
 from stratus.llm.pieces import PieceTable, decode_pieces, encode_pieces, read_model
 from stratus.llm.quality import fit_quality, score_quality
+from stratus.llm.sampling import labelled_sample
 from stratus.llm.token_counts import count_tokens
 
 # Texts made up for the tests: odd white space, accents, special strings, long words, repeats.
@@ -115,6 +116,15 @@ def marked(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
 
 
+def test_samples_hold_a_span_of_long_texts(spark):
+    # Texts made up for the test; label b is found in a very long text only.
+    rows = [(1, "short", "a"), (2, "é" * 150_000, "b"), (3, None, "a")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    found, counts = labelled_sample(frame, frame.select("doc_id", "label"), 10)
+    assert found.to_pylist() == [{"doc_id": 1, "text": "short", "label": "a"}, {"doc_id": 2, "text": "é" * 50_000, "label": "b"}]
+    assert counts == {"a": 2, "b": 1}
+
+
 def test_quality_scores_separate_held_out_texts(marked, texts):
     weights = fit_quality(marked.drop("quality"), marked.select("doc_id", "quality"), F.col("doc_id") % 5 != 0)
     held_out = score_quality(marked.filter("doc_id % 5 = 0"), weights).collect()
