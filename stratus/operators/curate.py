@@ -64,14 +64,17 @@ def new_observations(candidates: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def upserted_table(candidates: DataFrame, existing: DataFrame, updated_at) -> DataFrame:
-    """The curated table after an upsert: the latest candidate replaces every stored row of its key."""
+    """The curated table after an upsert: the latest candidate replaces every stored row of its key.
+
+    Rows that stay keep all their columns.
+    """
     fields = ["batch_id", "high_temperature_f", "low_temperature_f", "precipitation_inches", "weather_condition",
               "weather_code"]
     latest = _pick(candidates, schemas.OBS_KEY, "request_seq", fields, highest=True, valid="ok")
     cols = [f.name for f in schemas.WEATHER_OBSERVATIONS.fields]
-    kept = existing.join(latest.select(*schemas.OBS_KEY), schemas.OBS_KEY, "left_anti").select(*cols)
+    kept = existing.join(latest.select(*schemas.OBS_KEY), schemas.OBS_KEY, "left_anti").select(*existing.columns)
     replaced = latest.withColumn("updated_at", updated_at).select(*cols)
-    return kept.unionByName(replaced)
+    return kept.unionByName(replaced, allowMissingColumns=True)
 
 
 def rebuilt_observations(raw: DataFrame) -> DataFrame:
@@ -122,12 +125,14 @@ def repaired_observations(obs: DataFrame, raw: DataFrame, now) -> DataFrame:
 
     ``kept``: the earliest stored row that breaks no quality rule. ``restored``: there is none, so the values come
     from the first raw event that has good ones for the key. ``removed``: there is no such event either.
+    Kept rows keep their load_seq, if obs has that column.
     """
     good = (F.col("high_temperature_f").isNotNull() & (F.col("low_temperature_f") < F.col("high_temperature_f"))
             & F.coalesce(F.col("precipitation_inches") >= 0, F.lit(True)))
-    values = [*MEASURES, "weather_condition", "batch_id", "updated_at"]
+    loads = [c for c in ("load_seq",) if c in obs.columns]
+    values = [*MEASURES, "weather_condition", "batch_id", "updated_at", *loads]
     # A null sorts last: each value is preceded by whether it is null.
-    order = [c for name in ["updated_at", "batch_id", *MEASURES, "weather_condition"]
+    order = [c for name in ["updated_at", "batch_id", *MEASURES, "weather_condition", *loads]
              for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
     stored = obs.groupBy(*schemas.OBS_KEY).agg(F.min(F.when(good, F.struct(*order))).alias("kept"))
 
@@ -139,9 +144,10 @@ def repaired_observations(obs: DataFrame, raw: DataFrame, now) -> DataFrame:
     event = {name: F.col(f"event.{name}") for name in [*MEASURES, "batch_id"]}
     event["weather_condition"] = F.when(F.col("event").isNotNull(), describe_weather_code(F.col("event.weather_code")))
     event["updated_at"] = F.when(F.col("event").isNotNull(), now)
+    event |= {c: F.lit(None).cast("long") for c in loads}
     chosen = {name: F.when(F.col("kept").isNotNull(), F.col(f"kept.{name}")).otherwise(event[name]) for name in values}
     outcome = F.when(F.col("kept").isNotNull(), "kept").when(F.col("event").isNotNull(), "restored").otherwise("removed")
-    columns = [f.name for f in schemas.WEATHER_OBSERVATIONS.fields if f.name not in schemas.OBS_KEY]
+    columns = [f.name for f in schemas.WEATHER_OBSERVATIONS.fields if f.name not in schemas.OBS_KEY] + loads
     return found.select(*schemas.OBS_KEY, *[chosen[c].alias(c) for c in columns], outcome.alias("outcome"))
 
 

@@ -1,4 +1,4 @@
-"""Learned models and clustering over the stored tables, trained and scored with Spark ML.
+"""Learned models and clustering over the stored tables, trained and scored with plain aggregates and columns.
 
 * ``next_day_high_forecast``: a linear model of a city's next high from the high of the day before and
   what is usual for the city and season. Days of a later period are held out to score it.
@@ -12,12 +12,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.dates import utc_date, valid_iso_date
@@ -28,6 +24,8 @@ from stratus.session import shared_work_dir
 TEST_SHARE = 0.2
 #: A forecast model is fitted to at least this many examples.
 LEAST_EXAMPLES = 30
+#: What the chance of null temperatures is learnt from.
+RISK_FEATURES = ["age_days", "log_age", "older_than_35", "fetch_hour", "city_null_rate"]
 
 
 def _time_cutoff(df: DataFrame, col: str, share: float = TEST_SHARE):
@@ -53,13 +51,44 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fit_model(examples: DataFrame, features: list[str], label: str, ridge: float, chance: bool = False) -> Column:
+    """What a linear model of label, learnt from the examples, predicts for a row with the features; no value may be null.
+
+    With chance, label is 0 or 1 and the model is logistic. Each Newton step sums the products of the scaled
+    features in one aggregate, so the driver gets a few numbers however many examples there are. ridge is the
+    penalty on squared weights of the scaled features, per example.
+    """
+    found = examples.agg(*[f(c) for c in features for f in (F.avg, F.stddev_pop)]).first()
+    scaled = [(F.col(c) - F.lit(found[2 * k])) / F.lit(found[2 * k + 1] or 1.0) for k, c in enumerate(features)] + [F.lit(1.0)]
+    n = len(scaled)
+    penalty = np.diag([ridge] * (n - 1) + [0.0])
+    weights = np.zeros(n)
+
+    def predicted() -> Column:
+        margin = sum(F.lit(float(w)) * x for w, x in zip(weights, scaled, strict=True))
+        return 1 / (1 + F.exp(-margin)) if chance else margin
+
+    for _ in range(25):
+        rows = examples.select(F.col(label).alias("y"), predicted().alias("p"), *[x.alias(f"x{k}") for k, x in enumerate(scaled)])
+        weight = F.col("p") * (1 - F.col("p")) if chance else F.lit(1.0)
+        pairs = [(a, b) for a in range(n) for b in range(a, n)]
+        sums = rows.agg(*[F.avg(weight * F.col(f"x{a}") * F.col(f"x{b}")) for a, b in pairs],
+                        *[F.avg((F.col("y") - F.col("p")) * F.col(f"x{a}")) for a in range(n)]).first()
+        curve = np.zeros((n, n))
+        for (a, b), value in zip(pairs, sums, strict=False):
+            curve[a, b] = curve[b, a] = value
+        step = np.linalg.lstsq(curve + penalty, np.array(sums[len(pairs):]) - penalty @ weights, rcond=None)[0]
+        weights += step
+        if np.abs(step).max() < 1e-9 or not chance:
+            break
+    return predicted()
+
+
 def _predict(rows: DataFrame, examples: DataFrame, features: list[str], output: str, fallback: str) -> DataFrame:
     """rows with a linear model of high_f in column output; with too few examples, fallback stands in for it."""
     if examples.limit(LEAST_EXAMPLES).count() < LEAST_EXAMPLES:
         return rows.withColumn(output, F.col(fallback))
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = LinearRegression(labelCol="high_f", predictionCol=output, regParam=0.01).fit(assembler.transform(examples))
-    return model.transform(assembler.transform(rows)).drop("features")
+    return rows.withColumn(output, fit_model(examples, features, "high_f", ridge=0.01))
 
 
 def next_day_high_forecast(obs: DataFrame) -> DataFrame:
@@ -120,14 +149,11 @@ def null_response_risk(requests: DataFrame, responses: DataFrame, cities: DataFr
     own = (F.col("split") == "train").cast("int")
     feats = _materialise(ex.join(history, "city", "left").withColumn("city_null_rate", F.coalesce(
         (F.col("nulls") - own * F.col("label") + 10 * prior) / (F.col("n") - own + 10), F.lit(prior))))
-    assembler = VectorAssembler(inputCols=["age_days", "log_age", "older_than_35", "fetch_hour", "city_null_rate"],
-                                outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(labelCol="label", regParam=0.001)]).fit(
-        feats.filter(F.col("split") == "train"))
-    scored = model.transform(feats)
-    return scored.select(
+    learnt = feats.filter(F.col("split") == "train")
+    risk = fit_model(learnt, RISK_FEATURES, "label", ridge=0.001, chance=True) if learnt.limit(1).count() else F.lit(prior)
+    return feats.select(
         "request_seq", "city", "requested_date", "age_days", F.col("label").cast("boolean").alias("null_temperatures"),
-        vector_to_array(F.col("probability"))[1].alias("risk"), "split",
+        risk.alias("risk"), "split",
     )
 
 

@@ -24,11 +24,13 @@ def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
 
 def with_usable(df: DataFrame) -> DataFrame:
     """Add ``payload`` (variant) and ``usable``: status 200 and a body that is a JSON object."""
-    # The parser stops after the first JSON value. Inside an array with a last element of our own, text
-    # after the object makes the array invalid or longer. Two steps, so the body is parsed once.
-    wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",7]"))))
+    # The parser stops after the first JSON value. So the body is put in an array, followed by its own hash:
+    # if anything comes after the body's object, the hash is not the second element, as no text holds its
+    # own hash. Two steps, so the body is parsed once.
+    own = F.xxhash64("body")
+    wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), own.cast("string"), F.lit("]"))))
     parsed = wrapped.withColumn("payload", F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")).withColumn(
-        "_alone", F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == "7").drop("_wrapped")
+        "_alone", F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == own).drop("_wrapped")
     is_object = F.coalesce(F.col("_alone"), F.lit(False)) & F.col("body").rlike(r"^\s*\{")
     return parsed.withColumn("usable", F.coalesce((F.col("status_code") == 200) & is_object, F.lit(False))).drop("_alone")
 

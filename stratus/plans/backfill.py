@@ -4,8 +4,9 @@ Days are ordered by range, then date, after all stored rows. A range stops at it
 that FAILED for a reason other than a quality check; later days of that range are neither
 logged nor loaded. Whether a late-fault day fails depends on loads by earlier days (which
 may belong to other ranges), so stops are found by a short fixpoint: start from stops that
-ignore in-flight loads (never later than the true ones), decide the active days, and move
-stops later until nothing changes. Stops only ever move later, so this terminates.
+ignore in-flight loads (never later than the true ones) and move them later until nothing changes.
+Only late-fault days whose key an earlier valid day could store are looked at again; they are few,
+and each turn leaves fewer of them failing, so this terminates.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from stratus.functions.payload import LATE
 from stratus.operators.common import running_sums
 from stratus.operators.intake import backfill_date_spine, backfill_requests
 from stratus.operators.responses import latest_response
-from stratus.plans.load import Loader, decide, prior_key_winners
+from stratus.plans.load import Loader, prior_key_winners
 from stratus.sources.tables import Store
 
 
@@ -40,27 +41,35 @@ def backfill_with_responses(ranges: DataFrame, responses: DataFrame) -> DataFram
     return days.join(chosen.hint("merge"), ["range_id", "requested_date"], "left")
 
 
-def _first_failure(decided_or_flagged: DataFrame, failed) -> DataFrame:
-    return decided_or_flagged.filter(failed).groupBy("range_id").agg(F.min("day_index").alias("stop"))
-
-
 def find_stops(store: Store, parsed: DataFrame, prior_obs: DataFrame, source: str) -> DataFrame:
-    """The stop day of every range that has one (fixpoint described in the module docstring)."""
-    prior_keys = prior_key_winners(prior_obs, source).select("city", "observation_date", F.lit(True).alias("stored"))
-    flagged = parsed.join(prior_keys.distinct(), ["city", "observation_date"], "left")
-    hard0 = F.col("gate").isin("fetch", "early") | (
-        F.col("gate").isNull() & (F.col("fault") == LATE) & F.col("stored").isNull())
-    stops = store.stage(_first_failure(flagged, hard0), "stops")
-    while True:
-        active = parsed.join(stops, "range_id", "left").filter(
-            F.col("stop").isNull() | (F.col("day_index") <= F.col("stop"))).drop("stop")
-        decided = decide(active, prior_obs, source)
-        new = store.stage(_first_failure(decided, F.col("decision") == schemas.FAILED), "stops")
-        changed = stops.join(new.withColumnRenamed("stop", "new_stop"), "range_id", "full").filter(
-            ~F.col("stop").eqNullSafe(F.col("new_stop"))).limit(1).count()
-        stops = new
-        if changed == 0:
-            return stops
+    """The stop day of every range that has one: range_id and stop (fixpoint described in the module docstring)."""
+    key = ["city", "observation_date"]
+    stored = prior_key_winners(prior_obs, source).select(*key).distinct()
+    reaches = F.col("gate").isNull()
+    late = store.stage(parsed.filter(reaches & (F.col("fault") == LATE)).select("range_id", "day_index", "load_seq", *key).join(
+        stored, key, "left_anti"), "stops")
+    # Valid days that could store the key of such a day before it runs.
+    rivals = parsed.filter(reaches & F.col("fault").isNull()).select(
+        *key, F.col("range_id").alias("rival_range"), F.col("day_index").alias("rival_day"), F.col("load_seq").alias("rival_seq"))
+    open_days = store.stage(late.join(rivals, key).filter("rival_seq < load_seq").drop(*key), "stops")
+    fixed = parsed.filter(F.col("gate").isin("fetch", "early")).select("range_id", "day_index").union(
+        late.join(open_days, "load_seq", "left_anti").select("range_id", "day_index"))
+    fixed = store.stage(fixed.groupBy("range_id").agg(F.min("day_index").alias("stop")), "stops")
+
+    def with_failures(days: DataFrame) -> DataFrame:
+        return fixed.union(days.select("range_id", F.col("day_index").alias("stop"))).groupBy("range_id").agg(F.min("stop").alias("stop"))
+
+    stops, failing = store.stage(with_failures(open_days), "stops"), open_days.select("load_seq").distinct().count()
+    while failing:
+        reached = open_days.join(stops.withColumnsRenamed({"range_id": "rival_range", "stop": "rival_stop"}), "rival_range", "left")
+        runs = F.col("rival_stop").isNull() | (F.col("rival_day") <= F.col("rival_stop"))
+        still = reached.groupBy("range_id", "day_index", "load_seq").agg(F.bool_or(runs).alias("taken")).filter("not taken")
+        still = store.stage(still, "stops")
+        left = still.count()
+        if left == failing:
+            break
+        stops, failing = store.stage(with_failures(still), "stops"), left
+    return stops
 
 
 def run_backfill(store: Store, ranges: DataFrame, responses: DataFrame, cities: DataFrame,

@@ -15,9 +15,14 @@ The serial order is recovered with set operations: the winner of a key is the lo
 ``load_seq`` among requests reaching step 4 without a late fault (a stored key wins over all
 of them), and quality counts are distributed running sums over the loaded rows.
 
-Write protocol (Parquet has no transactions): each step appends only rows whose key is not
-yet present, so re-running a load after a crash finishes it without duplicates; outcomes are
-staged once before any dependent append, so appends never change what a later step reads.
+Write protocol (Parquet has no transactions): each step appends only rows of requests that an
+earlier attempt did not finish or write there, so re-running a load after a crash finishes it without
+duplicates, whatever has been rewritten since; outcomes are staged once before any dependent append,
+so appends never change what a later step reads.
+
+A load reads the stored tables as little as it can: of the run log only rows of its own request
+numbers, of the curated table only keys of its own days. The highest ids and the rule counts of the
+whole table are noted after each load, and read again only if something else has changed the table.
 """
 
 from __future__ import annotations
@@ -197,11 +202,27 @@ class Loader:
         # True once a run record of this load's batches is found: a retry, so every append
         # must skip rows an earlier attempt wrote. A first attempt skips those anti-joins.
         self.resuming = True
+        # The least and greatest load_seq of the load, once known.
+        self.numbers: tuple[int, int] | None = None
+
+    def own_rows(self, name: str) -> DataFrame:
+        """Identities of stored rows that can belong to this load; the range of numbers reaches the scan."""
+        rows = self.store.read_log(name)
+        return rows.filter(F.col("load_seq").between(*self.numbers)) if self.numbers else rows
+
+    def unwritten(self, rows: DataFrame, name: str) -> DataFrame:
+        """Without rows that an earlier attempt wrote to the table, and those of requests it has finished."""
+        if not self.resuming:
+            return rows
+        written = self.own_rows("pipeline_runs").filter(F.col("finished_at").isNotNull()).select(*IDENTITY)
+        if name != "pipeline_runs":
+            written = written.union(self.own_rows(name).select(*IDENTITY))
+        return rows.join(written, IDENTITY, "left_anti")
 
     # -- write steps --------------------------------------------------------------------
     def open_runs(self, reqs: DataFrame) -> None:
         """RUNNING rows for requests that have no run record yet."""
-        have = self.store.read_log("pipeline_runs").select(*IDENTITY)
+        have = self.own_rows("pipeline_runs").select(*IDENTITY)
         self.resuming = reqs.join(have, IDENTITY, "left_semi").limit(1).count() > 0
         new = reqs.join(have, IDENTITY, "left_anti") if self.resuming else reqs
         self.store.append("pipeline_runs", new.select(
@@ -211,19 +232,18 @@ class Loader:
 
     def land_raw(self, parsed: DataFrame, min_seq: int) -> None:
         """One envelope per usable response of a known city, before any parsing decision."""
-        raw = self.store.read_log("raw_weather_events")
-        base = raw.agg(F.coalesce(F.max("raw_event_id"), F.lit(0))).first()[0]
-        landed = parsed.filter(F.col("known") & F.col("usable"))
-        if self.resuming:
-            landed = landed.join(raw.select(*IDENTITY), IDENTITY, "left_anti")
+        base = self.store.last_id("raw_weather_events", "raw_event_id")
+        landed = self.unwritten(parsed.filter(F.col("known") & F.col("usable")), "raw_weather_events")
         self.store.append("raw_weather_events", landed.select(
             (F.lit(base) + F.col("load_seq") - F.lit(min_seq) + F.lit(1)).alias("raw_event_id"),
             "load_seq", "batch_id", F.lit(self.source).alias("source"), "city", "requested_date",
             self.now.alias("ingestion_timestamp"), envelope_column().alias("raw_payload"),
             self.now.alias("created_at")))
+        if self.numbers:
+            self.store.note_totals("raw_weather_events", {"raw_event_id": base + self.numbers[1] - min_seq + 1})
 
     def append_observations(self, outcomes: DataFrame) -> None:
-        loaded = outcomes.filter(F.col("rows_loaded") == 1).select(
+        loaded = self.unwritten(outcomes.filter(F.col("rows_loaded") == 1), "weather_observations").select(
             "load_seq", "city", F.lit(self.source).alias("source"), "observation_date", "high_temperature_f",
             "low_temperature_f", "precipitation_inches", describe_weather_code(F.col("weather_code")).alias(
                 "weather_condition"), "weather_code", "batch_id", self.now.alias("updated_at"))
@@ -233,11 +253,8 @@ class Loader:
         self.store.append("weather_observations", loaded)
 
     def append_quality(self, outcomes: DataFrame, min_seq: int) -> None:
-        results = self.store.read_log("data_quality_results")
-        base = results.agg(F.coalesce(F.max("check_id"), F.lit(0))).first()[0]
-        loaded = outcomes.filter(F.col("rows_loaded") == 1)
-        if self.resuming:
-            loaded = loaded.join(results.select(*IDENTITY), IDENTITY, "left_anti")
+        base = self.store.last_id("data_quality_results", "check_id")
+        loaded = self.unwritten(outcomes.filter(F.col("rows_loaded") == 1), "data_quality_results")
         rows = loaded.select("load_seq", "batch_id", F.inline(F.array(*[
             F.struct(F.lit(i + 1).alias("ordinal"), F.lit(name).alias("check_name"),
                      F.col("fc_" + name).alias("failed_count"), F.lit(msg).alias("message"))
@@ -250,12 +267,12 @@ class Loader:
             F.when(failed, F.lit(schemas.FAIL)).otherwise(F.lit(schemas.PASS)).alias("status"),
             "failed_count", F.when(failed, F.col("message")).otherwise(F.lit("OK")).alias("details"),
             self.now.alias("checked_at")))
+        if self.numbers:
+            highest = base + (self.numbers[1] - min_seq + 1) * len(schemas.QUALITY_RULES)
+            self.store.note_totals("data_quality_results", {"check_id": highest})
 
     def close_runs(self, outcomes: DataFrame) -> None:
-        todo = outcomes
-        if self.resuming:
-            closed = self.store.read_log("pipeline_runs").filter(F.col("finished_at").isNotNull()).select(*IDENTITY)
-            todo = outcomes.join(closed, IDENTITY, "left_anti")
+        todo = self.unwritten(outcomes, "pipeline_runs")
         self.store.append("pipeline_runs", todo.select(
             "load_seq", "batch_id", "run_type", "city", "requested_date", "status", self.now.alias("started_at"),
             self.now.alias("finished_at"), "rows_loaded", "error_message"))
@@ -273,35 +290,54 @@ class Loader:
     def finish(self, reqs: DataFrame, parsed: DataFrame, open_first: bool) -> LoadResult:
         """Land raw, decide, stage outcomes, then append observations, quality rows and closings."""
         bounds = parsed.agg(F.min("load_seq"), F.min("observation_date"), F.max("observation_date"),
-                            range_starts("load_seq")).first()
+                            range_starts("load_seq"), F.max("load_seq")).first()
         min_seq = int(bounds[0]) if bounds[0] is not None else 0
+        self.numbers = (min_seq, int(bounds[4])) if bounds[0] is not None else None
         if not open_first:
             self.open_runs(reqs)
         self.land_raw(parsed, min_seq)
         # The bodies are landed; deciding needs only their values.
         parsed = parsed.drop("body", "request_url")
         prior = self.prior_observations(reqs)
-        counts = prior_rule_counts(prior) if self.quality_scope == "table" else {}
+        # On a retry prior lacks some stored rows, so the noted counts don't hold for it.
+        noted = None if self.resuming else self.store.totals("weather_observations")
+        counts = (noted or prior_rule_counts(prior)) if self.quality_scope == "table" else {}
         date_range = (bounds[1], bounds[2]) if bounds[1] is not None else None
         outcomes = self.store.stage(
             with_quality(decide(parsed, prior, self.source, date_range), counts, self.quality_scope, bounds[3]),
             "outcomes")
         self.append_observations(outcomes)
+        if counts and not self.resuming:
+            # The counts only grow from request to request, so the greatest are those after the load.
+            after = outcomes.agg(*[F.max("fc_" + name).alias(name) for name in counts]).first()
+            self.store.note_totals("weather_observations", {
+                name: n if after[name] is None else int(after[name]) for name, n in counts.items()})
         self.append_quality(outcomes, min_seq)
         self.close_runs(outcomes)
         # The staged parse (bodies included) is no longer read by anything: free the space.
         self.store.release("parsed", "stops")
         return LoadResult(outcomes)
 
-    def load(self, req_resp: DataFrame) -> LoadResult:
-        """Process requests (``load_seq``, batch_id, run_type, city, requested_date + response columns)."""
+    def load(self, req_resp: DataFrame, numbers: tuple[int, int] | None = None) -> LoadResult:
+        """Process requests (``load_seq``, batch_id, run_type, city, requested_date + response columns).
+
+        numbers, if known, are the least and greatest load_seq.
+        """
+        self.numbers = numbers
         reqs = req_resp.select(*REQUEST_COLUMNS)
         self.open_runs(reqs)
         parsed = self.stage_parsed(req_resp)
         return self.finish(reqs, parsed, open_first=True)
 
 
-def daily_requests_with_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def request_numbers(requests: DataFrame) -> tuple[int, int] | None:
+    """The least and greatest request_seq; None without requests."""
+    found = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
+    return None if found[0] is None else (int(found[0]), int(found[1]))
+
+
+def daily_requests_with_responses(requests: DataFrame, responses: DataFrame,
+                                  numbers: tuple[int, int] | None = None) -> DataFrame:
     """Inbox requests (date resolved, batch id fixed) joined to their chosen recorded response."""
     from stratus.operators.intake import request_batch_ids, resolve_requested_dates
     from stratus.operators.responses import latest_response
@@ -311,10 +347,10 @@ def daily_requests_with_responses(requests: DataFrame, responses: DataFrame) ->
     # Only responses within the requests' request_seq range can match. The range filter reaches
     # the Parquet scan, so a small batch of new requests (a streaming micro-batch) does not
     # aggregate every recorded response.
-    lo, hi = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
+    numbers = numbers or request_numbers(requests)
     relevant = responses.filter(F.col("request_seq").isNotNull())
-    if lo is not None:
-        relevant = relevant.filter(F.col("request_seq").between(F.lit(lo), F.lit(hi)))
+    if numbers:
+        relevant = relevant.filter(F.col("request_seq").between(*numbers))
     chosen = latest_response(relevant, ["request_seq"])
     # A sort-merge join keeps the bodies partitioned by request_seq as the aggregate left them
     # (never broadcast), and the parse that follows runs in every shuffle partition.
@@ -326,6 +362,7 @@ def load_daily_requests(store: Store, requests: DataFrame, responses: DataFrame,
                         base_url: str = schemas.FORECAST_URL, quality_scope: str = "table") -> DataFrame:
     """Process every inbox request end to end and return one outcome row per request."""
     loader = Loader(store, cities, source=source, base_url=base_url, now=now, quality_scope=quality_scope)
-    result = loader.load(daily_requests_with_responses(requests, responses))
+    numbers = request_numbers(requests)
+    result = loader.load(daily_requests_with_responses(requests, responses, numbers), numbers)
     return result.outcomes.select(
         "request_seq", "batch_id", "run_type", "city", "requested_date", "status", "rows_loaded", "error_message")

@@ -47,7 +47,7 @@ def upsert_observations(store: Store, requests: DataFrame, responses: DataFrame,
                         now: dt.datetime | None = None) -> DataFrame:
     """Rewrite the curated table with the latest valid request replacing each of its keys."""
     candidates = store.stage(curate.load_candidates(requests, responses, cities), "candidates")
-    merged = curate.upserted_table(candidates, store.read("weather_observations"), now_literal(now))
+    merged = curate.upserted_table(candidates, store.read_log("weather_observations"), now_literal(now))
     store.rewrite("weather_observations", merged)
     return store.read("weather_observations")
 
@@ -90,12 +90,12 @@ def repair_curated_table(store: Store, now: dt.datetime | None = None) -> DataFr
 
     Stored rows that did not stay go to a quarantine output, repeats included.
     """
-    obs = store.read("weather_observations")
+    obs = store.read_log("weather_observations")
     repaired = store.stage(curate.repaired_observations(obs, store.read("raw_weather_events"), now_literal(now)), "repaired")
     kept = repaired.filter("outcome = 'kept'").select(obs.columns)
-    write_owned(store.spark, obs.exceptAll(kept), f"{store.root}/dropped_weather_observations")
+    write_owned(store.spark, obs.exceptAll(kept).drop("load_seq"), f"{store.root}/dropped_weather_observations")
     store.rewrite("weather_observations", repaired.filter("outcome != 'removed'"))
-    return repaired
+    return repaired.drop("load_seq")
 
 
 def quarantine_violations(store: Store, obs: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def raw_event_dedup(store: Store) -> DataFrame:
     """Report raw events stored more than once, then rewrite the raw table with one copy each."""
     report = store.stage(audit.raw_event_dedup(store.read("raw_weather_events")), "raw-dedup")
     repeated = report.filter("copies > 1").select("raw_event_id")
-    store.rewrite("raw_weather_events", audit.dedup_raw_events(store.read("raw_weather_events"), repeated))
+    store.rewrite("raw_weather_events", audit.dedup_raw_events(store.read_log("raw_weather_events"), repeated))
     return report
 
 

@@ -9,6 +9,7 @@ find either the old table or the new one, whenever it is interrupted.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,9 +158,45 @@ class Store:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows; a column load_seq, which tells a load's requests apart, is kept beside the declared ones."""
+        self._as_stored(name, df).write.mode("append").parquet(self.location(name))
+
+    @staticmethod
+    def _as_stored(name: str, df: DataFrame) -> DataFrame:
         seq = F.col("load_seq") if "load_seq" in df.columns else F.lit(None)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields],
-                  seq.cast("long").alias("load_seq")).write.mode("append").parquet(self.location(name))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields], seq.cast("long").alias("load_seq"))
+
+    # -- totals: what a load needs to know of a whole table, kept so that the next load need not read it -------
+    def _stamp(self, name: str) -> str:
+        """Text that changes whenever the table does. It comes from the file listing, not from the rows."""
+        version = self._version(name)
+        fs, jpath = _fs(self.spark, self.location(name, version))
+        found = fs.getContentSummary(jpath) if fs.exists(jpath) else None
+        return f"{version}:{found.getFileCount()}:{found.getLength()}" if found else f"{version}"
+
+    def note_totals(self, name: str, totals: dict[str, int]) -> None:
+        """Keep totals of the table as it stands now."""
+        fs, jpath = _fs(self.spark, f"{self.root}/_totals/{name}")
+        out = fs.create(jpath, True)
+        out.write(bytearray(json.dumps({"stamp": self._stamp(name), "totals": totals}).encode()))
+        out.close()
+
+    def totals(self, name: str) -> dict[str, int] | None:
+        """The totals last noted, or None if the table has changed since then."""
+        fs, jpath = _fs(self.spark, f"{self.root}/_totals/{name}")
+        if not fs.exists(jpath):
+            return None
+        stream = fs.open(jpath)
+        text = bytes(self.spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+        stream.close()
+        try:
+            kept = json.loads(text)
+        except ValueError:  # an interrupted write
+            return None
+        return kept["totals"] if kept["stamp"] == self._stamp(name) else None
+
+    def last_id(self, name: str, column: str) -> int:
+        """The highest id in use; 0 for an empty table."""
+        return (self.totals(name) or {}).get(column) or self.read_log(name).agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once to a staging folder of this store and read it back.
@@ -186,9 +223,10 @@ class Store:
         """Replace a stored table with ``df`` (which may read the table itself) in one step.
 
         The new version is complete before it is named current; what an interrupted attempt left behind
-        is never read, and the next attempt replaces it.
+        is never read, and the next attempt replaces it. Pass the rows of ``read_log`` on with their load_seq,
+        or a retried load no longer knows which of them are its own.
         """
         version = self._version(name) + 1
         path = self.location(name, version)
-        df.select([F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields]).write.mode("overwrite").parquet(path)
+        self._as_stored(name, df).write.mode("overwrite").parquet(path)
         touch(self.spark, f"{self.root}/_{name}_versions/{version}")

@@ -22,7 +22,7 @@ from stratus.functions.rounding import dec6, mean_midpoint, midpoint_sum_term, r
 from stratus.functions.urls import forecast_url
 from stratus.operators.intake import attach_city_coordinates, request_batch_ids, resolve_requested_dates
 from stratus.operators.responses import envelope_column, with_usable
-from stratus.plans.load import load_daily_requests, now_literal
+from stratus.plans.load import load_daily_requests, now_literal, request_numbers
 from stratus.sources.tables import Store, has_parquet
 from stratus.streaming.sources import epoch_sink, latest_by_key
 
@@ -46,9 +46,13 @@ def incremental_request_load(store: Store, request_stream: DataFrame, responses:
     outcomes_path = f"{store.root}/load_outcomes"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        numbers = request_numbers(batch)
+        if numbers is None:
+            return
         out = load_daily_requests(store, batch, responses, cities, now=now)
         if has_parquet(store.spark, outcomes_path):
-            done = store.spark.read.parquet(outcomes_path).select("request_seq")
+            # The range reaches the scan: outcomes of earlier triggers, which have lower numbers, are not read.
+            done = store.spark.read.parquet(outcomes_path).select("request_seq").filter(F.col("request_seq").between(*numbers))
             out = out.join(done, "request_seq", "left_anti")
         out.select(*OUTCOME_COLUMNS).write.mode("append").parquet(outcomes_path)
 
@@ -77,8 +81,12 @@ def streaming_raw_landing(store: Store, response_stream: DataFrame, requests: Da
         ts = now_literal(now)
         fresh = batch.filter(F.col("request_seq").isNotNull()).dropDuplicates(["response_id"]).select(
             "response_id", "request_seq", "fetched_at", "status_code", "body")
+        least, most = fresh.agg(F.min("response_id"), F.max("response_id")).first()
+        if least is None:
+            return
         if has_parquet(store.spark, versions_path):
-            seen = store.spark.read.parquet(versions_path).select("response_id")
+            # Only responses with ids in the range of this trigger's are read.
+            seen = store.spark.read.parquet(versions_path).select("response_id").filter(F.col("response_id").between(least, most))
             fresh = fresh.join(seen, "response_id", "left_anti")
         joined = with_usable(fresh.join(located, "request_seq", "inner")).withColumn(
             "request_url", forecast_url(base_url, F.col("latitude"), F.col("longitude"), F.col("timezone"),
@@ -89,13 +97,13 @@ def streaming_raw_landing(store: Store, response_stream: DataFrame, requests: Da
             F.when(F.col("usable"), envelope_column()).alias("raw_payload")), "landing")
         # Raw ids go on above those in use, whoever wrote them. A replayed batch is known by its responses,
         # which the raw rows carry as negative numbers, apart from the request numbers of loads.
-        raw = store.read_log("raw_weather_events")
+        earlier = store.read_log("raw_weather_events").filter(F.col("load_seq").between(-most - 1, -least - 1))
         landed = versions.filter("usable").withColumn("load_seq", -F.col("response_id") - 1).join(
-            raw.filter("load_seq < 0").select("load_seq"), "load_seq", "left_anti")
-        base = raw.agg(F.coalesce(F.max("raw_event_id"), F.lit(0))).first()[0]
-        least = versions.agg(F.coalesce(F.min("response_id"), F.lit(0))).first()[0]
+            earlier.select("load_seq"), "load_seq", "left_anti")
+        base = store.last_id("raw_weather_events", "raw_event_id")
         store.append("raw_weather_events", landed.withColumn(
             "raw_event_id", F.lit(base + 1 - least) + F.col("response_id")).withColumn("created_at", ts))
+        store.note_totals("raw_weather_events", {"raw_event_id": base + 1 + most - least})
         versions.write.mode("append").parquet(versions_path)
         store.release("landing")
 

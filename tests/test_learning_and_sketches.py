@@ -141,3 +141,19 @@ def test_null_response_risk_separates_held_out_requests(spark):
     labels = test["null_temperatures"].astype(int).to_numpy()
     assert 0 < labels.sum() < len(labels)
     assert _auc(labels, test["risk"].to_numpy()) > 0.85
+    plan = queries.null_response_risk(spark, sf("sf0.001"))._jdf.queryExecution().toString()
+    assert "UDF" not in plan
+
+
+def test_models_are_the_best_for_their_examples(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal([5, -2], [3, 0.1], (400, 2))
+    y = (draw.random(400) < 1 / (1 + np.exp(-(x[:, 0] - 5) / 2))).astype(float)
+    rows = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(x, y)], "a double, b double, y double")
+    scaled = np.c_[(x - x.mean(axis=0)) / x.std(axis=0), np.ones(400)]
+    for chance in (True, False):
+        p = np.array([r.p for r in rows.select(learning.fit_model(rows, ["a", "b"], "y", 0.01, chance).alias("p")).collect()])
+        weights = np.linalg.lstsq(scaled, np.log(p / (1 - p)) if chance else p, rcond=None)[0]
+        # At the optimum the slope of the penalised loss is zero.
+        slope = scaled.T @ (y - p) / 400 - 0.01 * weights * [1, 1, 0]
+        assert np.abs(slope).max() < 1e-8

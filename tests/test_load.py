@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.plans import load as load_module
+from stratus.plans import rewrite
 from stratus.plans.backfill import run_backfill
 from stratus.plans.load import load_daily_requests
 from stratus.sources.tables import Store, read_table
@@ -135,3 +137,51 @@ def test_loads_that_share_a_batch_id_keep_all_rows(spark, workdir):
     assert store.read("pipeline_runs").filter("status != 'RUNNING'").count() == store.read("pipeline_runs").count() == 2
     assert store.read("raw_weather_events").count() == store.read("weather_observations").count() == 2
     assert store.read("data_quality_results").count() == 10
+
+
+def test_a_retry_adds_nothing_after_tables_were_rewritten(spark, workdir):
+    path = sf("odd")
+    store = Store(spark, workdir + "/store", seed=path)
+    requests, responses, cities = _inputs(spark, path)
+    first = load_daily_requests(store, requests, responses, cities)
+    rewrite.raw_event_dedup(store)
+    for rewrite_table in (lambda: None, lambda: rewrite.repair_curated_table(store),
+                          lambda: rewrite.upsert_observations(store, requests, responses, cities)):
+        rewrite_table()
+        sizes = {t: store.read(t).count() for t in ("raw_weather_events", "weather_observations", "data_quality_results", "pipeline_runs")}
+        again = load_daily_requests(store, requests, responses, cities)
+        assert {t: store.read(t).count() for t in sizes} == sizes
+        assert again.count() == first.count()
+
+
+def test_a_load_after_another_reads_no_whole_table_and_counts_alike(spark, workdir, monkeypatch):
+    path = sf("sf0.001")
+    requests, responses, cities = _inputs(spark, path)
+    half = requests.agg(F.percentile_approx("request_seq", 0.5)).first()[0]
+    parts = [requests.filter(F.col("request_seq") <= half), requests.filter(F.col("request_seq") > half)]
+
+    def load_both(name, forget):
+        store = Store(spark, f"{workdir}/{name}", seed=path)
+        first = load_daily_requests(store, parts[0], responses, cities)
+        with monkeypatch.context() as patch:
+            if forget:
+                patch.setattr(Store, "totals", lambda *args: None)
+            else:
+                patch.setattr(load_module, "prior_rule_counts", lambda *args: pytest.fail("read the whole table"))
+            second = load_daily_requests(store, parts[1], responses, cities)
+        checks = store.read("data_quality_results").groupBy("check_name").agg(F.sum("failed_count"), F.count_distinct("check_id"))
+        ids = store.read_log("raw_weather_events").filter("load_seq is not null")
+        assert ids.count() == ids.select("raw_event_id").distinct().count()
+        return sorted(map(tuple, first.union(second).drop("batch_id").collect())), sorted(map(tuple, checks.collect()))
+
+    assert load_both("noted", False) == load_both("counted", True)
+
+
+def test_noted_totals_do_not_outlive_a_change(spark, workdir):
+    store = Store(spark, workdir + "/store")
+    row = read_table(spark, sf("odd"), "weather_observations").limit(1)
+    store.append("weather_observations", row)
+    store.note_totals("weather_observations", {"n": 1})
+    assert store.totals("weather_observations") == {"n": 1}
+    store.append("weather_observations", row)
+    assert store.totals("weather_observations") is None

@@ -184,7 +184,7 @@ def test_csv_export_round_trip(spark):
 
 def test_only_a_body_that_is_one_object_is_usable(spark):
     # Bodies made up for the test.
-    bodies = {'{"a": 1}': True, ' {"a": 1} ': True, '{"a": 1} trailing': False, '{"a": 1},{"b": 2}': False, '[{"a": 1}]': False,
+    bodies = {'{"a": 1}': True, ' {"a": 1} ': True, '{"a": 1} trailing': False, '{"a": 1},7': False, '{"a": 1},7]': False, '{"a": 1}]': False, '{"a": 1},{"b": 2}': False, '[{"a": 1}]': False,
               '{"a": 1, "a": 2}': True, '{"a": 1': False, '': False, '7': False}
     rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, status_code int")
     assert {r.body: r.usable for r in with_usable(rows).select("body", "usable").collect()} == bodies
