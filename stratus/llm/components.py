@@ -35,3 +35,30 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         labels = moved.drop("before")
         if not moved.filter("component != before").limit(1).count():
             return labels
+
+
+def clusters_of_keys(spark: SparkSession, keyed: DataFrame) -> DataFrame:
+    """Per node that has a key in common with another, the smallest node it is joined to, directly or through others.
+
+    keyed has long columns node and key; the result has node and component. Each turn, every cluster follows one
+    link, to the smallest cluster that one of its keys leads to, and what has met counts as one from then on. So
+    no turn has more rows than keyed, however many nodes share a key, and few turns are needed.
+    """
+    def shared(rows: DataFrame) -> DataFrame:
+        ends = rows.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+        return stored(spark, rows.join(ends.drop("last"), "key"), "keys")
+
+    rows = shared(keyed)
+    found = rows.select("node", F.col("node").alias("component")).distinct()
+    while rows.limit(1).count():
+        parents = rows.groupBy("node").agg(F.min("first").alias("parent"))
+        while True:
+            beyond = parents.select(F.col("node").alias("parent"), F.col("parent").alias("beyond"))
+            moved = stored(spark, parents.join(beyond, "parent").select("node", "parent", "beyond"), "parents")
+            parents = moved.select("node", F.col("beyond").alias("parent"))
+            if not moved.filter("parent != beyond").limit(1).count():
+                break
+        found = stored(spark, found.join(parents.withColumnRenamed("node", "component"), "component", "left").select(
+            "node", F.coalesce("parent", "component").alias("component")), "clusters")
+        rows = shared(stored(spark, rows.join(parents, "node").select(F.col("parent").alias("node"), "key").distinct(), "keys"))
+    return found

@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.components import connected_components, stored
+from stratus.llm.components import clusters_of_keys, connected_components, stored
 from stratus.llm.words import mix, shingle_hashes, slices, utf8, word_hashes, word_spans
 
 #: Bands of min-hashes that choose clusters. Two sets with three quarters in common agree in no band with
 #: a probability below 5e-10, and with less the more they share.
 BANDS, BAND_HASHES = 80, 5
-#: Sets and shingles that one task compares with as many others.
-BLOCK_SETS, BLOCK_SHINGLES = 2_000, 2_000_000
+#: Sets and shingles that one task compares with as many others. Larger clusters are split first.
+BLOCK_SETS, BLOCK_SHINGLES = 500, 500_000
 #: Width of a set's bitmap in 64-bit numbers, and children of a tree node.
 BITMAP_WORDS, FANOUT = 64, 16
 
@@ -30,6 +30,11 @@ _FACTORS = _draw.integers(0, 1 << 32, BANDS * BAND_HASHES, dtype=np.uint32) | np
 _SHIFTS = _draw.integers(0, 1 << 32, BANDS * BAND_HASHES, dtype=np.uint32)
 
 
+def row_key() -> Column:
+    """Tells rows apart that differ in id or text, whether or not ids are null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, ascending, one text after another, and their number per text."""
     data, starts = utf8(texts)
@@ -60,7 +65,7 @@ def band_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
-    """Per document: its number of distinct shingles, a node id that equal sets share, and its band keys.
+    """Per document: its row key, its number of distinct shingles, a node id that equal sets share, and its band keys.
 
     A text without words has a node of its own and no keys.
     """
@@ -77,11 +82,12 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
                     nodes[full] = mix(np.add.reduceat(mix(hashes), starts) ^ sizes[full].astype(np.uint64))
                     keys = band_keys(hashes, sizes[full]).ravel()
                 yield pa.record_batch([
-                    part["doc_id"], pa.array(sizes), pa.array(nodes.view(np.int64)),
+                    part["doc_id"], part["row_key"], pa.array(sizes), pa.array(nodes.view(np.int64)),
                     pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), keys.view(np.int64))],
-                    ["doc_id", "n_shingles", "node", "keys"])
+                    ["doc_id", "row_key", "n_shingles", "node", "keys"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
+    return documents.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(
+        run, "doc_id long, row_key long, n_shingles long, node long, keys array<long>")
 
 
 class SignatureTree:
@@ -185,31 +191,32 @@ def _linked_nodes(sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return sets.groupBy(*keys).applyInArrow(run, "a long, b long")
 
 
-def jaccard_groups(spark: SparkSession, documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """Per document its number of distinct shingles, and the smallest doc_id it is linked with, directly or not.
+def split_clusters(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
+    """Cluster sets anew by a stricter rule that no link escapes: node and component, for sets that can have a link.
 
-    Words are runs without white space, with A-Z lower-cased; shingles are runs of width words. A text with
-    fewer words is one shingle; an empty or null one has none and is linked with nothing. Two documents are
-    linked when the shingles they share are at least percent (75 or more) of all they have. Repeated rows are
-    linked and returned each. Columns other than doc_id and text are ignored.
-
-    Candidate clusters hold all documents that agree in a band of min-hashes, directly or through others.
-    Clusters of any size are searched: each set meets the cluster's first block, which joins nearly all of a
-    group of near copies, and then what is still outside the largest group meets all of the cluster.
+    sets has node, cluster and shingles. A set of n shingles shares at least percent of n with each set it is
+    linked with. Hence two linked sets have a shingle in common among the n - ceil(percent * n / 100) + 1 of each that
+    fewest sets of the cluster have. Texts that only share a passage of many others' have rarer shingles than
+    that passage's, so it brings no two of them together.
     """
+    members = sets.select("cluster", "node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = members.groupBy("cluster", "shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+    common = members.join(often, ["cluster", "shingle"]).groupBy("cluster", "node", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
+    # Shingles that no other set has are the rarest, and take their places first.
+    places = F.size("common") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    keys = common.select("node", "cluster", F.explode(F.slice("common", F.lit(1), F.greatest(places, F.lit(0)))).alias("key"))
+    return clusters_of_keys(spark, keys.select("node", F.xxhash64("cluster", "key.shingle").alias("key")))
+
+
+def _grouped_nodes(spark: SparkSession, documents: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """The described documents; and per node its group and the first row that has it, as (no doc_id, doc_id, row_key)."""
     if not 75 <= percent <= 100:
         raise ValueError("percent must be from 75 to 100")
     described = stored(spark, describe_sets(documents, width), "sets")
-    keyed = described.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last").select("key", "first")
-    candidates = keyed.join(shared, "key").filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    clusters = connected_components(spark, candidates).withColumnRenamed("component", "cluster")
-
-    nodes = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    members = stored(spark, nodes.join(clusters, "node"), "clusters")
-    blocks = members.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = members.join(blocks, "cluster").drop("n_shingles")
+    nodes = described.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    clusters = clusters_of_keys(spark, described.select("node", F.explode("keys").alias("key")))
+    members = nodes.join(clusters, "node").select("node", F.col("component").alias("cluster"), "first.row_key")
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,27 +225,65 @@ def jaccard_groups(spark: SparkSession, documents: DataFrame, percent: int = 75,
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
                 yield part.drop_columns(["text"]).append_column("shingles", lists)
 
-    texts = documents.select("doc_id", "text").join(members.hint("merge"), "doc_id").select("node", "cluster", "blocks", "text")
-    sets = texts.mapInArrow(read_sets, "node long, cluster long, blocks int, shingles array<long>")
-    sets = stored(spark, sets.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "shingles")
+    texts = documents.select("text", row_key().alias("row_key")).join(members.hint("merge"), "row_key").select("node", "cluster", "text")
+    sets = texts.mapInArrow(read_sets, "node long, cluster long, shingles array<long>")
+    sets = stored(spark, sets.dropDuplicates(["node"]), "shingles")
+
+    sizes = [F.count("*") / BLOCK_SETS, F.sum(F.size("shingles")) / BLOCK_SHINGLES]
+    large = sets.groupBy("cluster").agg(F.greatest(*sizes).alias("size")).filter("size > 1").select("cluster")
+    if large.limit(1).count():
+        split = stored(spark, sets.join(large, "cluster", "left_semi"), "large")
+        split = split.drop("cluster").join(split_clusters(spark, split, percent), "node")
+        sets = sets.join(large, "cluster", "left_anti").unionByName(split.withColumnRenamed("component", "cluster"))
+    blocks = sets.groupBy("cluster").agg(F.ceil(F.greatest(*sizes)).cast("int").alias("blocks"))
+    sets = stored(spark, sets.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "blocks")
 
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     first = sets.withColumn("at", F.explode(F.when(F.col("block") == 0, every("blocks")).otherwise(F.array("block"))))
     links = stored(spark, _linked_nodes(first, ["cluster", "at"], percent), "links")
-    large = sets.filter("blocks > 1")
-    if large.limit(1).count():
-        links = links.union(_remaining_links(spark, large, links, percent))
+    several = sets.filter("blocks > 1")
+    if several.limit(1).count():
+        links = links.union(_remaining_links(spark, several, links, percent))
     groups = connected_components(spark, links)
+    grouped = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "first")
+    return described, stored(spark, grouped, "groups")
 
-    smallest = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = stored(spark, smallest.select("node", "component", "doc_id"), "groups")
-    named = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return described.join(smallest.join(named, "component").select("node", "component_id"), "node").select(
+
+def jaccard_groups(spark: SparkSession, documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """Per document its number of distinct shingles, and the smallest doc_id it is linked with, directly or not.
+
+    Words are runs without white space, with A-Z lower-cased; shingles are runs of width words. A text with
+    fewer words is one shingle; an empty or null one has none and is linked with nothing. Two documents are
+    linked when the shingles they share are at least percent (75 or more) of all they have. Repeated rows, and
+    rows with a null or repeated doc_id, are linked by their own texts and returned each; a group without any
+    doc_id has a null component_id. Columns other than doc_id and text are ignored.
+
+    Candidate clusters hold all documents that agree in a band of min-hashes, directly or through others. Those
+    too large for one task are split by their rarest shingles, which loses no link. What is still large is
+    searched in blocks: each set meets the cluster's first block, which joins nearly all of a group of near
+    copies, and then what is still outside the largest group meets all of the cluster.
+    """
+    described, nodes = _grouped_nodes(spark, documents, percent, width)
+    named = nodes.groupBy("component").agg(F.min("first").alias("least"))
+    return described.join(nodes.join(named, "component").select("node", F.col("least.doc_id").alias("component_id")), "node").select(
         "doc_id", "n_shingles", "component_id")
 
 
+def drop_near_copies(spark: SparkSession, documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest doc_id, with all its columns.
+
+    Groups are those of jaccard_groups, but a null or repeated doc_id makes no difference: a row goes only if
+    another one with a near copy of its text stays. Rows without words all stay.
+    """
+    nodes = _grouped_nodes(spark, documents, percent, width)[1]
+    first = nodes.groupBy("component").agg(F.min("first").alias("least")).select(F.col("least.row_key").alias("_row_key"))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = documents.filter(worded).withColumn("_row_key", row_key()).join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    return kept.drop("_row_key").unionByName(documents.filter(~worded))
+
+
 def _remaining_links(spark: SparkSession, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links of clusters of several blocks that the first block could not show.
 

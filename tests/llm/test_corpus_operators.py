@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.llm.archives import read_archives, resolve_revisits, write_archives
-from stratus.llm.components import connected_components
+from stratus.llm.components import clusters_of_keys, connected_components
 from stratus.llm.fingerprints import fingerprint, likeness, with_next_row
-from stratus.llm import fingerprints, language_model
-from stratus.llm.jaccard_join import jaccard_groups, link_sets
+from stratus.llm import fingerprints, jaccard_join, language_model
+from stratus.llm.jaccard_join import drop_near_copies, jaccard_groups, link_sets
 from stratus.llm.language_model import count_words, fit, learn_turn, read_symbols, read_vocabulary, score_documents, score_symbols
 from stratus.llm.neighbours import nearest_neighbours
 
@@ -38,18 +38,55 @@ def documents(spark):
     return spark.createDataFrame([(7 * k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, node string")
 
 
-def test_near_copies_are_grouped_as_by_brute_force(spark, documents):
-    rows = documents.collect()
-    sets = {r.doc_id: shingles(r.text) for r in rows}
+def smallest_linked(sets: dict) -> dict:
+    """Per key of sets, the smallest key reachable over pairs that share three quarters, by comparing all pairs."""
     group = {k: k for k in sets}
     for a in sets:
         for b in sets:
             if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(spark, documents).collect()}
+    return group
+
+
+@pytest.mark.parametrize("block", [500, 8])
+def test_near_copies_are_grouped_as_by_brute_force(spark, documents, monkeypatch, block):
+    # Texts made up for the test: all but the first ones share a passage; near copies of one form a large group.
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
+    draw = np.random.default_rng(6)
+    passage = [f"p{k}" for k in range(30)]
+    rows = [(r.doc_id, r.text) for r in documents.collect()]
+    rows += [(1000 + k, " ".join([*passage, *(f"u{k}-{j}" for j in range(20))])) for k in range(30)]
+    base = [f"c{k}" for k in range(80)]
+    for k in range(40):
+        words = list(base)
+        words[draw.integers(80)] = f"x{k}"
+        rows.append((2000 + k, " ".join(words)))
+    sets = {k: shingles(t) for k, t in rows}
+    group = smallest_linked(sets)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(spark, frame).collect()}
     assert found == {k: (len(s), group[k]) for k, s in sets.items()}
-    assert jaccard_groups(spark, documents.limit(0)).count() == 0
+
+
+def test_rows_without_or_with_repeated_ids_keep_their_links_and_documents(spark):
+    # Texts made up for the test.
+    one, two, three = ([f"{c}{k}" for k in range(60)] for c in "abc")
+    rows = [(1, " ".join(one)), (1, " ".join(two)), (2, " ".join(two[:-1])), (None, " ".join(three)), (None, " ".join(three[:-1])),
+            (3, " ".join(three[1:])), (None, " ".join([*one[:30], *three[:20]])), (None, None), (4, ""), (4, " "), (5, " ".join(one)), (5, " ".join(one))]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row_key string")
+    found = Counter((r.doc_id, r.component_id) for r in jaccard_groups(spark, frame).collect())
+    assert found == Counter({(1, 1): 2, (2, 1): 1, (None, 3): 2, (3, 3): 1, (None, None): 2, (4, 4): 2, (5, 1): 2})
+    kept = Counter((r.doc_id, r.text) for r in drop_near_copies(spark, frame).collect())
+    assert kept == Counter([rows[0], rows[1], rows[5], rows[6], *rows[7:10]])
+    assert drop_near_copies(spark, frame).columns == frame.columns
+    assert jaccard_groups(spark, frame.limit(0)).count() == drop_near_copies(spark, frame.limit(0)).count() == 0
+
+
+def test_clusters_join_nodes_that_share_keys(spark):
+    rows = [(k, k // 2) for k in range(20)] + [(k, 100 + (k + 1) // 2) for k in range(10)] + [(50, 7), (60, 200)]
+    found = {r.node: r.component for r in clusters_of_keys(spark, spark.createDataFrame(rows, "node long, key long")).collect()}
+    assert found == {**{k: 0 for k in range(10)}, **{k: k - k % 2 for k in range(10, 20)}, 50: 14}
 
 
 def test_the_tree_finds_all_links_of_a_large_block():
