@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.components import stored
-from stratus.llm.jaccard_join import jaccard_groups
+from stratus.llm.jaccard_join import drop_near_copies
 from stratus.llm.language_id import UNDETERMINED, fit_language_id, identify_languages
 from stratus.llm.packing import pack_documents
 from stratus.llm.quality import fit_quality, score_quality
@@ -23,22 +23,24 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier, learnt from the labels in folder, doesn't reject."""
+    """Documents that the quality classifier, learnt from the labels in folder, doesn't reject.
+
+    A null or empty text is judged by the share of good documents alone. Repeated rows are judged each.
+    """
     weights = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True))
     return score_quality(docs, weights).filter(F.col("quality_score") >= QUALITY_THRESHOLD).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is recognisably in one of the corpus' languages."""
+    """Documents whose text is recognisably in one of the corpus' languages; those without a letter go."""
     found = identify_languages(docs, fit_language_id(docs, F.lit(True)))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
     return found.filter(known).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies; rows without doc_id go."""
-    first = jaccard_groups(spark, docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near copies; documents without words, ids or copies all stay."""
+    return drop_near_copies(spark, docs)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
