@@ -14,6 +14,7 @@ from stratus.llm.language_id import fit_language_id, identify_languages
 from stratus.llm.language_model import score_documents
 from stratus.llm.neighbours import nearest_neighbours
 from stratus.llm.packing import pack_documents
+from stratus.llm.phrases import collocations
 from stratus.llm.pieces import encode_pieces, read_model
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.token_counts import count_tokens
@@ -109,3 +110,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     model = read_model(_tokenizer("piece_bpe_32k.model"))
     return encode_pieces(documents, model)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language in all documents that most belong together."""
+    return collocations(spark, _table(spark, folder, "documents"))
