@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.alignment import align_tokens
 from stratus.llm.archives import read_archives, resolve_revisits, write_archives
 from stratus.llm.fingerprints import as_text, fingerprint, likeness, with_next_row
 from stratus.llm.jaccard_join import jaccard_groups
@@ -18,6 +19,7 @@ from stratus.llm.phrases import collocations
 from stratus.llm.pieces import encode_pieces, read_model
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.token_counts import count_tokens
+from stratus.llm.tokens import read_tokenizer
 from stratus.session import new_run_dir
 
 #: Documents whose quality score is below this are judged to be of poor quality.
@@ -115,3 +117,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language in all documents that most belong together."""
     return collocations(spark, _table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Line up the tokens of a byte-level tokenizer and of a piece vocabulary in all documents."""
+    return align_tokens(spark, _table(spark, folder, "documents"), read_tokenizer(_tokenizer("byte_bpe_50k.json")),
+                        read_model(_tokenizer("piece_bpe_32k.model")))
