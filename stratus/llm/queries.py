@@ -20,10 +20,13 @@ from stratus.llm.pieces import encode_pieces, read_model
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.token_counts import count_tokens
 from stratus.llm.tokens import read_tokenizer
+from stratus.llm.toxicity import fit_toxicity, score_toxicity
 from stratus.session import new_run_dir
 
 #: Documents whose quality score is below this are judged to be of poor quality.
 QUALITY_THRESHOLD = 0.3
+#: Documents whose toxicity is at least this are judged to be toxic.
+TOXICITY_THRESHOLD = 0.5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -123,3 +126,12 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Line up the tokens of a byte-level tokenizer and of a piece vocabulary in all documents."""
     return align_tokens(spark, _table(spark, folder, "documents"), read_tokenizer(_tokenizer("byte_bpe_50k.json")),
                         read_model(_tokenizer("piece_bpe_32k.model")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of all documents; a fifth of them is held out of learning to measure the scores on."""
+    documents = _table(spark, folder, "documents")
+    net = fit_toxicity(documents, _table(spark, folder, "labels"), _fold(5) != 0)
+    return score_toxicity(documents.select("doc_id", "text"), net).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))
