@@ -58,6 +58,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(numbers, counts, np.column_stack([hashes, *parts]))
 
 
+def join_words(parts: list[Words]) -> Words:
+    """The words of several batches of texts as those of one."""
+    hashes = np.concatenate([w.hashes for w in parts])
+    before = np.cumsum([0, *(len(w.hashes) for w in parts)])
+    _, first, number = np.unique(hashes[:, 0], return_index=True, return_inverse=True)
+    return Words(number[np.concatenate([w.numbers + n for w, n in zip(parts, before, strict=False)])],
+                 np.concatenate([w.counts for w in parts]), hashes[first])
+
+
 @dataclass
 class Network:
     """Weights of two gated recurrent layers, one reading forwards and one backwards, and of the pooling."""
@@ -156,7 +165,8 @@ def fit(texts: pa.Array, labels: np.ndarray, share: float, units: int = 6, trait
     that makes margins of windows probabilities of documents.
     """
     rng = np.random.default_rng(seed)
-    words = split_words(texts)
+    batches = [part["text"] for part in slices(pa.record_batch([texts], ["text"]))]
+    words = join_words([split_words(batch) for batch in batches or [texts]])
     ends = np.cumsum(words.counts)
     # In how many texts each word and beginning occurs.
     text_of = np.repeat(np.arange(len(words.counts)), words.counts)
@@ -210,7 +220,7 @@ def fit(texts: pa.Array, labels: np.ndarray, share: float, units: int = 6, trait
         grads[0] += 1e-5 * net.traits
         grads[0][-1] = 0
         optimiser.step(grads)
-    found = np.concatenate([highest_margins(net, part["text"]) for part in slices(pa.record_batch([texts], ["text"]))])
+    found = np.concatenate([highest_margins(net, batch) for batch in batches])
     unseen = np.isfinite(found) & (back if len(np.unique(labels[back & (words.counts > 0)])) == 2 else True)
     seen = float(np.mean(labels[unseen]))
     weights = np.where(labels[unseen] == 1, share / seen, (1 - share) / (1 - seen))
