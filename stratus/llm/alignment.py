@@ -33,6 +33,10 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+#: Distinct chunks whose tokens a worker keeps for each tokenizer, and bytes of text that it aligns at a time.
+KEPT_CHUNKS, SLICE_BYTES = 200_000, 1 << 20
+
+
 class Aligner:
     """Two tokenizers, their tokens' bytes, and the B id with the same bytes as each A id (-1 if there is none)."""
 
@@ -66,8 +70,8 @@ class Aligner:
             # The library puts a blank before each text, but not before an empty one.
             return [ids or [b.piece_to_id("▁")] for ids in b.encode([c[1:] for c in chunks.to_pylist()], num_threads=1)]
 
-        self.encoders = (ChunkTokens(lambda chunks: flat([e.ids for e in a.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)])),
-                         ChunkTokens(lambda chunks: flat(pieces(chunks)), blank_led_chunks))
+        self.encoders = (ChunkTokens(lambda chunks: flat([e.ids for e in a.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)]), most=KEPT_CHUNKS),
+                         ChunkTokens(lambda chunks: flat(pieces(chunks)), blank_led_chunks, KEPT_CHUNKS))
 
     def encode(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """For A and for B, the ids of all texts and their number per text; none where the bytes don't give the text back."""
@@ -155,7 +159,7 @@ def align_tokens(spark: SparkSession, documents: DataFrame, tokenizer: str, mode
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(tokenizer, model)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 texts = pc.fill_null(part["text"], "")
                 found = aligner.align(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
                 yield pa.record_batch([part["doc_id"], *found.columns], ["doc_id", *found.schema.names])

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.bitmaps import bitmap, held
 from stratus.llm.components import clusters_of_keys, connected_components, stored
 from stratus.llm.words import mix, shingle_hashes, slices, utf8, word_hashes, word_spans
 
@@ -22,6 +23,8 @@ from stratus.llm.words import mix, shingle_hashes, slices, utf8, word_hashes, wo
 BANDS, BAND_HASHES = 80, 5
 #: Sets and shingles that one task compares with as many others. Larger clusters are split first.
 BLOCK_SETS, BLOCK_SHINGLES = 500, 500_000
+#: Shingles that so many sets of a large cluster have are the last to bring two of them together.
+COMMON = 8
 #: Width of a set's bitmap in 64-bit numbers, and children of a tree node.
 BITMAP_WORDS, FANOUT = 64, 16
 
@@ -195,18 +198,40 @@ def split_clusters(spark: SparkSession, sets: DataFrame, percent: int) -> DataFr
     """Cluster sets anew by a stricter rule that no link escapes: node and component, for sets that can have a link.
 
     sets has node, cluster and shingles. A set of n shingles shares at least percent of n with each set it is
-    linked with. Hence two linked sets have a shingle in common among the n - ceil(percent * n / 100) + 1 of each that
-    fewest sets of the cluster have. Texts that only share a passage of many others' have rarer shingles than
-    that passage's, so it brings no two of them together.
+    linked with. So however all shingles are ordered, two linked sets have one in common among the first
+    n - ceil(percent * n / 100) + 1 of each. Here those that COMMON sets of the cluster have come last. Hence a
+    passage that many otherwise different texts hold brings no two of them together.
     """
-    members = sets.select("cluster", "node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    often = members.groupBy("cluster", "shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    common = members.join(often, ["cluster", "shingle"]).groupBy("cluster", "node", "n").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
-    # Shingles that no other set has are the rarest, and take their places first.
-    places = F.size("common") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    keys = common.select("node", "cluster", F.explode(F.slice("common", F.lit(1), F.greatest(places, F.lit(0)))).alias("key"))
-    return clusters_of_keys(spark, keys.select("node", F.xxhash64("cluster", "key.shingle").alias("key")))
+    def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        sizes = batch["shingles"].value_lengths().to_numpy()
+        clusters = np.repeat(mix(batch["cluster"].to_numpy().view(np.uint64)), sizes)
+        return mix(batch["shingles"].flatten().to_numpy().view(np.uint64) ^ clusters), sizes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(keys(batch)[0], return_counts=True)
+            yield pa.record_batch([found.view(np.int64), n], ["key", "n"])
+
+    columns = sets.select("node", "cluster", "shingles")
+    common = bitmap(columns.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= COMMON))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes = keys(batch)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((found, held(common, found), owner))
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            chosen = order[place < np.repeat(sizes + (-percent * sizes) // 100 + 1, sizes)]
+            yield pa.record_batch([batch["node"].take(pa.array(owner[chosen])), found[chosen].view(np.int64)], ["node", "key"])
+
+    return clusters_of_keys(spark, columns.mapInArrow(first, "node long, key long"))
+
+
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Members of clusters, with the number of blocks that their cluster is searched in."""
+    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    return members.join(blocks, "cluster")
 
 
 def _grouped_nodes(spark: SparkSession, documents: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame]:
@@ -214,29 +239,30 @@ def _grouped_nodes(spark: SparkSession, documents: DataFrame, percent: int, widt
     if not 75 <= percent <= 100:
         raise ValueError("percent must be from 75 to 100")
     described = stored(spark, describe_sets(documents, width), "sets")
-    nodes = described.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    nodes = described.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"),
+                                          F.first("n_shingles").alias("n_shingles"))
     clusters = clusters_of_keys(spark, described.select("node", F.explode("keys").alias("key")))
-    members = nodes.join(clusters, "node").select("node", F.col("component").alias("cluster"), "first.row_key")
+    members = nodes.join(clusters.withColumnRenamed("component", "cluster"), "node").select("node", "cluster", "n_shingles", "first.row_key")
+    members = stored(spark, _with_blocks(members).drop("n_shingles"), "members")
+    # Tasks leave out nearly all texts that are in no cluster, so that those are not shuffled.
+    wanted = bitmap(members.select(F.col("row_key").alias("key")))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=2 << 20):
+            for part in slices(batch.filter(pa.array(held(wanted, batch["row_key"].to_numpy()))), limit=2 << 20):
                 hashes, sizes = shingle_sets(part["text"], width)
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
-                yield part.drop_columns(["text"]).append_column("shingles", lists)
-
-    texts = documents.select("text", row_key().alias("row_key")).join(members.hint("merge"), "row_key").select("node", "cluster", "text")
-    sets = texts.mapInArrow(read_sets, "node long, cluster long, shingles array<long>")
-    sets = stored(spark, sets.dropDuplicates(["node"]), "shingles")
+                yield pa.record_batch([part["row_key"], lists], ["row_key", "shingles"])
 
-    sizes = [F.count("*") / BLOCK_SETS, F.sum(F.size("shingles")) / BLOCK_SHINGLES]
-    large = sets.groupBy("cluster").agg(F.greatest(*sizes).alias("size")).filter("size > 1").select("cluster")
+    sets = documents.select("text", row_key().alias("row_key")).mapInArrow(read_sets, "row_key long, shingles array<long>")
+    sets = stored(spark, sets.join(members.hint("merge"), "row_key").dropDuplicates(["row_key"]).drop("row_key"), "shingles")
+    large = sets.filter("blocks > 1")
     if large.limit(1).count():
-        split = stored(spark, sets.join(large, "cluster", "left_semi"), "large")
-        split = split.drop("cluster").join(split_clusters(spark, split, percent), "node")
-        sets = sets.join(large, "cluster", "left_anti").unionByName(split.withColumnRenamed("component", "cluster"))
-    blocks = sets.groupBy("cluster").agg(F.ceil(F.greatest(*sizes)).cast("int").alias("blocks"))
-    sets = stored(spark, sets.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "blocks")
+        split = large.select("node", F.size("shingles").alias("n_shingles")).join(
+            split_clusters(spark, large, percent).withColumnRenamed("component", "cluster"), "node")
+        split = stored(spark, _with_blocks(split).drop("n_shingles"), "split")
+        sets = sets.filter("blocks = 1").unionByName(large.drop("cluster", "blocks").join(split, "node"))
+    sets = sets.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
@@ -261,7 +287,7 @@ def jaccard_groups(spark: SparkSession, documents: DataFrame, percent: int = 75,
     doc_id has a null component_id. Columns other than doc_id and text are ignored.
 
     Candidate clusters hold all documents that agree in a band of min-hashes, directly or through others. Those
-    too large for one task are split by their rarest shingles, which loses no link. What is still large is
+    too large for one task are split by their rarer shingles, which loses no link. What is still large is
     searched in blocks: each set meets the cluster's first block, which joins nearly all of a group of near
     copies, and then what is still outside the largest group meets all of the cluster.
     """

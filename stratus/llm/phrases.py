@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratus.llm.bitmaps import bitmap, held
 from stratus.llm.components import stored
 from stratus.llm.words import mix, slices, substring_hashes, utf8
 
 #: Words of the longest phrases.
 LONGEST = 4
-#: log2 of the bits of the bitmap of frequent phrases (8 MB, whatever the corpus).
-FILTER_BITS = 26
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -64,21 +63,6 @@ def split_words(texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.
     return hashes, starts, ends, pieces, data
 
 
-def _held(bitmap: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    at = phrases >> np.uint64(64 - FILTER_BITS)
-    return (bitmap[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """A bit for each value that the first bits of the phrases' hashes (column key) take."""
-    at = F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("at")
-    words = phrases.select(at).groupBy(F.shiftright("at", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def _word_counts(documents: DataFrame) -> DataFrame:
     """The stripe of the empty prefix for each language: lang, word, key (its hash) and n."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +83,8 @@ def _word_counts(documents: DataFrame) -> DataFrame:
     return found.groupBy("lang", "word").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
 
 
-def _stripes(documents: DataFrame, length: int, bitmap: np.ndarray) -> DataFrame:
-    """How often each word follows each prefix of length words, for phrases whose parts the bitmap holds."""
+def _stripes(documents: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
+    """How often each word follows each prefix of length words, for phrases whose parts may be frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -110,8 +94,8 @@ def _stripes(documents: DataFrame, length: int, bitmap: np.ndarray) -> DataFrame
                 prefixes = words
                 for k in range(1, length):
                     prefixes = _extended(prefixes[:-1], words[k:])
-                held = _held(bitmap, prefixes)
-                at = np.flatnonzero(held[:-1] & held[1:] & (pieces[length:] == pieces[:-length]))
+                may = held(frequent, prefixes)
+                at = np.flatnonzero(may[:-1] & may[1:] & (pieces[length:] == pieces[:-length]))
                 _, first, counts = np.unique(_extended(prefixes[at], words[at + length]), return_index=True, return_counts=True)
                 at = at[first]
                 yield pa.record_batch([prefixes[at].view(np.int64), words[at + length].view(np.int64), counts], ["prefix", "next", "n"])
@@ -133,7 +117,7 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, least: int) -> t
     found = words.select("lang", F.array("word").alias("words"), F.array("key").alias("keys"), "key", "n")
     every = found
     for length in range(1, LONGEST):
-        merged = _stripes(texts, length, _bitmap(found)).filter(F.col("n") >= least)
+        merged = _stripes(texts, length, bitmap(found)).filter(F.col("n") >= least)
         prefixes = found.select("lang", "words", "keys", F.col("key").alias("prefix"))
         found = stored(spark, merged.join(prefixes, "prefix").join(spelt, "next").select(
             "lang", F.array_append("words", F.col("word")).alias("words"), F.array_append("keys", F.col("next")).alias("keys"),

@@ -26,8 +26,9 @@ def read_tokenizer(path: str) -> str:
 class ChunkTokens:
     """Tokens of chunks seen so far. Texts are cut where the encoder always cuts, so chunks can be encoded alone."""
 
-    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], cut: Callable = space_led_chunks):
-        self.encode_chunks, self.cut = encode, cut
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], cut: Callable = space_led_chunks,
+                 most: int = KEPT_CHUNKS):
+        self.encode_chunks, self.cut, self.most = encode, cut, most
         self._clear()
 
     def _clear(self) -> None:
@@ -39,7 +40,7 @@ class ChunkTokens:
     def _rows(self, chunks: pa.Array) -> np.ndarray:
         """For each chunk its row in the kept tables; new chunks are encoded and added."""
         coded = chunks.dictionary_encode()
-        if len(self.chunks) > KEPT_CHUNKS:
+        if len(self.chunks) > self.most:
             self._clear()
         known = pc.index_in(coded.dictionary, value_set=self.chunks)
         new = coded.dictionary.filter(pc.is_null(known))
