@@ -4,13 +4,15 @@ Each statement reads the tables registered as views under their own names. Queri
 result is approximate, learned, or written (loads, exports) are tested in other ways.
 """
 
-from stratus.operators import audit, climate, curate, intake, quality, responses, views
+from stratus.operators import audit, climate, curate, intake, planning, plausibility, quality, responses, views
 
 ORACLE_SQL: dict[str, str] = {
     "resolve_requested_dates": intake.RESOLVE_REQUESTED_DATES_SQL,
     "attach_city_coordinates": intake.ATTACH_CITY_COORDINATES_SQL,
     "request_intake_validation": intake.REQUEST_INTAKE_VALIDATION_SQL,
     "backfill_date_spine": intake.BACKFILL_DATE_SPINE_SQL,
+    "plan_backfill_fetches": planning.PLAN_BACKFILL_FETCHES_SQL,
+    "nearby_city_temperatures": plausibility.NEARBY_CITY_TEMPERATURES_SQL,
     "duplicate_request_report": intake.DUPLICATE_REQUEST_REPORT_SQL,
     "skip_known_keys_before_fetch": intake.SKIP_KNOWN_KEYS_BEFORE_FETCH_SQL,
     "match_recorded_responses": responses.MATCH_RECORDED_RESPONSES_SQL,

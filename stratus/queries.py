@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import audit, climate, intake, quality, responses, sketches, views
+from stratus.operators import audit, climate, intake, planning, plausibility, quality, responses, sketches, views
 from stratus.plans import backfill as backfill_plan
+from stratus.plans import corrections
 from stratus.plans import load as load_plan
 from stratus.plans import rewrite
 from stratus.session import new_run_dir
@@ -57,6 +58,10 @@ def skip_known_keys_before_fetch(spark, folder):
     return intake.skip_known_keys_before_fetch(_t(spark, folder, "requests"), _t(spark, folder, "weather_observations"))
 
 
+def plan_backfill_fetches(spark, folder):
+    return planning.plan_backfill_fetches(*[_t(spark, folder, n) for n in ("ranges", "cities", "weather_observations")])
+
+
 # -- responses ---------------------------------------------------------------------------
 def match_recorded_responses(spark, folder):
     return responses.match_recorded_responses(_t(spark, folder, "requests"), _t(spark, folder, "responses"))
@@ -127,6 +132,18 @@ def repair_curated_table(spark, folder):
     return rewrite.repair_curated_table(_store(spark, folder, "repair"))
 
 
+def undo_bad_load(spark, folder):
+    return corrections.undo_load(_store(spark, folder, "undo"), _t(spark, folder, "load_runs"))
+
+
+def monthly_summary_corrections(spark, folder):
+    return corrections.correct_monthly_summary(_store(spark, folder, "corrections"))
+
+
+def observation_version_history(spark, folder):
+    return corrections.keep_version_history(_store(spark, folder, "versions"))
+
+
 def raw_event_dedup(spark, folder):
     return rewrite.raw_event_dedup(_store(spark, folder, "raw-dedup"))
 
@@ -324,6 +341,14 @@ def year_over_year_monthly(spark, folder):
     return climate.year_over_year_monthly(_t(spark, folder, "weather_observations"))
 
 
+def nearby_city_temperatures(spark, folder):
+    return plausibility.nearby_city_temperatures(_t(spark, folder, "cities"), _t(spark, folder, "weather_observations"))
+
+
+def city_temperature_shifts(spark, folder):
+    return plausibility.city_temperature_shifts(_t(spark, folder, "weather_observations"))
+
+
 # -- sketches ----------------------------------------------------------------------------
 def approx_distinct_cities_per_day(spark, folder):
     return sketches.approx_distinct_cities_per_day(_t(spark, folder, "requests"))
