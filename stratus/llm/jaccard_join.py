@@ -74,7 +74,7 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=2 << 20):
+            for part in slices(batch, limit=1 << 20):
                 hashes, sizes = shingle_sets(part["text"], width)
                 full = np.flatnonzero(sizes)
                 ids = part["doc_id"].fill_null(-1).to_numpy()
@@ -202,13 +202,23 @@ def split_clusters(spark: SparkSession, sets: DataFrame, percent: int) -> DataFr
     n - ceil(percent * n / 100) + 1 of each. Here those that COMMON sets of the cluster have come last. Hence a
     passage that many otherwise different texts hold brings no two of them together.
     """
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that hold about BLOCK_SHINGLES together, so that long texts in one batch don't add up."""
+        for batch in batches:
+            ends, start = np.cumsum(batch["shingles"].value_lengths().to_numpy(), dtype=np.int64), 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_SHINGLES, "right")))
+                yield batch.slice(start, stop - start)
+                start = stop
+
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         sizes = batch["shingles"].value_lengths().to_numpy()
         clusters = np.repeat(mix(batch["cluster"].to_numpy().view(np.uint64)), sizes)
         return mix(batch["shingles"].flatten().to_numpy().view(np.uint64) ^ clusters), sizes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             found, n = np.unique(keys(batch)[0], return_counts=True)
             yield pa.record_batch([found.view(np.int64), n], ["key", "n"])
 
@@ -216,7 +226,7 @@ def split_clusters(spark: SparkSession, sets: DataFrame, percent: int) -> DataFr
     common = bitmap(columns.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= COMMON))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             found, sizes = keys(batch)
             owner = np.repeat(np.arange(len(sizes)), sizes)
             order = np.lexsort((found, held(common, found), owner))
@@ -249,7 +259,7 @@ def _grouped_nodes(spark: SparkSession, documents: DataFrame, percent: int, widt
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.filter(pa.array(held(wanted, batch["row_key"].to_numpy()))), limit=2 << 20):
+            for part in slices(batch.filter(pa.array(held(wanted, batch["row_key"].to_numpy()))), limit=1 << 20):
                 hashes, sizes = shingle_sets(part["text"], width)
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
                 yield pa.record_batch([part["row_key"], lists], ["row_key", "shingles"])
