@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import sql_snippets as _s
 from stratus.functions.codes import describe_weather_code
+from stratus.functions.dates import valid_iso_date
 from stratus.operators.intake import request_batch_ids, resolve_requested_dates
 from stratus.operators.responses import latest_parsed_response, raw_payload_fields
 from stratus.operators.common import spread
@@ -120,6 +121,37 @@ def source_priority_merge(obs: DataFrame, preferred: str = schemas.SOURCE) -> Da
                          *[F.col("p." + c).alias(c) for c in MEASURES])
 
 
+def published_days(candidates: DataFrame, requests: DataFrame, cities: DataFrame, obs: DataFrame,
+                   preferred: str = schemas.SOURCE) -> DataFrame:
+    """One row for each day of a city that is requested, fetched or stored, with the best measures there are.
+
+    ``LOADED``: a stored row of the preferred source or, without one, the day's first candidate of load_candidates.
+    ``FALLBACK``: a stored row of the first other source by name. ``PENDING``: neither, so source and measures are
+    null. Stored rows without both temperatures give no measures. Among rows of one source the earliest counts.
+    """
+    none = F.lit(None)
+    measured = F.col("high_temperature_f").isNotNull() & F.col("low_temperature_f").isNotNull()
+
+    def offer(status, seq, updated_at, batch_id, condition):
+        # A null sorts last: each value is preceded by whether it is null.
+        order = {"updated_at": updated_at.cast("timestamp"), "batch_id": batch_id.cast("string"),
+                 **{c: F.col(c) for c in MEASURES}, "weather_condition": condition.cast("string")}
+        return F.struct(status.alias("turn"), F.col("source"), seq.cast("long").alias("seq"),
+                        *[c for name, value in order.items() for c in (value.isNull().alias(f"no_{name}"), value.alias(name))])
+
+    turn = F.when(F.col("source") == F.lit(preferred), 0).otherwise(2)
+    stored = obs.select("city", "observation_date", F.lit(True).alias("counts"), F.when(measured, offer(
+        turn, none, F.col("updated_at"), F.col("batch_id"), F.col("weather_condition"))).alias("offer"))
+    fetched = candidates.select("city", "observation_date", F.col("ok").alias("counts"), F.when(
+        F.col("ok"), offer(F.lit(1), F.col("request_seq"), none, none, none)).alias("offer"))
+    asked = resolve_requested_dates(requests).select("city", valid_iso_date(F.col("requested_date")).alias("observation_date")).filter(
+        "observation_date IS NOT NULL").join(cities.select("city").distinct(), "city", "left_semi")
+    every = stored.unionByName(fetched).unionByName(asked.withColumn("counts", F.lit(True)), allowMissingColumns=True)
+    best = every.groupBy("city", "observation_date").agg(F.max("counts").alias("counts"), F.min("offer").alias("offer")).filter("counts")
+    status = F.when(F.col("offer").isNull(), "PENDING").when(F.col("offer.turn") == 2, "FALLBACK").otherwise("LOADED")
+    return best.select("city", "observation_date", status.alias("status"), "offer.source", *[f"offer.{c}" for c in MEASURES])
+
+
 def repaired_observations(obs: DataFrame, raw: DataFrame, now) -> DataFrame:
     """One row per stored key with its ``outcome``.
 

@@ -127,16 +127,20 @@ def emitted_requests(store: Store) -> DataFrame:
     return store.spark.read.schema(schema).parquet(path) if has_parquet(store.spark, path) else store.spark.createDataFrame([], schema)
 
 
-def retry_failed_requests(store: Store, runs: DataFrame, obs: DataFrame, requests: DataFrame,
-                          now: dt.datetime | None = None) -> DataFrame:
-    """Build the re-run list and emit it as new ``retry`` requests into the store's inbox.
+def emit_requests(store: Store, requests: DataFrame, days: DataFrame, now: dt.datetime | None = None) -> None:
+    """Put days (city, requested_date, last_failed_at) into the store's inbox as new ``retry`` requests.
 
     They are numbered after all of requests and all earlier retries, so a load takes each as a new request;
     ``emitted_requests`` reads them.
     """
     known = requests.select("request_seq").union(emitted_requests(store).select("request_seq"))
     first_seq = (known.agg(F.max("request_seq")).first()[0] or 0) + 1
+    audit.retries_as_requests(days, first_seq, now_literal(now)).write.mode("append").parquet(f"{store.root}/requests")
+
+
+def retry_failed_requests(store: Store, runs: DataFrame, obs: DataFrame, requests: DataFrame,
+                          now: dt.datetime | None = None) -> DataFrame:
+    """Build the re-run list and emit it as new requests into the store's inbox."""
     retries = store.stage(audit.retry_failed_requests(runs, obs, ordered=False), "retries")
-    inbox = audit.retries_as_requests(retries, first_seq, now_literal(now))
-    inbox.write.mode("append").parquet(f"{store.root}/requests")
+    emit_requests(store, requests, retries, now)
     return retries.orderBy(F.col("last_failed_at").desc(), "city", "requested_date")

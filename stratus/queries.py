@@ -90,6 +90,20 @@ def load_and_publish(spark, folder):
         _t(spark, folder, "cities"))
 
 
+def publish_with_pending_days(spark, folder):
+    from stratus.plans.publish import publish_with_pending_days
+
+    return publish_with_pending_days(
+        _store(spark, folder, "pending-days"), _t(spark, folder, "requests"), _t(spark, folder, "responses"),
+        _t(spark, folder, "cities"))
+
+
+def compact_stored_tables(spark, folder):
+    from stratus.plans.compact import compact_stored_tables
+
+    return compact_stored_tables(_store(spark, folder, "compaction"))
+
+
 def weather_backfill(spark, folder):
     return backfill_plan.run_backfill(
         _store(spark, folder, "backfill"), _t(spark, folder, "ranges"), _t(spark, folder, "responses"),

@@ -124,6 +124,9 @@ class Store:
         version = self._version(name) if version is None else version
         return f"{self.root}/{name}" + (f"-v{version}" if version else "")
 
+    def _holds_rows(self, name: str, version: int) -> bool:
+        return bool(version) or has_parquet(self.spark, self.location(name, version))
+
     def read_log(self, name: str) -> DataFrame:
         """All rows as appended, with load_seq: the request within its load, null for rows of the seed."""
         schema = T.StructType([*schemas.TABLES[name].fields, T.StructField("load_seq", T.LongType())])
@@ -131,9 +134,8 @@ class Store:
         parts = []
         if self.seed and not version:
             parts.append(read_table(self.spark, self.seed, name).withColumn("load_seq", F.lit(None).cast("long")))
-        own = self.location(name, version)
-        if has_parquet(self.spark, own):
-            parts.append(self.spark.read.schema(schema).parquet(own))
+        if self._holds_rows(name, version):
+            parts.append(self.read_version(name, version))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -149,7 +151,7 @@ class Store:
         """
         log = self.read_log(name)
         columns = [f.name for f in schemas.TABLES[name].fields]
-        if name != "pipeline_runs" or not has_parquet(self.spark, self.location(name)):
+        if name != "pipeline_runs" or not self._holds_rows(name, self._version(name)):
             return log.select(columns)
         rank = F.struct(F.col("finished_at").isNotNull(), F.col("finished_at"))
         own = log.filter(F.col("load_seq").isNotNull()).groupBy("batch_id", "load_seq").agg(
@@ -161,12 +163,19 @@ class Store:
         self._as_stored(name, df).write.mode("append").parquet(self.location(name))
 
     @staticmethod
-    def _as_stored(name: str, df: DataFrame) -> DataFrame:
+    def _as_stored(name: str, df: DataFrame, *more: str) -> DataFrame:
         seq = F.col("load_seq") if "load_seq" in df.columns else F.lit(None)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields], seq.cast("long").alias("load_seq"))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields], seq.cast("long").alias("load_seq"), *more)
+
+    def size_in_bytes(self, name: str) -> int:
+        """Bytes of the files that hold the table now, those of the seed included."""
+        version = self._version(name)
+        paths = [self.location(name, version)] + ([f"{self.seed}/{name}.parquet"] if self.seed and not version else [])
+        found = [_fs(self.spark, path) for path in paths]
+        return sum(fs.getContentSummary(jpath).getLength() for fs, jpath in found if fs.exists(jpath))
 
     # -- totals: what a load needs to know of a whole table, kept so that the next load need not read it -------
-    def _stamp(self, name: str) -> str:
+    def stamp(self, name: str) -> str:
         """Text that changes whenever the table does. It comes from the file listing, not from the rows."""
         version = self._version(name)
         fs, jpath = _fs(self.spark, self.location(name, version))
@@ -177,7 +186,7 @@ class Store:
         """Keep totals of the table as it stands now."""
         fs, jpath = _fs(self.spark, f"{self.root}/_totals/{name}")
         out = fs.create(jpath, True)
-        out.write(bytearray(json.dumps({"stamp": self._stamp(name), "totals": totals}).encode()))
+        out.write(bytearray(json.dumps({"stamp": self.stamp(name), "totals": totals}).encode()))
         out.close()
 
     def totals(self, name: str) -> dict[str, int] | None:
@@ -192,7 +201,7 @@ class Store:
             kept = json.loads(text)
         except ValueError:  # an interrupted write
             return None
-        return kept["totals"] if kept["stamp"] == self._stamp(name) else None
+        return kept["totals"] if kept["stamp"] == self.stamp(name) else None
 
     def last_id(self, name: str, column: str) -> int:
         """The highest id in use; 0 for an empty table."""
@@ -226,7 +235,23 @@ class Store:
         is never read, and the next attempt replaces it. Pass the rows of ``read_log`` on with their load_seq,
         or a retried load no longer knows which of them are its own.
         """
+        self.adopt(name, self.prepare(name, df))
+
+    def prepare(self, name: str, df: DataFrame, folders: str | None = None) -> int:
+        """Write the next version of a table, which nobody reads before ``adopt``; returns its number.
+
+        With ``folders``, a column of df, the files lie in one folder for each of its values.
+        """
         version = self._version(name) + 1
-        path = self.location(name, version)
-        self._as_stored(name, df).write.mode("overwrite").parquet(path)
+        by = [folders] if folders else []
+        self._as_stored(name, df, *by).write.mode("overwrite").partitionBy(*by).parquet(self.location(name, version))
+        return version
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """The rows of one version, with load_seq. Files may lie in folders below it."""
+        schema = T.StructType([*schemas.TABLES[name].fields, T.StructField("load_seq", T.LongType())])
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.location(name, version))
+
+    def adopt(self, name: str, version: int) -> None:
+        """Make a prepared version the current one."""
         touch(self.spark, f"{self.root}/_{name}_versions/{version}")
