@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import re
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,69 +61,79 @@ def record_text(written_at: str) -> Column:
         F.when(revisit, "").otherwise(F.col("payload")))
 
 
-def write_archives(pages: DataFrame, path: str, written_at: str = "2020-01-01T00:00:00Z", smallest: int = 1000) -> None:
+def write_archives(pages: DataFrame, path: str, written_at: dt.datetime | None = None, smallest: int = 1000) -> None:
     """Write one record per page into gzip-compressed WARC files below path, which must not exist yet.
 
     Pages whose payload another page holds become revisit records without payload. Input columns
-    page_id, url and html; others are ignored, nulls are empty.
+    page_id, url and html; others are ignored, nulls are empty. Records are dated written_at, by default now.
     """
-    (payload_headers(pages, smallest).select(record_text(written_at).alias("value"))
+    date = (written_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    (payload_headers(pages, smallest).select(record_text(date).alias("value"))
      .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
 
 def _page_number(identity: str | None) -> int | None:
-    digits = (identity or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
-
-
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.S)
-
-
-def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and payload of every record in the bytes of an uncompressed archive."""
-    at = 0
-    while at < len(data):
-        head = _HEADER.match(data, at)
-        if head is None:
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in head[1].decode().split("\r\n"))
-        end = head.end() + int(fields["Content-Length"])
-        yield fields, data[head.end():end]
-        at = end + len(RECORD_END)
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", identity or "")
+    return int(found[1]) if found else None
+
+
+def parse_archive(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields, by lower-case name, and block of every record of an uncompressed archive, one at a time."""
+    while line := archive.readline():
+        if line == b"\r\n":  # the end of the record before
+            continue
+        if not line.startswith(b"WARC/1."):
+            raise ValueError(f"not the start of a WARC record: {line[:80]!r}")
+        fields = {}
+        while (line := archive.readline()) not in (b"\r\n", b""):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.lower()] = value.removeprefix(" ").rstrip("\r\n")
+        block = archive.read(int(fields["content-length"]))
+        if len(block) < int(fields["content-length"]):
+            raise ValueError(f"the archive ends within record {fields.get('warc-record-id')}")
+        yield fields, block
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the archives below path: page_id, url, record_type, payload_digest, refers_to and payload.
+    """All records of the gzip-compressed archives below path, whether compressed as a whole or record by record.
 
-    Files are read whole, one at a time per task; the payload of a revisit is null here (see resolve_revisits).
+    Columns: page_id and refers_to (null for records that write_archives didn't write), record_id, record_date,
+    url, record_type, payload_digest and payload. The payload of a revisit is null here (see resolve_revisits);
+    that of a stored HTTP response comes without the HTTP header. A file is read by one task, record after record.
     """
+    def row(fields: dict[str, str], block: bytes) -> tuple:
+        kind = fields.get("warc-type")
+        if kind == "response" and fields.get("content-type", "").startswith("application/http"):
+            block = block.partition(b"\r\n\r\n")[2]
+        digest = fields.get("warc-payload-digest")
+        return (_page_number(fields.get("warc-record-id")), fields.get("warc-record-id"), fields.get("warc-date"), fields.get("warc-target-uri"),
+                kind, digest and digest.removeprefix("sha1:"), _page_number(fields.get("warc-refers-to")), None if kind == "revisit" else block)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                data = zlib.decompress(content.as_buffer(), wbits=31)
                 rows, size = [], 0
-                for fields, payload in parse_archive(data):
-                    revisit = fields["WARC-Type"] == "revisit"
-                    rows.append((_page_number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"],
-                                 fields["WARC-Payload-Digest"].removeprefix("sha1:"), _page_number(fields.get("WARC-Refers-To")),
-                                 None if revisit else payload))
-                    size += len(payload)
-                    if size > 4 << 20:
+                for fields, block in parse_archive(gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()))):
+                    rows.append(row(fields, block))
+                    size += len(block)
+                    if size > 4 << 20 or len(rows) == 10_000:
                         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
                         rows, size = [], 0
                 if rows:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
 
-    names = ["page_id", "url", "record_type", "payload_digest", "refers_to", "payload"]
-    types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    names = ["page_id", "record_id", "record_date", "url", "record_type", "payload_digest", "refers_to", "payload"]
+    types = [pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary()]
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    return files.mapInArrow(parse, "page_id long, url string, record_type string, payload_digest string, refers_to long, payload binary")
+    return files.mapInArrow(parse, "page_id long, record_id string, record_date string, url string, record_type string, "
+                                   "payload_digest string, refers_to long, payload binary")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Each record's payload_bytes and digest of the full payload, revisits resolved to their responses.
 
-    Only narrow columns are joined. The digest of a response is taken from the payload as read.
+    Only narrow columns are joined. The digest of a response is taken from the payload as read. An empty payload
+    has 0 bytes; a revisit whose response is not among the records has a null payload_bytes.
     """
     narrow = records.select(
         "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("own_bytes"),

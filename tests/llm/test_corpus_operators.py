@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import hashlib
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -149,6 +152,8 @@ def test_archives_hold_equal_payloads_once_and_give_all_back(spark, workdir):
     frame = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("payload", F.lit(0))
     write_archives(frame, f"{workdir}/warc")
     records = read_archives(spark, f"{workdir}/warc")
+    written = {dt.datetime.fromisoformat(r.record_date) for r in records.select("record_date").collect()}
+    assert len(written) == 1 and abs(written.pop() - dt.datetime.now(dt.UTC)) < dt.timedelta(hours=1)
     assert {r.page_id: r.payload.decode() for r in records.filter("payload is not null").collect()} == {
         9: long, 3: "small", 4: "small", 5: "", 7: tricky}
     found = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in resolve_revisits(records).collect()}
@@ -157,6 +162,27 @@ def test_archives_hold_equal_payloads_once_and_give_all_back(spark, workdir):
                          "revisit" if k in original else "response", original.get(k)) for k, _, h in pages}
 
 
+def test_archives_compressed_record_by_record_are_read_in_full(spark, workdir):
+    # Records made up for the test, as crawlers write them: each compressed on its own, responses with their HTTP header.
+    def record(kind, content, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id:<urn:uuid:{len(block)}>\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    blocks = [b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + b"page\r\n\r\n" * k for k in range(50)]
+    members = [record("warcinfo", "application/warc-fields", b"software: x\r\n"), *[record("response", "application/http; msgtype=response", b) for b in blocks]]
+    folder = Path(workdir) / "crawl"
+    folder.mkdir()
+    (folder / "a.warc.gz").write_bytes(b"".join(members))
+    rows = read_archives(spark, str(folder)).collect()
+    assert [r.record_type for r in rows] == ["warcinfo"] + ["response"] * 50
+    assert [bytes(r.payload) for r in rows[1:]] == [b"page\r\n\r\n" * k for k in range(50)]
+    assert [r.record_id for r in rows[1:]] == [f"<urn:uuid:{len(b)}>" for b in blocks] and {r.page_id for r in rows} == {None}
+
+    (folder / "b.warc.gz").write_bytes(gzip.compress(b"WARC/1.0\r\nContent-Length: 9\r\n\r\nshort"))
+    with pytest.raises(Exception, match="ends within record"):
+        read_archives(spark, str(folder)).collect()
+
+
 def test_likelihoods_follow_counts_and_beat_them(spark, documents):
     # Texts made up for the test: after each word only one other follows.
     ring = [f"n{k}" for k in range(30)]
