@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stratus.llm.archives import read_archives, resolve_revisits, write_archives
 from stratus.llm.components import clusters_of_keys, connected_components
 from stratus.llm.fingerprints import fingerprint, likeness, with_next_row
-from stratus.llm import fingerprints, jaccard_join, language_model
+from stratus.llm import fingerprints, jaccard_join, language_model, neighbours
 from stratus.llm.jaccard_join import drop_near_copies, jaccard_groups, link_sets
 from stratus.llm.language_model import count_words, fit, learn_turn, read_symbols, read_vocabulary, score_documents, score_symbols
 from stratus.llm.neighbours import nearest_neighbours
@@ -145,6 +145,19 @@ def test_neighbours_are_the_nearest_by_cosine(spark):
         assert [found[q, k + 1][1] for k in range(5)] == pytest.approx(scores[best].tolist(), abs=1e-12)
 
 
+def test_neighbours_among_many_equal_vectors_and_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_CODES", 50)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 3)
+    draw = np.random.default_rng(6)
+    vectors = draw.standard_normal((300, 8))
+    vectors[20:290] = vectors[0]
+    frame = spark.createDataFrame([(k, v.tolist(), "x") for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, mark string")
+    found = nearest_neighbours(frame, F.col("vec_id") % 50 == 0).groupBy("query_id").agg(F.sort_array(F.collect_list("vec_id")).alias("near")).collect()
+    assert {r.query_id: r.near for r in found} == {0: [20, 21, 22, 23, 24]} | {q: [0, 20, 21, 22, 23] for q in range(50, 300, 50)}
+    assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
+    assert nearest_neighbours(frame.filter("vec_id < 3"), F.lit(True)).count() == 6
+
+
 def test_archives_hold_equal_payloads_once_and_give_all_back(spark, workdir):
     # Pages made up for the test; one payload holds what separates records.
     long, tricky = "ä" * 600, "a\r\n\r\nWARC/1.1\r\n\r\n" * 90
