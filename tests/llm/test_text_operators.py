@@ -16,6 +16,7 @@ from stratus.llm.packing import Limits, pack, pack_documents
 from stratus.llm.pieces import PieceTable, decode_pieces, encode_pieces, read_model
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.sampling import labelled_sample
+from stratus.llm import token_counts
 from stratus.llm.token_counts import count_tokens
 
 # Texts made up for the tests: odd white space, accents, special strings, long words, repeats.
@@ -33,9 +34,11 @@ def texts(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, n_tokens string, quality_score double")
 
 
-def test_token_counts_are_the_librarys(texts):
+@pytest.mark.parametrize("common", [0, 8, 1000])
+def test_token_counts_are_the_librarys(texts, monkeypatch, common):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_counts, "COMMON", common)
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     rows = count_tokens(texts, tokenizer("byte_bpe_50k.json")).collect()
     assert len(rows) == len(TEXTS) + 2
