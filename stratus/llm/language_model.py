@@ -35,8 +35,8 @@ SHARED_WORDS = 250_000
 WINDOW_TOKENS = 32_768
 #: Turns in which all training text is read, and the learning rate of the first; it falls evenly.
 TURNS, TURN_RATE = 4, 0.004
-#: Rows of the groups in which the weights of all tasks are averaged.
-WEIGHT_PARTS = 64
+#: Parts in which the weights of all tasks are averaged, and tasks whose weights are added up first.
+WEIGHT_PARTS, SUMMED_TASKS = 64, 64
 END = np.uint64(1)
 
 
@@ -256,16 +256,18 @@ def learn_turn(net: Network, symbols: DataFrame, end: int, rate: float, rows: in
             times = [met[:, None], met.sum(), met.sum(), met.sum(), by_class[:, None, None]]
             counts = np.concatenate([np.broadcast_to(n, p.shape).ravel() for n, p in zip(times, own.parts(), strict=True)])
             weights = counts * np.concatenate([p.ravel() for p in own.parts()])
-            yield pa.record_batch([pa.array(np.arange(WEIGHT_PARTS, dtype=np.int32))] + [
+            group = np.full(WEIGHT_PARTS, TaskContext.get().partitionId() // SUMMED_TASKS, np.int32)
+            yield pa.record_batch([pa.array(group), pa.array(np.arange(WEIGHT_PARTS, dtype=np.int32))] + [
                 pa.array([x.tobytes() for x in np.array_split(values, WEIGHT_PARTS)], pa.binary()) for values in (counts, weights)],
-                ["part", "counts", "weights"])
+                ["tasks", "part", "counts", "weights"])
 
     def add(group: pa.Table) -> pa.Table:
         sums = [sum(np.frombuffer(x.as_buffer()) for x in group[name]).tobytes() for name in ("counts", "weights")]
-        return pa.table({"part": group["part"][:1], "counts": pa.array(sums[:1], pa.binary()), "weights": pa.array(sums[1:], pa.binary())})
+        return pa.table({"tasks": group["tasks"][:1], "part": group["part"][:1], "counts": pa.array(sums[:1], pa.binary()), "weights": pa.array(sums[1:], pa.binary())})
 
-    schema = "part int, counts binary, weights binary"
-    learnt = sorted(symbols.select("symbols").mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect())
+    schema = "tasks int, part int, counts binary, weights binary"
+    of_groups = symbols.select("symbols").mapInArrow(run, schema).groupBy("tasks", "part").applyInArrow(add, schema)
+    learnt = sorted(of_groups.groupBy("part").applyInArrow(add, schema).collect(), key=lambda r: r.part)
     if not learnt:
         return net
     counts, weights = (np.frombuffer(b"".join(r[name] for r in learnt)) for name in ("counts", "weights"))

@@ -234,3 +234,16 @@ def test_the_network_learns_from_all_text_without_a_sample(spark):
     net = learn_turn(start, symbols, 0, 0.02, rows=8)
     before, after = (score_symbols(n, run, np.array([len(run)]), 0)[0] for n in (start, net))
     assert after > 0.7 * before
+
+
+def test_averaged_weights_do_not_depend_on_how_tasks_are_grouped(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    rows = [(draw.integers(0, 40, 900).astype(np.int16).tobytes(),) for _ in range(5)]
+    symbols = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), "symbols binary")
+    start = fit(np.zeros(0, np.int64), 0, np.ones(language_model.FREQUENT + language_model.KINDS))
+    together = learn_turn(start, symbols, 0, 0.02, rows=8)
+    monkeypatch.setattr(language_model, "SUMMED_TASKS", 2)
+    apart = learn_turn(start, symbols, 0, 0.02, rows=8)
+    assert any(np.abs(a - b).max() > 1e-3 for a, b in zip(start.parts(), apart.parts(), strict=True))
+    for a, b in zip(together.parts(), apart.parts(), strict=True):
+        np.testing.assert_allclose(a, b, atol=1e-6)
