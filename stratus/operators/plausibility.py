@@ -12,24 +12,30 @@ from pyspark.sql import functions as F
 from stratus.operators.climate import city_day_midpoints
 
 EARTH_KM = 6371.0
+#: Parts that the days of a month are dealt into, so that a region with many cities is the work of many tasks.
+MONTH_PARTS = 4
 
 
-def nearby_cities(cities: DataFrame, within_km: float) -> DataFrame:
-    """Pairs of different cities less than ``within_km`` apart: city, neighbour and km, both ways.
+def city_regions(cities: DataFrame, within_km: float) -> tuple[DataFrame, DataFrame]:
+    """The region each city is in, and all regions that hold a city which may be less than ``within_km`` away.
 
-    Places are points of the unit sphere in cubes as wide as the greatest straight distance, so a city's
-    neighbours lie in its own cube or the 26 around it, also near the poles and the date line.
+    The first has city, at (its place on the unit sphere), at_rows (how many rows name it there) and region, the
+    second neighbour, to, to_rows and region. Regions are cubes twice as wide as the greatest straight distance, so
+    this also holds near the poles and the date line. A city named with several places is in one region with all of them.
     """
-    width = 2 * math.sin(within_km / (2 * EARTH_KM))
+    reach = 2 * math.sin(within_km / (2 * EARTH_KM)) * (1 + 1e-9)
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     point = {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
-    placed = cities.select("city", *[p.alias(c) for c, p in point.items()]).select("*", *[F.floor(F.col(c) / width).alias(f"at_{c}") for c in point])
-    around = placed.withColumnsRenamed({"city": "neighbour"} | {c: f"to_{c}" for c in point})
+    places = cities.filter("latitude is not null and longitude is not null").groupBy(
+        "city", F.struct(*[p.alias(c) for c, p in point.items()]).alias("at")).agg(F.count("*").alias("at_rows"))
+    placed = places.withColumn("cube", F.xxhash64(*[F.floor(F.col(f"at.{c}") / (2 * reach)) for c in point]))
+    homes = placed.join(placed.groupBy("city").agg(F.min("cube").alias("region")), "city")
+    around = places
     for c in point:
-        around = around.withColumn(f"at_{c}", F.explode(F.sequence(F.col(f"at_{c}") - 1, F.col(f"at_{c}") + 1)))
-    straight = F.sqrt(sum((F.col(c) - F.col(f"to_{c}")) ** 2 for c in point))
-    pairs = placed.join(around, [f"at_{c}" for c in point]).filter("city != neighbour")
-    return pairs.select("city", "neighbour", (2 * EARTH_KM * F.asin(F.least(straight / 2, F.lit(1.0)))).alias("km")).filter(F.col("km") < within_km)
+        first, last = (F.floor((F.col(f"at.{c}") + side) / (2 * reach)) for side in (-reach, reach))
+        around = around.withColumn(f"cube_{c}", F.explode(F.sequence(first, last)))
+    reached = around.withColumn("cube", F.xxhash64(*[f"cube_{c}" for c in point])).join(homes.select("cube", "region").distinct(), "cube")
+    return homes.drop("cube"), reached.select(F.col("city").alias("neighbour"), F.col("at").alias("to"), F.col("at_rows").alias("to_rows"), "region").distinct()
 
 
 def nearby_city_temperatures(cities: DataFrame, obs: DataFrame, within_km: float = 1200.0) -> DataFrame:
@@ -37,18 +43,29 @@ def nearby_city_temperatures(cities: DataFrame, obs: DataFrame, within_km: float
 
     The estimate is what is normal for the city in that month, plus how far its neighbours were from their own
     normals that day, nearer ones weighing more. Days on which no neighbour has a midpoint have no row.
+
+    Each midpoint is sent to the regions that its city's neighbours may be in, and there it meets them and is added up.
+    So what is shuffled grows with the midpoints and the cities, not with the pairs of neighbours.
     """
     mids = city_day_midpoints(obs).join(cities.select("city"), "city", "left_semi").withColumnRenamed("observation_date", "day")
     normals = mids.groupBy("city", F.month("day").alias("month")).agg(F.avg("midpoint_f").alias("normal_f"))
-    departures = mids.withColumn("month", F.month("day")).join(normals, ["city", "month"]).select(
-        F.col("city").alias("neighbour"), "day", (F.col("midpoint_f") - F.col("normal_f")).alias("departure"))
-    pairs = nearby_cities(cities, within_km).withColumn("weight", 1 - F.col("km") / within_km)
-    found = departures.join(pairs, "neighbour").groupBy("city", "day").agg(
-        (F.sum(F.col("weight") * F.col("departure")) / F.sum("weight")).alias("departure"), F.count("*").alias("neighbours"))
     spans = mids.groupBy("city").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    within = found.join(spans, "city").filter(F.col("day").between(F.col("first"), F.col("last")))
-    return within.withColumn("month", F.month("day")).join(normals, ["city", "month"]).join(mids, ["city", "day"], "left").select(
-        "city", "day", F.col("midpoint_f").alias("observed_f"), (F.col("normal_f") + F.col("departure")).alias("estimate_f"), "neighbours")
+    homes, reached = city_regions(cities, within_km)
+    told = mids.withColumn("month", F.month("day")).join(normals, ["city", "month"]).withColumnRenamed("city", "neighbour").join(
+        reached, "neighbour").select("region", "month", F.pmod(F.unix_date("day"), F.lit(MONTH_PARTS)).alias("part"), "neighbour", "day",
+                                     "midpoint_f", (F.col("midpoint_f") - F.col("normal_f")).alias("departure"), "to", "to_rows")
+    asked = homes.join(spans, "city").join(normals, "city").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(MONTH_PARTS - 1))))
+    straight = F.sqrt(sum((F.col(f"at.{c}") - F.col(f"to.{c}")) ** 2 for c in "xyz"))
+    # Merged, not broadcast: all that concerns a city's day is then in one task.
+    near = told.join(asked.hint("merge"), ["region", "month", "part"]).filter(F.col("day").between(F.col("first"), F.col("last"))).withColumn(
+        "km", 2 * EARTH_KM * F.asin(F.least(straight / 2, F.lit(1.0)))).filter((F.col("km") < within_km) | (F.col("city") == F.col("neighbour")))
+    other, rows = F.col("city") != F.col("neighbour"), F.col("at_rows") * F.col("to_rows")
+    weight = F.when(other, (1 - F.col("km") / within_km) * rows)
+    found = near.groupBy("region", "month", "part", "city", "day").agg(
+        F.max(F.when(~other, F.col("midpoint_f"))).alias("observed_f"), F.first("normal_f").alias("normal_f"),
+        F.sum(weight * F.col("departure")).alias("departures"), F.sum(weight).alias("weights"), F.sum(F.when(other, rows)).alias("neighbours"))
+    return found.filter("neighbours > 0").select(
+        "city", "day", "observed_f", (F.col("normal_f") + F.col("departures") / F.col("weights")).alias("estimate_f"), "neighbours")
 
 
 def best_cuts(values: np.ndarray, penalty: float) -> list[int]:

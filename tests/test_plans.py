@@ -30,3 +30,8 @@ def test_plan_has_no_python_and_no_cross_join(spark, name):
     for line in plan.splitlines():
         if "Exchange SinglePartition" in line:
             assert "Window" not in plan, plan
+
+
+def test_pairs_of_nearby_cities_are_added_up_before_any_shuffle(spark):
+    plan = queries.nearby_city_temperatures(spark, sf("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("ASIN")]
