@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.bitmaps import bitmap, held
 from stratus.llm.components import clusters_of_keys, connected_components, stored
-from stratus.llm.words import mix, shingle_hashes, slices, utf8, word_hashes, word_spans
+from stratus.llm.words import SMALL_SLICE_BYTES, mix, shingle_hashes, slices, utf8, word_hashes, word_spans
 
 #: Bands of min-hashes that choose clusters. Two sets with three quarters in common agree in no band with
 #: a probability below 5e-10, and with less the more they share.
@@ -74,7 +74,7 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=1 << 20):
+            for part in slices(batch, limit=SMALL_SLICE_BYTES):
                 hashes, sizes = shingle_sets(part["text"], width)
                 full = np.flatnonzero(sizes)
                 ids = part["doc_id"].fill_null(-1).to_numpy()
@@ -259,7 +259,7 @@ def _grouped_nodes(spark: SparkSession, documents: DataFrame, percent: int, widt
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.filter(pa.array(held(wanted, batch["row_key"].to_numpy()))), limit=1 << 20):
+            for part in slices(batch.filter(pa.array(held(wanted, batch["row_key"].to_numpy()))), limit=SMALL_SLICE_BYTES):
                 hashes, sizes = shingle_sets(part["text"], width)
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
                 yield pa.record_batch([part["row_key"], lists], ["row_key", "shingles"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.recurrent import Adam, learn, read
 from stratus.llm.sampling import labelled_sample
-from stratus.llm.words import slices, utf8
+from stratus.llm.words import SMALL_SLICE_BYTES, slices, utf8
 
 #: Bytes labelled at a time, and further bytes read before and after them for context.
 SPAN, CONTEXT = 224, 16
@@ -135,7 +135,7 @@ def identify_languages(documents: DataFrame, net: Network) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SMALL_SLICE_BYTES):
                 found = document_probabilities(net, part["text"]) if net.languages else np.zeros((part.num_rows, 1))
                 names = pa.array(net.languages or [UNDETERMINED], pa.string()).take(pa.array(found.argmax(axis=1)))
                 letters = pc.fill_null(pc.match_substring_regex(part["text"], r"\pL"), False)

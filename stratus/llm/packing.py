@@ -117,6 +117,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, limit
                     first = tokens.encode(part["prompt"]) if prompt else [end[:0]] * len(texts)
                     for key, a, b in zip(part["doc_id"].to_pylist(), first, texts, strict=True):
                         yield key, np.concatenate([a, b, end]), len(a)
+                    # Else the worker keeps what looking up chunks took, also while later stages run.
+                    pa.default_memory_pool().release_unused()
 
         base = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []

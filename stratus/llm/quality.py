@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.sampling import labelled_sample
-from stratus.llm.words import mix, slices, text_tokens, utf8
+from stratus.llm.words import SMALL_SLICE_BYTES, mix, slices, text_tokens, utf8
 
 #: log2 of the number of hashed features.
 FEATURE_BITS = 18
@@ -103,7 +103,7 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SMALL_SLICE_BYTES):
                 yield part.append_column("quality_score", pa.array(score(part["text"], weights)))
 
     return kept.mapInArrow(run, kept.withColumn("quality_score", F.lit(0.0)).schema)

@@ -15,6 +15,8 @@ from stratus.llm.words import space_led_chunks, utf8
 
 #: Distinct chunks whose tokens a worker keeps; beyond that it starts anew. About 60 MB.
 KEPT_CHUNKS = 1_000_000
+#: Chunks encoded at a time: what the encoder returns is many times larger than the ids.
+ENCODED_CHUNKS = 16_384
 
 
 def read_tokenizer(path: str) -> str:
@@ -66,7 +68,8 @@ class ChunkTokens:
         rows = self._rows(chunks)
         lengths = self.lengths[rows]
         ends = np.cumsum(lengths)
-        at = np.repeat(self.starts[rows] - ends + lengths, lengths) + np.arange(lengths.sum())
+        at = np.repeat(self.starts[rows] - ends + lengths, lengths)
+        at += np.arange(len(at))
         return np.split(self.ids[at], np.r_[0, ends][np.cumsum(per_text)][:-1]) if len(texts) else []
 
 
@@ -81,9 +84,12 @@ def chunk_tokens(tokenizer: str, keep_ids: bool = False) -> ChunkTokens:
     made.no_padding()
 
     def encode(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = made.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = chain.from_iterable(e.ids for e in encoded) if keep_ids else ()
-        return lengths, np.fromiter(ids, np.uint32)
+        lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for k in range(0, len(chunks), ENCODED_CHUNKS):
+            encoded = made.encode_batch_fast(chunks.slice(k, ENCODED_CHUNKS).to_pylist(), add_special_tokens=False)
+            lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            if keep_ids:
+                ids.append(np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32))
+        return np.concatenate(lengths), np.concatenate(ids)
 
     return ChunkTokens(encode)

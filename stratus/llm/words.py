@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 #: Texts handled at a time, in bytes. Bounds a task's memory; a longer single text is handled alone.
 SLICE_BYTES = 2 << 20
+#: The same where nothing is gained by handling many texts at once: arrays then fit the processor's cache.
+SMALL_SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -35,7 +37,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, for positions below n."""
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << max(21, (n - 1).bit_length())
+        size = 1 << max(18, (n - 1).bit_length())
         _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, np.uint64(b))], dtype=np.uint64)
                         for b in (_BASE, pow(_BASE, -1, 1 << 64)))
     return _powers

@@ -16,7 +16,7 @@ from stratus.llm.packing import Limits, pack, pack_documents
 from stratus.llm.pieces import PieceTable, decode_pieces, encode_pieces, read_model
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.sampling import labelled_sample
-from stratus.llm import token_counts
+from stratus.llm import token_counts, tokens
 from stratus.llm.token_counts import count_tokens
 
 # Texts made up for the tests: odd white space, accents, special strings, long words, repeats.
@@ -94,6 +94,16 @@ def test_packing_places_every_id_once(texts):
         assert [at for at, _ in sorted(found)] == np.cumsum([0, *(n for _, n in sorted(found))])[:-1].tolist()
 
 
+def test_chunks_are_encoded_a_few_at_a_time(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "ENCODED_CHUNKS", 3)
+    path = tokenizer("word_bpe_49k.json")
+    lengths, ids = tokens.chunk_tokens.__wrapped__(tokens.read_tokenizer(path), keep_ids=True).encode_chunks(pa.array(TEXTS[2:]))
+    expected = [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in TEXTS[2:]]
+    assert lengths.tolist() == [len(x) for x in expected] and ids.tolist() == sum(expected, [])
+
+
 def test_packing_keeps_every_limit_and_whole_examples():
     draw = np.random.default_rng(4)
     examples = [(k, np.arange(n), int(draw.integers(0, n))) for k, n in enumerate(draw.integers(1, 90, 400).tolist())]
