@@ -50,13 +50,13 @@ def split_words(texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.
     data = _LOWER[data]
     breaks = _BREAK[data]
     inside = np.r_[False, breaks == 0, False]
-    cut = edges[1:-1]
+    first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     # Texts follow one another without a break: a word ends where its text does.
-    starts = np.flatnonzero(inside[1:-1] & ~inside[:-2])
-    ends = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
-    joined = cut[(cut > 0) & (cut < len(data))]
-    joined = np.unique(joined[inside[joined] & inside[joined + 1]])
-    starts, ends = np.union1d(starts, joined), np.union1d(ends, joined)
+    cut = edges[1:-1]
+    cut = cut[(cut > 0) & (cut < len(data))]
+    joined = cut[inside[cut] & inside[cut + 1]]
+    first[joined], last[joined - 1] = True, True
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     text = np.searchsorted(edges, starts, "right") - 1
     pieces = np.cumsum(breaks == 2)[starts] + text if len(starts) else starts
     hashes = mix(substring_hashes(data)(starts, ends) ^ languages[text]) if len(starts) else np.zeros(0, np.uint64)

@@ -6,8 +6,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from stratus.llm.phrases import collocations
+from stratus.llm.phrases import collocations, split_words
 
 
 def by_hand(rows: list[tuple], least: int, share: int, top: int) -> list[tuple]:
@@ -43,3 +44,10 @@ def test_collocations_are_those_counted_by_hand(spark):
         found = sorted(map(tuple, collocations(spark, frame, least, share, top).collect()))
         assert found == by_hand(rows, least, share, top) and len(found) > 30
     assert collocations(spark, frame.limit(0)).count() == 0
+
+
+def test_words_end_with_their_text_and_pieces_with_their_marks():
+    texts = pa.array(["One two", "three", None, "", "a,b\tC", "d"])
+    _, starts, ends, pieces, data = split_words(texts, np.zeros(len(texts), np.uint64))
+    assert [bytes(data[a:b]).decode() for a, b in zip(starts, ends, strict=True)] == ["one", "two", "three", "a", "b", "c", "d"]
+    assert (np.diff(pieces) > 0).tolist() == [False, True, True, True, False, True]
