@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,19 @@ from pyspark.sql import functions as F
 from stratus.llm.components import stored
 from stratus.llm.recurrent import Adam, learn, read
 from stratus.llm.sampling import labelled_sample
-from stratus.llm.words import first_letters, slices, utf8, word_hashes, word_spans
+from stratus.llm.words import SMALL_SLICE_BYTES, first_letters, slices, utf8, word_hashes, word_spans
 
 #: Classes of frequent words, words in each, and classes of rare words.
 CLASSES, CLASS_WORDS, KINDS = 32, 64, 64
 FREQUENT = CLASSES * CLASS_WORDS
 #: Words whose counts every task gets; the rest are joined.
 SHARED_WORDS = 250_000
-#: Tokens whose class probabilities are held at a time.
+#: Tokens whose states are held at a time.
 WINDOW_TOKENS = 32_768
+#: Tokens whose class probabilities are worked out at once.
+BLOCK_TOKENS = 4096
+#: Leading bits of a word's hash by which it is looked up.
+LOOKUP_BITS = 18
 #: Turns in which all training text is read, and the learning rate of the first; it falls evenly.
 TURNS, TURN_RATE = 4, 0.004
 #: Parts in which the weights of all tasks are averaged, and tasks whose weights are added up first.
@@ -53,7 +58,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     """How often each word, and the end, occurs in all texts: word (a hash), kind and n."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [tokens(part["text"])[:2] for part in slices(batch)]
+            found = [tokens(part["text"])[:2] for part in slices(batch, limit=SMALL_SLICE_BYTES)]
             if found:
                 words, kinds = (np.concatenate(x) for x in zip(*found, strict=True))
                 words, first, n = np.unique(words, return_index=True, return_counts=True)
@@ -76,9 +81,19 @@ class Vocabulary:
     log_kind_totals: np.ndarray  # of what divides a rare word's count, by kind
     symbol_counts: np.ndarray  # in all text, by symbol
 
+    @cached_property
+    def first(self) -> np.ndarray:
+        """Where in words those start whose hashes begin with each LOOKUP_BITS bits."""
+        return np.searchsorted(self.words, np.arange(1 << LOOKUP_BITS, dtype=np.uint64) << np.uint64(64 - LOOKUP_BITS))
+
     def look_up(self, words: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of words, and their counts, or -1 where the count isn't shared."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        last = len(self.words) - 1
+        at = np.minimum(self.first[words >> np.uint64(64 - LOOKUP_BITS)], last)
+        behind = np.flatnonzero((self.words[at] < words) & (at < last))
+        while len(behind):
+            at[behind] += 1
+            behind = behind[(self.words[at[behind]] < words[behind]) & (at[behind] < last)]
         known = self.words[at] == words
         return np.where(known, self.symbols[at], FREQUENT + kinds), np.where(known, self.counts[at], -1)
 
@@ -133,13 +148,26 @@ def new_network(units: int, rng: np.random.Generator) -> Network:
                    draw(CLASSES, units + 1, CLASS_WORDS, scale=0.02))
 
 
-def _softmax_loss(states: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each wanted column and the probabilities of all."""
-    scores = states @ weights[:-1] + weights[-1]
+def _softmax(states: np.ndarray, weights: np.ndarray, wanted: np.ndarray, grad: np.ndarray | None, share: float) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of each wanted column.
+
+    With grad, also adds the gradients of the loss there, each row counting by share, and returns that by state.
+    """
+    scores = states @ weights[:-1]
+    scores += weights[-1]
     rows = np.arange(len(wanted))
-    np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return np.log(np.maximum(scores[rows, wanted], 1e-30)), scores
+    np.clip(scores, -60, 60, out=scores)
+    chosen = scores[rows, wanted]
+    np.exp(scores, out=scores)
+    totals = scores @ np.ones(scores.shape[1], np.float32)
+    slopes = None
+    if grad is not None:
+        scores *= (share / totals)[:, None]
+        scores[rows, wanted] -= share
+        grad[:-1] += states.T @ scores
+        grad[-1] += scores.sum(axis=0)
+        slopes = scores @ weights[:-1].T
+    return chosen - np.log(totals), slopes
 
 
 def log_probabilities(net: Network, states: np.ndarray, symbols: np.ndarray, grads: list | None = None,
@@ -148,30 +176,28 @@ def log_probabilities(net: Network, states: np.ndarray, symbols: np.ndarray, gra
 
     With grads, also adds the gradients of the loss, each row counting by share, and returns that by state.
     """
-    frequent = symbols < FREQUENT
-    classes = np.where(frequent, symbols // CLASS_WORDS, symbols - FREQUENT + CLASSES)
-    result, found = _softmax_loss(states, net.by_class, classes)
-    slopes = None
-    if grads is not None:
-        found[np.arange(len(symbols)), classes] -= 1
-        found *= share
-        slopes = found @ net.by_class[:-1].T
-        grads[3][:-1] += states.T @ found
-        grads[3][-1] += found.sum(axis=0)
+    classes = np.where(symbols < FREQUENT, symbols // CLASS_WORDS, symbols - FREQUENT + CLASSES).astype(np.uint8)
     order = np.argsort(classes, kind="stable")
-    ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        rows = order[ends[k]:ends[k + 1]]
-        if len(rows):
-            words = symbols[rows] % CLASS_WORDS
-            more, found = _softmax_loss(states[rows], net.by_word[k], words)
-            result[rows] += more
-            if grads is not None:
-                found[np.arange(len(rows)), words] -= 1
-                found *= share
-                slopes[rows] += found @ net.by_word[k][:-1].T
-                grads[4][k, :-1] += states[rows].T @ found
-                grads[4][k, -1] += found.sum(axis=0)
+    states, classes, words = states[order], classes[order], symbols[order] % CLASS_WORDS
+    found, by_state = np.empty(len(symbols), np.float32), None if grads is None else np.empty_like(states)
+    for k in range(0, len(symbols), BLOCK_TOKENS):
+        rows = slice(k, k + BLOCK_TOKENS)
+        found[rows], slopes = _softmax(states[rows], net.by_class, classes[rows], grads and grads[3], share)
+        if by_state is not None:
+            by_state[rows] = slopes
+    ends = np.searchsorted(classes, np.arange(CLASSES + 1))
+    for k in np.flatnonzero(np.diff(ends)):
+        rows = slice(ends[k], ends[k + 1])
+        more, slopes = _softmax(states[rows], net.by_word[k], words[rows], grads and grads[4][k], share)
+        found[rows] += more
+        if by_state is not None:
+            by_state[rows] += slopes
+    result = np.empty_like(found)
+    result[order] = found
+    if by_state is None:
+        return result, None
+    slopes = np.empty_like(by_state)
+    slopes[order] = by_state
     return result, slopes
 
 
@@ -331,7 +357,7 @@ def score_documents(spark: SparkSession, documents: DataFrame, learn_from: Colum
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             parts = []
-            for part in slices(batch):
+            for part in slices(batch, limit=SMALL_SLICE_BYTES):
                 words, kinds, sizes = tokens(part["text"])
                 symbols, n = vocabulary.look_up(words, kinds)
                 shared, rare = n >= 0, symbols >= FREQUENT

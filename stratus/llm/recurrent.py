@@ -54,7 +54,7 @@ def learn(update: np.ndarray, candidate: np.ndarray, steps: np.ndarray, kept: li
         grads[2][...] += (reset * state).T @ by_new
         carried = carried * keep + by_mixed * reset + gates @ update.T
     flat = steps.ravel()
-    order = np.argsort(flat, kind="stable")
+    order = np.argsort(flat.astype(np.min_scalar_type(len(grads[0]))), kind="stable")
     starts = np.flatnonzero(np.r_[True, np.diff(flat[order]) != 0])
     grads[0][flat[order[starts]]] += np.add.reduceat(added.reshape(-1, 3 * units)[order], starts, axis=0)
 

@@ -220,6 +220,13 @@ def test_the_most_frequent_words_are_shared_when_too_many_have_one_count(spark,
     assert vocabulary.words.tolist() == [15, 16, 17, 18, 19] and vocabulary.total == 20 * 200_000 + 190
 
 
+def test_words_are_looked_up_among_others_with_the_same_leading_bits():
+    words = np.array([1, 5, 6, 9, 1 << 63, (1 << 64) - 2], np.uint64)
+    known = language_model.Vocabulary(words, np.arange(6), np.arange(6), 6, 6, np.zeros(1), np.zeros(1))
+    asked = np.array([9, 0, 1, 7, (1 << 64) - 1, (1 << 64) - 2, 1 << 63, 1 << 40], np.uint64)
+    assert known.look_up(asked, np.zeros(8, np.int64))[1].tolist() == [3, -1, 0, -1, -1, 5, 4, -1]
+
+
 def test_the_network_learns_from_all_text_without_a_sample(spark):
     # Texts made up for the test: after each word only one other follows.
     rows = [(k, " ".join(f"n{(k + j) % 30}" for j in range(60))) for k in range(300)]
