@@ -56,12 +56,14 @@ def nearby_city_temperatures(cities: DataFrame, obs: DataFrame, within_km: float
                                      "midpoint_f", (F.col("midpoint_f") - F.col("normal_f")).alias("departure"), "to", "to_rows")
     asked = homes.join(spans, "city").join(normals, "city").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(MONTH_PARTS - 1))))
     straight = F.sqrt(sum((F.col(f"at.{c}") - F.col(f"to.{c}")) ** 2 for c in "xyz"))
-    # Merged, not broadcast: all that concerns a city's day is then in one task.
-    near = told.join(asked.hint("merge"), ["region", "month", "part"]).filter(F.col("day").between(F.col("first"), F.col("last"))).withColumn(
+    # Merged, not broadcast: all that concerns a city's day is then in one task. A fixed number of tasks, as what they
+    # make is much larger than what they read, by which Spark would put them together.
+    keys, tasks = ["region", "month", "part"], int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = told.repartition(tasks, *keys).join(asked.repartition(tasks, *keys).hint("merge"), keys).filter(F.col("day").between(F.col("first"), F.col("last"))).withColumn(
         "km", 2 * EARTH_KM * F.asin(F.least(straight / 2, F.lit(1.0)))).filter((F.col("km") < within_km) | (F.col("city") == F.col("neighbour")))
     other, rows = F.col("city") != F.col("neighbour"), F.col("at_rows") * F.col("to_rows")
     weight = F.when(other, (1 - F.col("km") / within_km) * rows)
-    found = near.groupBy("region", "month", "part", "city", "day").agg(
+    found = near.groupBy(*keys, "city", "day").agg(
         F.max(F.when(~other, F.col("midpoint_f"))).alias("observed_f"), F.first("normal_f").alias("normal_f"),
         F.sum(weight * F.col("departure")).alias("departures"), F.sum(weight).alias("weights"), F.sum(F.when(other, rows)).alias("neighbours"))
     return found.filter("neighbours > 0").select(
